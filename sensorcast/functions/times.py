@@ -2,11 +2,18 @@
 
 The text is read as UTC.  Every derived column is computed from the text's
 own calendar fields, so results do not depend on the session time zone.
+
+Parsing is split in two so that the optimizer never copies the parse into
+many places: :func:`local_minute` is the single expression that reads the
+text, and :func:`minute_fields` derives everything else from its result with
+cheap arithmetic.  Filter on ``local_minute(...).isNotNull()`` and project the
+fields in one ``select``; whole-stage code generation then evaluates the
+parse once per row in the projection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One to four digit year, then month, day, hour and minute; padding optional,
@@ -22,38 +29,58 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_minute(ts_text: Column | str) -> Column:
-    """Parse reading time text into a struct, null when it is not a real minute.
+def local_minute(ts_text: Column | str) -> Column:
+    """The time text as a zone-less timestamp, or null when it is not a real minute.
 
-    Fields: ``epoch`` (bigint seconds, the text read as UTC), ``ts`` (timestamp
-    instant), ``date`` (the wall-clock day), ``hour``, ``minute``, ``hhmm``
-    (zero-padded ``HH:mm``), ``on_grid`` (minute is a multiple of 10) and
-    ``slot`` (``hour*6 + minute/10`` on the grid, else null).  Calendar checks
-    (month 13, February 30, hour 24, year 0) come from ``try_make_timestamp_ntz``.
+    One regular-expression match checks the shape; the fields are then cut by
+    plain character splits.  Calendar checks (month 13, February 30, hour 24)
+    come from ``try_make_timestamp_ntz``; year 0 is refused.
     """
     t = _col(ts_text)
-    part = [F.regexp_extract(t, MINUTE_TEXT, i).cast("int") for i in range(1, 6)]
-    year, month, day, hour, minute = part
-    local = F.when(
-        t.rlike(MINUTE_TEXT) & (year >= 1),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)),
-    )
+    p = F.split(F.translate(t, "- :", ",,,"), ",")
+    year, month, day, hour, minute = (p[i].cast("int") for i in range(5))
+    made = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.when(t.rlike(MINUTE_TEXT), F.when(year >= 1, made))
+
+
+def parsed_once(df: DataFrame, ts_text: str, name: str) -> DataFrame:
+    """Add ``name`` = :func:`local_minute` of ``ts_text``, evaluated once per row.
+
+    The value is produced by a generator (``explode`` of a one-element array),
+    so later filters on it or on columns derived from it stay above it and
+    never copy the parse into the scan.
+    """
+    return df.select("*", F.explode(F.array(local_minute(ts_text))).alias(name))
+
+
+def minute_fields(local: Column | str) -> dict[str, Column]:
+    """Columns derived from a zone-less minute: ``epoch`` (bigint seconds, read as
+    UTC), ``ts`` (timestamp instant), ``date``, ``minute_of_day``, ``hhmm``,
+    ``on_grid`` (minute a multiple of 10) and ``slot`` (on the grid, else null)."""
+    local = _col(local)
     date = local.cast("date")
-    epoch = F.unix_date(date).cast("long") * 86400 + hour * 3600 + minute * 60
-    on_grid = minute % SLOT_MINUTES == 0
-    return F.when(
-        local.isNotNull(),
-        F.struct(
-            epoch.alias("epoch"),
-            F.timestamp_seconds(epoch).alias("ts"),
-            date.alias("date"),
-            hour.alias("hour"),
-            minute.alias("minute"),
-            F.format_string("%02d:%02d", hour, minute).alias("hhmm"),
-            on_grid.alias("on_grid"),
-            F.when(on_grid, hour * 6 + F.floor(minute / SLOT_MINUTES).cast("int")).alias("slot"),
-        ),
-    )
+    minute_of_day = F.hour(local) * 60 + F.minute(local)
+    epoch = F.unix_date(date).cast("long") * 86400 + minute_of_day.cast("long") * 60
+    on_grid = F.minute(local) % SLOT_MINUTES == 0
+    return {
+        "epoch": epoch,
+        "ts": F.timestamp_seconds(epoch),
+        "date": date,
+        "minute_of_day": minute_of_day,
+        "hhmm": F.date_format(local, "HH:mm"),
+        "on_grid": on_grid,
+        "slot": F.when(on_grid, (minute_of_day / SLOT_MINUTES).cast("int")),
+    }
+
+
+def parse_minute(ts_text: Column | str) -> Column:
+    """Reading time text as a struct of :func:`minute_fields`, null when invalid.
+
+    Convenient for small inputs; large jobs should use :func:`local_minute`
+    and :func:`minute_fields` directly (see the module notes).
+    """
+    local = local_minute(ts_text)
+    return F.when(local.isNotNull(), F.struct(*[c.alias(n) for n, c in minute_fields(local).items()]))
 
 
 def slot_labels(step_minutes: int = SLOT_MINUTES) -> list[str]:

@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 def minute_columns(epoch: str = "epoch") -> dict:
     """Calendar columns of an epoch minute (UTC), independent of the session zone."""
     e = F.col(epoch)
-    day = F.floor(e / 86400).cast("int")
-    minute_of_day = ((e - day.cast("long") * 86400) / 60).cast("int")
-    hour, minute = (minute_of_day / 60).cast("int"), minute_of_day % 60
-    on_grid = minute % 10 == 0
+    second_of_day = F.pmod(e, F.lit(86400))
+    minute_of_day = (second_of_day / 60).cast("int")
+    on_grid = minute_of_day % 10 == 0
     return {
         "ts": F.timestamp_seconds(e),
-        "date": F.date_from_unix_date(day),
+        "date": F.date_from_unix_date(((e - second_of_day) / 86400).cast("int")),
         "minute_of_day": minute_of_day,
-        "hour": hour,
-        "minute": minute,
         "on_grid": on_grid,
         "slot": F.when(on_grid, (minute_of_day / 10).cast("int")),
     }

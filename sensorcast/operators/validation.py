@@ -10,69 +10,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.functions.times import parse_minute
+from sensorcast.functions.times import minute_fields, parsed_once
 
 EMPTY_SENSOR = "empty_sensor"
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
 
-MINUTE = "_minute"
+LOCAL = "_local"
+MINUTE_COLUMNS = ("epoch", "ts", "date", "minute_of_day", "hhmm", "on_grid", "slot")
 
 
-def reason(minute: Column | None = None) -> Column:
+def _sensor_ok() -> Column:
+    return F.col("sensor").isNotNull() & (F.col("sensor") != "")
+
+
+def _fields_ok() -> Column:
+    return F.col("ts_text").isNotNull() & F.col("value").isNotNull()
+
+
+def reason(local: Column) -> Column:
     """The first failed check of a line, or null for a valid line."""
-    minute = F.col(MINUTE) if minute is None else minute
-    sensor = F.col("sensor")
     return (
-        F.when(sensor.isNull() | (sensor == ""), F.lit(EMPTY_SENSOR))
-        .when(F.col("ts_text").isNull() | F.col("value").isNull(), F.lit(TOO_FEW_FIELDS))
-        .when(minute.isNull(), F.lit(BAD_TIME))
+        F.when(~_sensor_ok(), F.lit(EMPTY_SENSOR))
+        .when(~_fields_ok(), F.lit(TOO_FEW_FIELDS))
+        .when(local.isNull(), F.lit(BAD_TIME))
     )
 
 
 def with_checks(lines: DataFrame) -> DataFrame:
-    """Add the parsed minute struct and the ``reason`` column to raw lines."""
-    return lines.withColumn(MINUTE, parse_minute("ts_text")).withColumn("reason", reason())
-
-
-def valid_readings(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid lines with their parsed minute flattened into columns.
-
-    Output: ``reading_id, sensor, ts_text, value, epoch, ts, date, hour, minute,
-    hhmm, on_grid, slot`` plus any ``keep`` columns of the input.
-    """
-    checked = with_checks(lines)
-    m = F.col(MINUTE)
-    return checked.where(F.col("reason").isNull()).select(
-        "reading_id",
-        "sensor",
-        "ts_text",
-        "value",
-        *keep,
-        m["epoch"].alias("epoch"),
-        m["ts"].alias("ts"),
-        m["date"].alias("date"),
-        m["hour"].alias("hour"),
-        m["minute"].alias("minute"),
-        m["hhmm"].alias("hhmm"),
-        m["on_grid"].alias("on_grid"),
-        m["slot"].alias("slot"),
+    """Raw lines with ``reason`` (null when valid) and the minute columns."""
+    staged = parsed_once(lines, "ts_text", LOCAL)
+    fields = minute_fields(LOCAL)
+    return staged.select(
+        *lines.columns, reason(F.col(LOCAL)).alias("reason"), *[fields[c].alias(c) for c in MINUTE_COLUMNS]
     )
 
 
+def valid_readings(lines: DataFrame) -> DataFrame:
+    """Valid lines with the minute columns: the input columns plus ``epoch, ts,
+    date, minute_of_day, hhmm, on_grid, slot``."""
+    staged = parsed_once(lines.where(_sensor_ok() & _fields_ok()), "ts_text", LOCAL)
+    fields = minute_fields(LOCAL)
+    kept = staged.where(F.col(LOCAL).isNotNull())
+    return kept.select(*lines.columns, *[fields[c].alias(c) for c in MINUTE_COLUMNS])
+
+
 def invalid_readings(lines: DataFrame) -> DataFrame:
     """One row per refused line: ``reading_id, source_file, reason``."""
-    return with_checks(lines).where(F.col("reason").isNotNull()).select("reading_id", "source_file", "reason")
+    staged = parsed_once(lines.select("reading_id", "source_file", "sensor", "value", "ts_text"), "ts_text", LOCAL)
+    r = reason(F.col(LOCAL))
+    return staged.select("reading_id", "source_file", r.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def require_valid(lines: DataFrame) -> DataFrame:
-    """Fail the job on the first invalid line; pass valid lines on unchanged."""
-    checked = with_checks(lines)
-    return checked.withColumn(
-        "_ok",
-        F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("invalid reading line "), F.col("reading_id").cast("string"),
-                                   F.lit(": "), F.col("reason"))),
-        ),
-    ).drop("_ok", "reason", MINUTE)
+    """Fail the job on an invalid line; pass the lines on unchanged otherwise."""
+    staged = parsed_once(lines, "ts_text", LOCAL)
+    r = reason(F.col(LOCAL))
+    msg = F.concat(F.lit("invalid reading line "), F.col("reading_id").cast("string"), F.lit(": "), r)
+    return staged.where(F.when(r.isNotNull(), F.raise_error(msg)).isNull()).drop(LOCAL)

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from sensorcast.functions.values import plain_number
 from sensorcast.operators import coverage, dedup, profiles, quantiles, validation
-from sensorcast.sources.tables import read_readings
+from sensorcast.functions.times import minute_fields, parsed_once
+from sensorcast.sources.tables import read_readings, spread
 
 LINE_COLUMNS = ("reading_id", "source_file", "sensor", "ts_text", "value")
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_readings(spark, data_dir).select(*LINE_COLUMNS)
+def _lines(spark: SparkSession, data_dir: str, columns=LINE_COLUMNS) -> DataFrame:
+    return spread(read_readings(spark, data_dir).select(*columns))
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validation.valid_readings(_lines(spark, data_dir).drop("source_file"))
+    return validation.valid_readings(_lines(spark, data_dir, ("reading_id", "sensor", "ts_text", "value")))
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +36,10 @@ def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_reading_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch seconds, day and ``HH:mm`` of each line with a real minute."""
-    from sensorcast.functions.times import parse_minute
-
-    m = parse_minute("ts_text")
-    lines = read_readings(spark, data_dir).select("reading_id", m.alias("m"))
-    return lines.where(F.col("m").isNotNull()).select(
-        "reading_id", F.col("m.epoch").alias("epoch_seconds"), F.col("m.date").alias("date"),
-        F.col("m.hhmm").alias("hhmm"),
+    lines = parsed_once(_lines(spark, data_dir, ("reading_id", "ts_text")), "ts_text", "_local")
+    f = minute_fields("_local")
+    return lines.where(F.col("_local").isNotNull()).select(
+        "reading_id", f["epoch"].alias("epoch_seconds"), f["date"].alias("date"), f["hhmm"].alias("hhmm")
     )
 
 
@@ -104,11 +102,8 @@ def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file: lines, invalid lines, non-numeric values, off-grid minutes, repeats."""
-    checked = validation.with_checks(_lines(spark, data_dir))
-    m = F.col(validation.MINUTE)
-    checked = checked.select(
-        "reading_id", "source_file", "sensor", "value", "reason",
-        m["epoch"].alias("epoch"), m["on_grid"].alias("on_grid"),
+    checked = validation.with_checks(_lines(spark, data_dir)).select(
+        "reading_id", "source_file", "sensor", "value", "reason", "epoch", "on_grid"
     )
     return coverage.quality_by_file(checked)
 

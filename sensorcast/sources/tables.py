@@ -23,6 +23,20 @@ LABELLED_DAYS = "labelled_days"
 READING_COLUMNS = ("reading_id", "source_file", "sensor", "ts_text", "value", "extra")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer splits than the cluster has cores.
+
+    A small file stored as one row group scans as one task, which would run all
+    row-level parsing on one core.  Such inputs are repartitioned round-robin
+    across the default parallelism; inputs that already scan as enough splits
+    (any large table) are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
