@@ -80,7 +80,7 @@ def closed_segments(rows: DataFrame, value: str = "value") -> DataFrame:
     """Positional day segments cut at each closing reading.
 
     ``rows`` holds one row per (sensor, epoch) with ``sensor, epoch, date,
-    minute_of_day, <value>`` and a boolean ``is_close``.  A closing row ends the
+    <value>`` and a boolean ``is_close``, at most one closing row per day.  A closing row ends the
     segment made of it and the sensor's earlier rows since the previous close.
     Output: ``sensor, date`` (the closing row's day), ``values`` (in time order)
     and ``n``.
@@ -90,7 +90,7 @@ def closed_segments(rows: DataFrame, value: str = "value") -> DataFrame:
     segment it belongs to.  No window runs over a sensor's raw rows.
     """
     days = rows.groupBy("sensor", "date").agg(
-        F.max(F.when(F.col("is_close"), F.col("minute_of_day"))).alias("close_at")
+        F.max(F.when(F.col("is_close"), F.col("epoch"))).alias("close_at")
     )
     after = Window.partitionBy("sensor").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
     days = days.withColumn(
@@ -98,7 +98,7 @@ def closed_segments(rows: DataFrame, value: str = "value") -> DataFrame:
     )
     seg = rows.join(days, on=["sensor", "date"], how="inner").withColumn(
         "seg_date",
-        F.when(F.col("minute_of_day") <= F.col("close_at"), F.col("date")).otherwise(F.col("next_close")),
+        F.when(F.col("epoch") <= F.col("close_at"), F.col("date")).otherwise(F.col("next_close")),
     )
     out = seg.where(F.col("seg_date").isNotNull()).groupBy("sensor", "seg_date").agg(
         F.array_sort(F.collect_list(F.struct(F.col("epoch"), F.col(value).alias("v")))).alias("_e")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from sensorcast.plans import readings
+from sensorcast.plans import readings, store
 
 JOBS = {
     "validate_readings": readings.validate_readings,
@@ -22,6 +22,16 @@ JOBS = {
     "sensor_coverage": readings.sensor_coverage,
     "approx_active_sensors_per_day": readings.approx_active_sensors_per_day,
     "approx_value_quantiles": readings.approx_value_quantiles,
+    "replicate_readings": store.replicate_readings,
+    "load_reading_store": store.load_reading_store,
+    "load_until_first_bad_line": store.load_until_first_bad_line,
+    "merge_reading_batches": store.merge_reading_batches,
+    "resume_reading_load": store.resume_reading_load,
+    "scan_replica": store.scan_replica,
+    "scan_replica_prefix": store.scan_replica_prefix,
+    "untag_sensors": store.untag_sensors,
+    "extract_daily_profiles": store.extract_daily_profiles,
+    "extract_closed_days": store.extract_closed_days,
 }
 
 
