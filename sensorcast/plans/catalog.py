@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from sensorcast.plans import readings, store
+from sensorcast.plans import profiles, readings, store
 
 JOBS = {
     "validate_readings": readings.validate_readings,
@@ -32,6 +32,13 @@ JOBS = {
     "untag_sensors": store.untag_sensors,
     "extract_daily_profiles": store.extract_daily_profiles,
     "extract_closed_days": store.extract_closed_days,
+    "parse_profile_lines": profiles.parse_profile_lines,
+    "profile_means": profiles.profile_means,
+    "profile_width": profiles.profile_width,
+    "label_next_day": profiles.label_next_day,
+    "label_one_sensor": profiles.label_one_sensor,
+    "widen_profiles": profiles.widen_profiles,
+    "training_set_export": profiles.training_set_export,
 }
 
 
