@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from sensorcast.plans import profiles, readings, store
+from sensorcast.plans import forecast, profiles, readings, store
 
 JOBS = {
     "validate_readings": readings.validate_readings,
@@ -39,6 +39,20 @@ JOBS = {
     "label_one_sensor": profiles.label_one_sensor,
     "widen_profiles": profiles.widen_profiles,
     "training_set_export": profiles.training_set_export,
+    "label_summary": forecast.label_summary,
+    "approx_label_summary": forecast.approx_label_summary,
+    "scale_label_by_max": forecast.scale_label_by_max,
+    "encode_date_factor": forecast.encode_date_factor,
+    "holdout_rows": forecast.holdout_rows,
+    "random_split": forecast.random_split,
+    "stratified_split": forecast.stratified_split,
+    "approx_stratified_split": forecast.approx_stratified_split,
+    "accuracy_metrics": forecast.accuracy_metrics,
+    "persistence_accuracy": forecast.persistence_accuracy,
+    "fit_forest": forecast.fit_forest,
+    "forest_forecast": forecast.forest_forecast,
+    "observed_vs_predicted": forecast.observed_vs_predicted,
+    "preview_predictions": forecast.preview_predictions,
 }
 
 

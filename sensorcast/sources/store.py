@@ -187,17 +187,19 @@ def first_bad_line(lines: DataFrame):
     return first[0] if first else None
 
 
-def position_by(df: DataFrame, order: str) -> DataFrame:
+def position_by(df: DataFrame, order: str | list) -> DataFrame:
     """Add ``position`` (0-based) in ascending ``order`` without a global window.
 
-    Rows are range-partitioned and sorted on ``order``; each partition's row
-    count gives its offset, and ``monotonically_increasing_id`` numbers rows
-    inside a partition.  The sorted rows are checkpointed first so both uses
-    see the same partitioning.
+    Rows are range-partitioned and sorted on ``order`` (a column name or a list
+    of columns); each partition's row count gives its offset, and
+    ``monotonically_increasing_id`` numbers rows inside a partition.  The
+    sorted rows are checkpointed first so both uses see the same partitioning;
+    only one count per partition reaches a broadcast.
     """
     spark = df.sparkSession
+    cols = [order] if isinstance(order, str) else list(order)
     n = max(1, spark.sparkContext.defaultParallelism)
-    sorted_rows = df.repartitionByRange(n, order).sortWithinPartitions(order)
+    sorted_rows = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     tagged = sorted_rows.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
     ).checkpoint()
