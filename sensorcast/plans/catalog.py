@@ -53,6 +53,9 @@ JOBS = {
     "forest_forecast": forecast.forest_forecast,
     "observed_vs_predicted": forecast.observed_vs_predicted,
     "preview_predictions": forecast.preview_predictions,
+    "fit_network": forecast.fit_network,
+    "tune_network": forecast.tune_network,
+    "network_forecast": forecast.network_forecast,
 }
 
 

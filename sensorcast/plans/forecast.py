@@ -3,10 +3,12 @@ splits, error metrics and the two forecasters."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.operators import features, metrics, quantiles, sampling
+from sensorcast.operators import features, metrics, network, quantiles, sampling
 from sensorcast.operators import forest as forest_ops
 from sensorcast.sources.store import position_by
 from sensorcast.sources.tables import read_labelled_days, spread
@@ -103,3 +105,75 @@ def observed_vs_predicted(spark: SparkSession, data_dir: str, seed: int = 42) ->
 def preview_predictions(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The first 20 test predictions by date and sensor."""
     return forest_ops.forecast(_days(spark, data_dir), seed=seed).preview(20)
+
+
+# -- neural network -------------------------------------------------------------
+
+def _network_frame(days: DataFrame, scale: float) -> DataFrame:
+    return days.select(
+        "sensor", "date", "average", features.slot_array().alias("x"),
+        F.try_divide(F.col("average"), F.lit(scale)).alias("y"),
+    )
+
+
+def fit_network(spark: SparkSession, data_dir: str, size: int = 3, decay: float = 1e-4, seed: int = 42,
+                max_iter: int = 100) -> DataFrame:
+    """A size-3 network fitted to the max-scaled label of every day, with its in-sample output.
+
+    The final loss and iteration count are on the returned frame's
+    ``network`` attribute.
+    """
+    days = _days(spark, data_dir)
+    scale = features.label_scale(days)
+    frame = _network_frame(days, scale).persist()
+    model = network.fit_networks(frame.select("x", "y"), [network.NetworkSpec(size, decay)], seed, max_iter)[0]
+    out = network.predict(model, frame).select("sensor", "date", F.col("y").alias("scaled"), "fitted")
+    out.network = model
+    return out
+
+
+def tune_network(spark: SparkSession, data_dir: str, seed: int = 42, resamples: int = 25) -> DataFrame:
+    """Mean and spread of out-of-bag RMSE for each network size and decay, and the choice."""
+    days = _days(spark, data_dir)
+    frame = _network_frame(days, features.label_scale(days))
+    return network.tune(frame, resamples=resamples, seed=seed).table
+
+
+@dataclass
+class NetworkForecast:
+    predictions: DataFrame  # sensor, date, obs, pred (original units)
+    label_summary: DataFrame
+    accuracy: DataFrame
+    chosen: network.NetworkSpec
+    tuning: DataFrame
+    scale: float
+
+
+def network_forecast_report(spark: SparkSession, data_dir: str, seed: int = 42, resamples: int = 25) -> NetworkForecast:
+    """Scale, stratified split, tune, refit and score the network on the held-out days."""
+    days = _days(spark, data_dir)
+    scale = features.label_scale(days)
+    frame = _network_frame(days, scale)
+    split = sampling.stratified_split(frame, "average", 0.7, seed).persist()
+    train = split.where("is_train")
+    tuning = network.tune(train, resamples=resamples, seed=seed)
+    d = len(train.select("x").first().x)
+    scaling = network.standardizer(train.select("x"), d)
+    model = network.fit_networks(train.select("x", "y"), [tuning.best], seed, standardize=scaling)[0]
+    test = split.where(~F.col("is_train"))
+    preds = network.predict(model, test).select(
+        "sensor", "date", F.col("average").alias("obs"), (F.col("fitted") * F.lit(scale)).alias("pred")
+    )
+    return NetworkForecast(
+        predictions=preds,
+        label_summary=metrics.six_number_summary(days.select("average"), "average"),
+        accuracy=metrics.accuracy(preds, pred="pred", obs="obs"),
+        chosen=tuning.best,
+        tuning=tuning.table,
+        scale=scale,
+    )
+
+
+def network_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Held-out days with observed label and the tuned network's unscaled prediction."""
+    return network_forecast_report(spark, data_dir, seed).predictions
