@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from sensorcast.plans import forecast, profiles, readings, store
+from sensorcast.plans import forecast, profiles, readings, store, streams
 
 JOBS = {
     "validate_readings": readings.validate_readings,
@@ -56,6 +56,11 @@ JOBS = {
     "fit_network": forecast.fit_network,
     "tune_network": forecast.tune_network,
     "network_forecast": forecast.network_forecast,
+    "stream_quarantine": streams.stream_quarantine,
+    "stream_reading_store": streams.stream_reading_store,
+    "stream_daily_profiles": streams.stream_daily_profiles,
+    "stream_next_day_labels": streams.stream_next_day_labels,
+    "stream_closed_days": streams.stream_closed_days,
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,12 +29,19 @@ def build_session(master: str | None = None, app: str = "sensorcast", conf: dict
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep state write below it.  The setting must be
-    present; on a cluster it points at shared storage.
+    Jobs that cut lineage or keep state write below it.  On a cluster the
+    setting must point at shared storage.  Only a local-mode session without
+    the setting (a developer's machine) gets a fresh local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = root or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="sensorcast-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,0 +1,49 @@
+"""Replay a reading table as a stream, in arrival (``reading_id``) order.
+
+The table is cut into files of consecutive reading ids and published one file
+after another into an input folder; a file stream with one file per trigger
+then delivers them as micro-batches in that order.  Live deployments point
+the same jobs at the folder deliveries land in.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorcast.sources.store import position_by
+
+
+def stage_in_order(lines: DataFrame, stage_dir: str, batches: int | None = None,
+                   rows_per_batch: int | None = None, first: int = 0, count: int | None = None) -> int:
+    """Publish ``lines`` as ordered files ``stage_dir/input/batch-<k>.parquet``.
+
+    Give either the number of ``batches`` or ``rows_per_batch``.  ``first`` and
+    ``count`` publish only files ``first .. first+count-1`` (to deliver a stream
+    in several sittings).  Returns the total number of files the table makes.
+    """
+    numbered = position_by(lines, "reading_id")
+    n = numbered.count()
+    if rows_per_batch is None:
+        rows_per_batch = max(1, math.ceil(n / max(1, batches or 1)))
+    total = max(1, math.ceil(n / rows_per_batch))
+    chunks = numbered.withColumn("_chunk", (F.col("position") / rows_per_batch).cast("long")).drop("position")
+    staged = f"{stage_dir}/chunks"
+    if first == 0:
+        chunks.write.partitionBy("_chunk").parquet(staged)
+    last = total if count is None else min(total, first + count)
+    spark = lines.sparkSession
+    for k in range(first, last):
+        part = spark.read.parquet(staged).where(F.col("_chunk") == k).drop("_chunk")
+        part.coalesce(1).write.parquet(f"{stage_dir}/input/batch-{k:06d}")
+    return total
+
+
+def reading_stream(spark: SparkSession, stage_dir: str, schema) -> DataFrame:
+    """The published files as a stream, one file per micro-batch, oldest first."""
+    return (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+        .parquet(f"{stage_dir}/input")
+    )

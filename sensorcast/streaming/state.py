@@ -1,0 +1,68 @@
+"""Exactly-once outputs and small carried state for ``foreachBatch`` jobs.
+
+Each micro-batch writes its outputs into fresh attempt folders and then
+appends one commit line (with any carried values, such as the latest minute
+seen).  A batch Spark replays after a failure finds no commit line, writes a
+new attempt and commits that; readers only ever see committed attempts, so no
+output is lost or doubled and nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    @property
+    def _log_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def committed(self) -> dict[int, dict]:
+        try:
+            lines = self.spark.read.text(self._log_dir).collect()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return {}
+            raise
+        out = {}
+        for r in lines:
+            e = json.loads(r.value)
+            out.setdefault(e["batch"], e)
+        return out
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def path(self, area: str, batch: int, attempt: str) -> str:
+        return f"{self.root}/{area}/batch={batch}/attempt={attempt}"
+
+    def commit(self, batch: int, attempt: str, **values) -> None:
+        entry = json.dumps({"batch": batch, "attempt": attempt, "at": time.time_ns(), **values})
+        self.spark.createDataFrame([entry], "string").coalesce(1).write.mode("append").text(self._log_dir)
+
+    def read(self, area: str, schema: str, committed: dict | None = None, written: list[str] = ()) -> DataFrame:
+        """Union of an area's committed outputs (plus ``written`` paths of the running batch)."""
+        committed = self.committed() if committed is None else committed
+        paths = [self.path(area, b, e["attempt"]) for b, e in sorted(committed.items()) if area in e.get("areas", [])]
+        paths += list(written)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def write_area(df: DataFrame, path: str, partition_by: list[str] = ()) -> str:
+    w = df.write
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return path
+
+
+__all__ = ["BatchLog", "write_area"]
