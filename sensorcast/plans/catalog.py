@@ -56,6 +56,7 @@ JOBS = {
     "fit_network": forecast.fit_network,
     "tune_network": forecast.tune_network,
     "network_forecast": forecast.network_forecast,
+    "forecast_from_readings": forecast.forecast_from_readings,
     "stream_quarantine": streams.stream_quarantine,
     "stream_reading_store": streams.stream_reading_store,
     "stream_daily_profiles": streams.stream_daily_profiles,

@@ -177,3 +177,27 @@ def network_forecast_report(spark: SparkSession, data_dir: str, seed: int = 42,
 def network_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Held-out days with observed label and the tuned network's unscaled prediction."""
     return network_forecast_report(spark, data_dir, seed).predictions
+
+
+def forecast_from_readings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """End to end from raw reading lines: deduplicated day profiles, next-day-mean
+    labels, a forest fitted on a keyed 70% of the days and its test predictions.
+
+    Output: ``sensor, date, n_slots, label, prediction, test_rmse`` for the
+    held-out days; the label is the next available day's mean (0.0 on each
+    sensor's newest day, as in the training tables).
+    """
+    from sensorcast.operators import profiles
+    from sensorcast.plans.readings import daily_profiles
+
+    prof = daily_profiles(spark, data_dir).withColumn("day_mean", profiles.day_mean(F.col("values")))
+    labelled = profiles.with_next_day_mean(prof)
+    days = labelled.select(
+        "sensor", "date", "n_slots", F.col("next_day_mean").alias("average"),
+        *[F.col("values")[i].alias(f"v{i + 1}") for i in range(144)],
+    )
+    result = forest_ops.forecast(days, seed=seed)
+    slots = days.select("sensor", "date", "n_slots")
+    return result.predictions.join(slots, ["sensor", "date"]).select(
+        "sensor", "date", "n_slots", "label", "prediction", F.lit(result.test_rmse).alias("test_rmse")
+    )
