@@ -16,17 +16,14 @@ from sensorcast.functions.values import PLAIN_DECIMAL
 def split_fields(line: Column | str) -> Column:
     """Trimmed fields of a line, without trailing empty fields.
 
-    An all-blank line gives an empty array.
+    Trailing empty fields are exactly the line's trailing run of commas and
+    white space, so that run is cut before splitting.  An all-blank line gives
+    an empty array.
     """
     line = F.col(line) if isinstance(line, str) else line
-    trimmed = F.transform(F.split(line, ",", -1), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    # Index of the last non-empty field, 0 when all are empty.
-    last = F.aggregate(
-        F.sequence(F.lit(1), F.size(trimmed)),
-        F.lit(0),
-        lambda acc, i: F.when(F.element_at(trimmed, i) != "", i).otherwise(acc),
-    )
-    return F.when(last > 0, F.slice(trimmed, 1, last)).otherwise(F.array().cast("array<string>"))
+    stripped = F.regexp_replace(line, r"[\s,]+$", "")
+    fields = F.transform(F.split(stripped, ",", -1), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(fields)
 
 
 def _value_fields(fields: Column) -> Column:
