@@ -15,6 +15,11 @@ from sensorcast.sources.store import position_by
 # Square root of the double-precision machine epsilon.
 TOLERANCE = 2.0 ** -26
 
+# Up to this many values an exact ``percentile`` aggregate (which buffers the
+# values in one task) is used; beyond it the values are sorted across the
+# cluster instead.
+BUFFERED_QUANTILE_ROWS = 1_000_000
+
 METRICS = ("me", "rmse", "mae", "mpe", "mape", "r_squared")
 
 
@@ -63,6 +68,8 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[floa
     n = vals.count()
     if n == 0:
         return [None for _ in probs]
+    if n <= BUFFERED_QUANTILE_ROWS:
+        return list(vals.agg(F.percentile("x", list(probs)).alias("q")).first().q)
     wanted = set()
     for p in probs:
         pos = p * (n - 1)

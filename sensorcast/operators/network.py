@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from sensorcast.operators.sampling import key_uniform
+from sensorcast.session import checkpoint_root
 
 # Tasks run this module's numpy code; ship it by value so executors need
 # only numpy and pyarrow, not this library.
@@ -106,6 +107,43 @@ def data_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, theta: np.ndarra
     return loss, np.concatenate([g_w1.ravel(), g_b1, g_w2, [g_b2]])
 
 
+ROW_CHUNK = 4096
+
+
+def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndarray, h: int):
+    """Weighted squared error and gradient of K same-size models at once.
+
+    ``thetas`` is K x P, ``c`` is n x K (each model's row weights).  Rows are
+    taken in chunks so memory stays bounded by the chunk, not the partition.
+    """
+    k_models, d = thetas.shape[0], x.shape[1]
+    w1 = thetas[:, : d * h].reshape(k_models, d, h)
+    b1 = thetas[:, d * h: d * h + h]
+    w2 = thetas[:, d * h + h: d * h + 2 * h]
+    b2 = thetas[:, -1]
+    w1_flat = w1.transpose(1, 0, 2).reshape(d, k_models * h)
+    loss = np.zeros(k_models)
+    g_w1 = np.zeros((d, k_models * h))
+    g_b1 = np.zeros((k_models, h))
+    g_w2 = np.zeros((k_models, h))
+    g_b2 = np.zeros(k_models)
+    for start in range(0, x.shape[0], ROW_CHUNK):
+        xc, yc, cc = x[start: start + ROW_CHUNK], y[start: start + ROW_CHUNK], c[start: start + ROW_CHUNK]
+        hidden = _sigmoid((xc @ w1_flat).reshape(-1, k_models, h) + b1[None, :, :])
+        out = _sigmoid(np.einsum("nkh,kh->nk", hidden, w2) + b2[None, :])
+        r = yc[:, None] - out
+        loss += np.sum(cc * r * r, axis=0)
+        d_out = -2.0 * cc * r * out * (1.0 - out)
+        g_w2 += np.einsum("nkh,nk->kh", hidden, d_out)
+        g_b2 += d_out.sum(axis=0)
+        d_hidden = d_out[:, :, None] * w2[None, :, :] * hidden * (1.0 - hidden)
+        g_b1 += d_hidden.sum(axis=0)
+        g_w1 += xc.T @ d_hidden.reshape(-1, k_models * h)
+    g_w1 = g_w1.reshape(d, k_models, h).transpose(1, 0, 2).reshape(k_models, d * h)
+    grads = np.concatenate([g_w1, g_b1, g_w2, g_b2[:, None]], axis=1)
+    return loss, grads
+
+
 def _batches_to_arrays(batches, d: int, n_weights: int):
     xs, ys, ws = [], [], []
     for b in batches:
@@ -160,11 +198,14 @@ class _Pass:
             x, y, w = arrays
             x = (x - mu) / sd
             losses = np.zeros(len(sp))
-            grads = []
-            for k, (s, t) in enumerate(zip(sp, th)):
-                loss, g = data_loss_grad(x, y, _weight_of(s, w), t, s.size)
-                losses[k] = loss
-                grads.append(g)
+            grads = [None] * len(sp)
+            for h in sorted({s.size for s in sp}):
+                idx = [k for k, s in enumerate(sp) if s.size == h]
+                c = np.stack([_weight_of(sp[k], w) for k in idx], axis=1)
+                loss, g = group_loss_grad(x, y, c, np.stack([th[k] for k in idx]), h)
+                for j, k in enumerate(idx):
+                    losses[k] = loss[j]
+                    grads[k] = g[j]
             blob = _to_blob(np.concatenate([losses] + grads))
             yield pa.RecordBatch.from_arrays([pa.array([blob], pa.binary())], ["r"])
 
@@ -205,32 +246,59 @@ ROWS_PER_TASK = 200_000
 
 
 def sized_for_passes(data: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Cache training rows in about one partition per ``rows_per_task`` rows.
+    """Checkpoint and cache training rows in about one partition per
+    ``rows_per_task`` rows.
 
     Every optimizer step is one pass over these rows, so a small training set
     should not pay for many near-empty tasks; a large one keeps one task per
-    partition of that size.
+    partition of that size.  The checkpoint (in the session's shared
+    checkpoint folder) cuts the lineage, so a lost executor reloads its
+    partition instead of recomputing the features.
     """
     n = data.count()
     target = max(1, math.ceil(n / rows_per_task))
-    current = data.rdd.getNumPartitions()
+    # Count partitions on a separate projection: touching ``data.rdd`` would fix
+    # this object's plan and keep it from ever reading the cache below.
+    current = data.select("*").rdd.getNumPartitions()
     if target < current:
         data = data.coalesce(target)
     elif target > current:
         data = data.repartition(target)
-    data = data.persist()
+    checkpoint_root(data.sparkSession)
+    data = data.checkpoint().persist()
     data.count()
     return data
 
 
 def standardizer(data: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per-feature mean and population standard deviation (1 where constant)."""
-    cols = [F.col("x")[i] for i in range(d)]
-    row = data.agg(*[F.avg(c) for c in cols], *[F.stddev_pop(c) for c in cols]).first()
-    vals = np.array([v if v is not None else 0.0 for v in row], dtype=float)
-    mu, sd = vals[:d], vals[d:]
+    """Per-feature mean and population standard deviation (1 where constant).
+
+    One pass: each task returns its row count, mean and sum of squared
+    deviations, merged on the driver with Chan's parallel formula.
+    """
+
+    def run(batches):
+        arrays = _batches_to_arrays(batches, d, 0)
+        if arrays is None:
+            return
+        x = arrays[0]
+        mean = x.mean(axis=0)
+        m2 = ((x - mean) ** 2).sum(axis=0)
+        blob = _to_blob(np.concatenate([[float(len(x))], mean, m2]))
+        yield pa.RecordBatch.from_arrays([pa.array([blob], pa.binary())], ["r"])
+
+    n, mean, m2 = 0.0, np.zeros(d), np.zeros(d)
+    for r in data.select("x", F.lit(0.0).alias("y")).mapInArrow(run, "r binary").collect():
+        part = _from_blob(r.r)
+        nb, mb, m2b = part[0], part[1: d + 1], part[d + 1:]
+        delta = mb - mean
+        total = n + nb
+        mean = mean + delta * nb / total
+        m2 = m2 + m2b + delta ** 2 * n * nb / total
+        n = total
+    sd = np.sqrt(m2 / n) if n > 0 else np.ones(d)
     sd = np.where(sd > 0, sd, 1.0)
-    return mu, sd
+    return mean, sd
 
 
 def fit_networks(

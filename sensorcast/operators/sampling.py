@@ -9,13 +9,18 @@ of ``"<seed>|<sensor>|<date>"``, which any SQL engine can reproduce.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.operators.metrics import exact_quantiles
 from sensorcast.sources.store import position_by
 
 
+# Up to this many rows the per-bin ranking runs as a window (at most four
+# partitions); beyond it rows are ranked by a sort across the cluster.
+BUFFERED_RANK_ROWS = 1_000_000
+
+
 def key_uniform(seed: int, *keys: str, salt: str | None = None) -> Column:
     """A uniform draw in [0, 1) from the seed and the row's key columns."""
     parts = [F.lit(str(seed))] + [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys]
@@ -58,10 +63,16 @@ def stratified_split(df: DataFrame, label: str = "average", train: float = 0.7,
     binned = df.withColumn("bin", quartile_bins(F.col(label), cuts).cast("int")).withColumn(
         "_u", key_uniform(seed, *keys)
     )
+    quota = F.ceil(F.col("_m") * F.lit(train))
+    if df.count() <= BUFFERED_RANK_ROWS:
+        # Small enough for one task per bin: rank inside each bin directly.
+        order = Window.partitionBy("bin").orderBy("_u", *keys)
+        ranked = binned.withColumns({"_k": F.row_number().over(order) - 1,
+                                     "_m": F.count(F.lit(1)).over(Window.partitionBy("bin"))})
+        return ranked.withColumn("is_train", F.col("_k") < quota).drop("_u", "_k", "_m")
     numbered = position_by(binned, ["bin", "_u", *keys])
     firsts = numbered.groupBy("bin").agg(F.min("position").alias("_first"), F.count(F.lit(1)).alias("_m"))
     ranked = numbered.join(F.broadcast(firsts), on="bin")
-    quota = F.ceil(F.col("_m") * F.lit(train))
     return ranked.withColumn("is_train", (F.col("position") - F.col("_first")) < quota).drop(
         "_u", "position", "_first", "_m"
     )

@@ -32,7 +32,8 @@ def spread(df: DataFrame) -> DataFrame:
     (any large table) are returned unchanged, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    # A separate projection keeps ``df`` itself free to be cached later.
+    if df.select("*").rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

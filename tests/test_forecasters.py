@@ -93,3 +93,22 @@ def test_bootstrap_weights_are_keyed(spark):
     assert abs(w.mean() - 1.0) < 0.1 and abs((w == 0).mean() - math.exp(-1)) < 0.05
     split = sampling.random_split(df, 0.7, 9)
     assert split.count() == 2000
+
+
+def test_stacked_models_match_one_by_one():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(9, 5)), rng.uniform(0.1, 0.9, 9)
+    c = rng.integers(0, 3, (9, 4)).astype(float)
+    thetas = rng.uniform(-0.7, 0.7, (4, network.n_params(5, 2)))
+    loss, grads = network.group_loss_grad(x, y, c, thetas, 2)
+    for k in range(4):
+        lk, gk = network.data_loss_grad(x, y, c[:, k], thetas[k], 2)
+        assert np.isclose(loss[k], lk) and np.allclose(grads[k], gk)
+
+
+def test_standardizer_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(3.0, 2.0, (50, 6))
+    df = spark.createDataFrame([(list(map(float, r)),) for r in x], "x array<double>").repartition(3)
+    mu, sd = network.standardizer(df, 6)
+    assert np.allclose(mu, x.mean(axis=0)) and np.allclose(sd, x.std(axis=0))
