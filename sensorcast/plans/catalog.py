@@ -33,6 +33,7 @@ JOBS = {
     "extract_daily_profiles": store.extract_daily_profiles,
     "extract_closed_days": store.extract_closed_days,
     "parse_profile_lines": profiles.parse_profile_lines,
+    "profile_line_quarantine": profiles.profile_line_quarantine,
     "profile_means": profiles.profile_means,
     "profile_width": profiles.profile_width,
     "label_next_day": profiles.label_next_day,
