@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.operators import dedup, replicate, validation
+from sensorcast.sources.tables import spread
 
 
 @dataclass(frozen=True)
@@ -46,46 +47,46 @@ class ReadingStore:
         self.copies, self.measures = copies, measures
 
     # -- log ---------------------------------------------------------------
+    # One process writes a store at a time; its log is read once and then
+    # kept in memory alongside the lines this process appends.
     @property
     def _log_dir(self) -> str:
         return f"{self.root}/_log"
 
-    def commits(self) -> list[Commit]:
-        """Committed batches of the current generation, in commit order."""
-        try:
-            log = self.spark.read.schema(
-                "generation string, batch string, attempt string, seq long, kind string"
-            ).json(self._log_dir)
-            entries = log.collect()
-        except Exception as err:  # no log yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        if not entries:
-            return []
-        entries = sorted(entries, key=lambda e: e.seq)
-        starts = [e for e in entries if e.kind == "start"]
-        if not starts:
-            return []
-        gen = starts[-1].generation
-        return [Commit(e.generation, e.batch, e.attempt, e.seq) for e in entries if e.kind == "batch" and e.generation == gen]
+    def _entries(self) -> list:
+        if getattr(self, "_log_cache", None) is None:
+            try:
+                log = self.spark.read.schema(
+                    "generation string, batch string, attempt string, seq long, kind string"
+                ).json(self._log_dir)
+                self._log_cache = sorted((r.asDict() for r in log.collect()), key=lambda e: e["seq"])
+            except Exception as err:  # no log yet
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._log_cache = []
+        return self._log_cache
 
     def generation(self) -> str | None:
-        try:
-            log = self.spark.read.schema("generation string, seq long, kind string").json(self._log_dir)
-            last = log.where(F.col("kind") == "start").orderBy(F.desc("seq")).limit(1).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return last[0].generation if last else None
+        starts = [e for e in self._entries() if e["kind"] == "start"]
+        return starts[-1]["generation"] if starts else None
+
+    def commits(self) -> list[Commit]:
+        """Committed batches of the current generation, in commit order."""
+        gen = self.generation()
+        return [Commit(e["generation"], e["batch"], e["attempt"], e["seq"]) for e in self._entries()
+                if e["kind"] == "batch" and e["generation"] == gen]
 
     def loaded_batches(self) -> list[str]:
         return [c.batch for c in self.commits()]
 
-    def _append_log(self, entry: dict) -> None:
-        entry = {**entry, "seq": time.time_ns()}
-        self.spark.createDataFrame([json.dumps(entry)], "string").coalesce(1).write.mode("append").text(self._log_dir)
+    def _append_log(self, *entries: dict) -> None:
+        base = time.time_ns()
+        stamped = [{**e, "seq": base + i} for i, e in enumerate(entries)]
+        lines = [json.dumps(e) for e in stamped]
+        self.spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("append").text(
+            self._log_dir
+        )
+        self._entries().extend(stamped)
 
     # -- writes ------------------------------------------------------------
     def replace(self, lines: DataFrame, batch: str = "initial") -> DataFrame:
@@ -95,8 +96,8 @@ class ReadingStore:
         """
         gen = uuid.uuid4().hex
         quarantine, attempt = self._write_batch(gen, batch, lines)
-        self._append_log({"generation": gen, "batch": None, "attempt": None, "kind": "start"})
-        self._append_log({"generation": gen, "batch": batch, "attempt": attempt, "kind": "batch"})
+        self._append_log({"generation": gen, "batch": None, "attempt": None, "kind": "start"},
+                         {"generation": gen, "batch": batch, "attempt": attempt, "kind": "batch"})
         return quarantine
 
     def merge(self, lines: DataFrame, batch: str) -> DataFrame | None:
@@ -116,12 +117,13 @@ class ReadingStore:
 
     def _write_batch(self, gen: str, batch: str, lines: DataFrame) -> tuple[DataFrame, str]:
         attempt = uuid.uuid4().hex
-        checked = validation.with_checks(lines)
+        checked = validation.with_checks(spread(lines)).persist()
         qdir = self._batch_dir("quarantine", gen, batch, attempt)
         checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason").write.parquet(qdir)
         valid = checked.where(F.col("reason").isNull()).drop("reason")
         rows = replicate.store_rows(dedup.latest_per_minute(valid), self.copies, self.measures)
         rows.write.partitionBy("replica").parquet(self._batch_dir("data", gen, batch, attempt))
+        checked.unpersist()
         return self.spark.read.parquet(qdir), attempt
 
     # -- reads -------------------------------------------------------------
@@ -135,11 +137,8 @@ class ReadingStore:
                                 "ts timestamp"] + [f"{m} string" for m in measures])
             return self.spark.createDataFrame([], schema)
         paths = [self._batch_dir("data", c.generation, c.batch, c.attempt) for c in commits]
-        parts = [self.spark.read.parquet(p) for p in paths]
-        data = parts[0]
-        for p in parts[1:]:
-            data = data.unionByName(p)
-        if len(parts) == 1:
+        data = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+        if len(paths) == 1:
             return data.select(*cols)
         latest = data.groupBy("replica", "row_key").agg(F.max_by(F.struct(*cols), "reading_id").alias("w"))
         return latest.select(*[F.col("w")[c].alias(c) for c in cols])

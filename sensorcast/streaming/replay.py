@@ -13,30 +13,38 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.sources.store import position_by
 
 
 def stage_in_order(lines: DataFrame, stage_dir: str, batches: int | None = None,
                    rows_per_batch: int | None = None, first: int = 0, count: int | None = None) -> int:
-    """Publish ``lines`` as ordered files ``stage_dir/input/batch-<k>.parquet``.
+    """Publish ``lines`` as ordered files ``stage_dir/input/batch-<k>``.
 
-    Give either the number of ``batches`` or ``rows_per_batch``.  ``first`` and
-    ``count`` publish only files ``first .. first+count-1`` (to deliver a stream
-    in several sittings).  Returns the total number of files the table makes.
+    The table is cut at sketched ``reading_id`` quantiles into about
+    ``batches`` files of consecutive ids (or about ``rows_per_batch`` rows
+    each); file k holds only ids below those of file k+1.  ``first`` and
+    ``count`` publish only files ``first .. first+count-1`` (to deliver a
+    stream in several sittings).  Returns the number of files the table makes.
     """
-    numbered = position_by(lines, "reading_id")
-    n = numbered.count()
-    if rows_per_batch is None:
-        rows_per_batch = max(1, math.ceil(n / max(1, batches or 1)))
-    total = max(1, math.ceil(n / rows_per_batch))
-    chunks = numbered.withColumn("_chunk", (F.col("position") / rows_per_batch).cast("long")).drop("position")
+    if rows_per_batch is not None:
+        batches = max(1, math.ceil(lines.count() / rows_per_batch))
+    batches = max(1, batches or 1)
+    probs = [k / batches for k in range(1, batches)]
+    cuts = lines.agg(F.percentile_approx("reading_id", probs, 100_000).alias("q")).first().q if probs else []
+    cuts = sorted(set(cuts or []))
+    chunk = F.lit(0)
+    for c in cuts:
+        chunk = chunk + F.when(F.col("reading_id") > F.lit(c), 1).otherwise(0)
     staged = f"{stage_dir}/chunks"
     if first == 0:
-        chunks.write.partitionBy("_chunk").parquet(staged)
+        lines.withColumn("_chunk", chunk).write.partitionBy("_chunk").parquet(staged)
+    total = len(cuts) + 1
     last = total if count is None else min(total, first + count)
     spark = lines.sparkSession
+    present = {r[0] for r in spark.read.parquet(staged).select("_chunk").distinct().collect()}
     for k in range(first, last):
-        part = spark.read.parquet(staged).where(F.col("_chunk") == k).drop("_chunk")
+        if k not in present:
+            continue
+        part = spark.read.schema(lines.schema).parquet(f"{staged}/_chunk={k}")
         part.coalesce(1).write.parquet(f"{stage_dir}/input/batch-{k:06d}")
     return total
 
