@@ -46,9 +46,16 @@ def numeric_day_profiles(latest: DataFrame) -> DataFrame:
     """``sensor, date, values array<double>, n_slots`` from deduplicated readings.
 
     A value that is not a plain decimal number is null in its slot but still
-    counts as filled.
+    counts as filled.  Built as a pivot of 144 ``max(CASE slot = i ...)``
+    aggregates: fixed-width double buffers keep it in one code-generated hash
+    aggregate with map-side partial aggregation (each slot holds one row).
     """
-    return slot_profiles(latest, plain_number("value"))
+    grid = latest.where(F.col("slot").isNotNull()).select("sensor", "date", "slot", plain_number("value").alias("x"))
+    slots = [F.max(F.when(F.col("slot") == i, F.col("x"))).alias(f"_s{i}") for i in range(SLOTS_PER_DAY)]
+    agg = grid.groupBy("sensor", "date").agg(F.count(F.lit(1)).cast("int").alias("n_slots"), *slots)
+    return agg.select(
+        "sensor", "date", F.array(*[F.col(f"_s{i}") for i in range(SLOTS_PER_DAY)]).alias("values"), "n_slots"
+    )
 
 
 def text_day_profiles(latest: DataFrame) -> DataFrame:
