@@ -17,25 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class BatchLog:
+    """Commit log of one job.  One process runs a job at a time, so the log is
+    read from storage once and then kept in memory next to what this process
+    commits."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._cache: dict[int, dict] | None = None
 
     @property
     def _log_dir(self) -> str:
         return f"{self.root}/_commits"
 
     def committed(self) -> dict[int, dict]:
-        try:
-            lines = self.spark.read.text(self._log_dir).collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return {}
-            raise
-        out = {}
-        for r in lines:
-            e = json.loads(r.value)
-            out.setdefault(e["batch"], e)
-        return out
+        if self._cache is None:
+            try:
+                lines = self.spark.read.text(self._log_dir).collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                lines = []
+            self._cache = {}
+            for r in lines:
+                e = json.loads(r.value)
+                self._cache.setdefault(e["batch"], e)
+        return dict(self._cache)
 
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
@@ -44,8 +50,10 @@ class BatchLog:
         return f"{self.root}/{area}/batch={batch}/attempt={attempt}"
 
     def commit(self, batch: int, attempt: str, **values) -> None:
-        entry = json.dumps({"batch": batch, "attempt": attempt, "at": time.time_ns(), **values})
-        self.spark.createDataFrame([entry], "string").coalesce(1).write.mode("append").text(self._log_dir)
+        entry = {"batch": batch, "attempt": attempt, "at": time.time_ns(), **values}
+        self.spark.createDataFrame([json.dumps(entry)], "string").coalesce(1).write.mode("append").text(self._log_dir)
+        self.committed()
+        self._cache.setdefault(batch, entry)
 
     def read(self, area: str, schema: str, committed: dict | None = None, written: list[str] = ()) -> DataFrame:
         """Union of an area's committed outputs (plus ``written`` paths of the running batch)."""
