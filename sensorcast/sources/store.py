@@ -80,13 +80,14 @@ class ReadingStore:
         return [c.batch for c in self.commits()]
 
     def _append_log(self, *entries: dict) -> None:
+        known = self._entries()  # load what is on storage before adding to it
         base = time.time_ns()
         stamped = [{**e, "seq": base + i} for i, e in enumerate(entries)]
         lines = [json.dumps(e) for e in stamped]
         self.spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("append").text(
             self._log_dir
         )
-        self._entries().extend(stamped)
+        known.extend(stamped)
 
     # -- writes ------------------------------------------------------------
     def replace(self, lines: DataFrame, batch: str = "initial") -> DataFrame:
@@ -141,7 +142,10 @@ class ReadingStore:
         if len(paths) == 1:
             return data.select(*cols)
         latest = data.groupBy("replica", "row_key").agg(F.max_by(F.struct(*cols), "reading_id").alias("w"))
-        return latest.select(*[F.col("w")[c].alias(c) for c in cols])
+        # The grouping keys come straight from the aggregate, so a filter on
+        # ``replica`` still reaches the scan as a partition filter.
+        keys = ("replica", "row_key")
+        return latest.select(*[F.col(c) if c in keys else F.col("w")[c].alias(c) for c in cols])
 
     def quarantine(self) -> DataFrame:
         commits = self.commits()
