@@ -87,35 +87,40 @@ def closed_segments(rows: DataFrame, value: str = "value") -> DataFrame:
     """Positional day segments cut at each closing reading.
 
     ``rows`` holds one row per (sensor, epoch) with ``sensor, epoch, date,
-    <value>`` and a boolean ``is_close``, at most one closing row per day.  A closing row ends the
-    segment made of it and the sensor's earlier rows since the previous close.
-    Output: ``sensor, date`` (the closing row's day), ``values`` (in time order)
-    and ``n``.
-
-    A slim (sensor, day) table finds, for each day, its closing minute and the
-    next later closing day; each row then joins its own day to learn which
-    segment it belongs to.  No window runs over a sensor's raw rows.
+    <value>`` and a boolean ``is_close``, at most one closing row per day.  A
+    closing row ends the segment made of it and the sensor's earlier rows since
+    the previous close.  Output: ``sensor, date`` (the closing row's day),
+    ``values`` (in time order) and ``n``.
+
+    The rows are read once: one aggregate gathers each day's readings and its
+    closing minute; a window over the per-day table (bounded by the days a
+    sensor reports, never by its raw rows) finds the next closing day; each day
+    then splits into the part up to its own close and the part that belongs to
+    the next close, and the parts are regrouped by segment.
     """
     days = rows.groupBy("sensor", "date").agg(
-        F.max(F.when(F.col("is_close"), F.col("epoch"))).alias("close_at")
+        F.max(F.when(F.col("is_close"), F.col("epoch"))).alias("close_at"),
+        F.collect_list(F.struct(F.col("epoch"), F.col(value).alias("v"))).alias("_e"),
     )
     after = Window.partitionBy("sensor").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
     days = days.withColumn(
         "next_close", F.min(F.when(F.col("close_at").isNotNull(), F.col("date"))).over(after)
     )
-    seg = rows.join(days, on=["sensor", "date"], how="inner").withColumn(
-        "seg_date",
-        F.when(F.col("epoch") <= F.col("close_at"), F.col("date")).otherwise(F.col("next_close")),
-    )
-    out = seg.where(F.col("seg_date").isNotNull()).groupBy("sensor", "seg_date").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("epoch"), F.col(value).alias("v")))).alias("_e")
-    )
-    return out.select(
+    closed = F.col("close_at").isNotNull()
+    head = F.filter("_e", lambda e: closed & (e["epoch"] <= F.col("close_at")))
+    tail = F.filter("_e", lambda e: ~closed | (e["epoch"] > F.col("close_at")))
+    pieces = days.select(
         "sensor",
-        F.col("seg_date").alias("date"),
-        F.transform("_e", lambda e: e["v"]).alias("values"),
-        F.size("_e").alias("n"),
+        F.explode(F.array(
+            F.struct(F.when(closed, F.col("date")).alias("seg_date"), head.alias("part")),
+            F.struct(F.col("next_close").alias("seg_date"), tail.alias("part")),
+        )).alias("p"),
+    ).where(F.col("p.seg_date").isNotNull() & (F.size("p.part") > 0))
+    out = pieces.groupBy("sensor", F.col("p.seg_date").alias("date")).agg(
+        F.array_sort(F.flatten(F.collect_list("p.part"))).alias("_s")
     )
+    return out.select("sensor", "date", F.transform("_s", lambda e: e["v"]).alias("values"),
+                      F.size("_s").alias("n"))
 
 
 def slot_means(latest: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def test_reading_jobs_prune_columns_and_avoid_sensor_windows(spark):
     plan = _plan(readings.closed_day_segments(spark, d))
     seg = _windows(plan)
     assert len(seg) == 1 and "RowFrame, 1, unboundedfollowing" in seg[0]
-    below = plan.split(seg[0])[1]
-    assert "max(CASE WHEN is_close" in below.split("Exchange hashpartitioning(sensor")[1]
+    assert plan.count("FileScan parquet") == 1
     # Late readings: windows run inside id blocks or over the per-block table.
     late = _windows(_plan(readings.late_readings(spark, d)))
     assert late and all("_blk" in w for w in late)
