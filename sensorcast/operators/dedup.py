@@ -77,14 +77,17 @@ def running_max_before(
     b = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)).cast("long"))
     part = keys + ["_blk"]
     inside = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_in", F.max(value).over(inside))
-    per_block = b.groupBy(*part).agg(F.max(value).alias("_bmax"))
+    whole = Window.partitionBy(*part)
+    # Both windows share one shuffle by (keys, block); the per-block table below
+    # reads the block maximum from the same pass, so the input is read once.
+    b = b.withColumns({"_in": F.max(value).over(inside), "_bmax": F.max(value).over(whole)})
+    per_block = b.groupBy(*part).agg(F.max("_bmax").alias("_bmax"))
     across = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.withColumn("_carry", F.max("_bmax").over(across)).drop("_bmax")
     return (
         b.join(carry, on=part, how="left")
         .withColumn("ahead", F.greatest("_in", "_carry"))
-        .drop("_blk", "_in", "_carry")
+        .drop("_blk", "_in", "_bmax", "_carry")
     )
 
 
