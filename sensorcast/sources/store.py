@@ -77,7 +77,10 @@ class ReadingStore:
                 if e["kind"] == "batch" and e["generation"] == gen]
 
     def loaded_batches(self) -> list[str]:
-        return [c.batch for c in self.commits()]
+        """Batch names in the current generation, including those a compaction folded in."""
+        gen = self.generation()
+        folded = [e["batch"] for e in self._entries() if e["kind"] == "merged" and e["generation"] == gen]
+        return folded + [c.batch for c in self.commits() if c.batch not in folded]
 
     def _append_log(self, *entries: dict) -> None:
         known = self._entries()  # load what is on storage before adding to it
@@ -112,6 +115,25 @@ class ReadingStore:
         self._append_log({"generation": gen, "batch": batch, "attempt": attempt, "kind": "batch"})
         return quarantine
 
+    def compact(self, batch: str = "compacted") -> None:
+        """Rewrite the current rows as a new generation holding one batch.
+
+        After many merges, reads resolve the latest delivery across many
+        folders; a compacted generation is read directly.  Batch names already
+        merged stay recorded, so re-merging them is still a no-op.  Old
+        generations are left in place and are no longer read.
+        """
+        merged = self.loaded_batches()
+        if len(merged) <= 1:
+            return
+        gen, attempt = uuid.uuid4().hex, uuid.uuid4().hex
+        current = self.rows_with_delivery()
+        current.write.partitionBy("replica").parquet(self._batch_dir("data", gen, batch, attempt))
+        entries = [{"generation": gen, "batch": None, "attempt": None, "kind": "start"},
+                   {"generation": gen, "batch": batch, "attempt": attempt, "kind": "batch"}]
+        entries += [{"generation": gen, "batch": b, "attempt": None, "kind": "merged"} for b in merged]
+        self._append_log(*entries)
+
     def _batch_dir(self, area: str, gen: str, batch: str, attempt: str) -> str:
         safe = batch.replace("/", "_")
         return f"{self.root}/{area}/generation={gen}/batch={safe}/attempt={attempt}"
@@ -128,14 +150,14 @@ class ReadingStore:
         return self.spark.read.parquet(qdir), attempt
 
     # -- reads -------------------------------------------------------------
-    def rows(self) -> DataFrame:
-        """The current store: per row key, the row of the latest delivery."""
+    def rows_with_delivery(self) -> DataFrame:
+        """The current rows with the ``reading_id`` of the delivery each came from."""
         commits = self.commits()
         measures = [f"measure_{i}" for i in range(self.measures)]
-        cols = ["row_key", "replica", "tagged_sensor", "ts_text", "ts", *measures]
+        cols = ["row_key", "replica", "tagged_sensor", "ts_text", "ts", *measures, "reading_id"]
         if not commits:
             schema = ", ".join(["row_key string", "replica int", "tagged_sensor string", "ts_text string",
-                                "ts timestamp"] + [f"{m} string" for m in measures])
+                                "ts timestamp"] + [f"{m} string" for m in measures] + ["reading_id long"])
             return self.spark.createDataFrame([], schema)
         paths = [self._batch_dir("data", c.generation, c.batch, c.attempt) for c in commits]
         data = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
@@ -147,6 +169,10 @@ class ReadingStore:
         keys = ("replica", "row_key")
         return latest.select(*[F.col(c) if c in keys else F.col("w")[c].alias(c) for c in cols])
 
+    def rows(self) -> DataFrame:
+        """The current store: per row key, the row of the latest delivery."""
+        return self.rows_with_delivery().drop("reading_id")
+
     def quarantine(self) -> DataFrame:
         commits = self.commits()
         paths = [self._batch_dir("quarantine", c.generation, c.batch, c.attempt) for c in commits]

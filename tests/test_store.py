@@ -108,3 +108,21 @@ def test_quarantine_keeps_reasons(spark, scratch_dir):
                                             ("A", "bad", "1")]))
     assert sorted(r.reason for r in q.collect()) == ["bad_time", "empty_sensor"]
     assert store.rows().count() == 1
+
+
+def test_compaction_keeps_rows_and_merge_history(spark, scratch_dir):
+    a = reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("A", "2024-01-01 00:10", "2")], "a.csv")
+    b = reading_lines(spark, [("A", "2024-01-01 00:00", "9")], "b.csv").withColumn("reading_id", F.lit(50).cast("long"))
+    c = reading_lines(spark, [("A", "2024-01-01 00:10", "8")], "c.csv").withColumn("reading_id", F.lit(60).cast("long"))
+    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), 2, 1)
+    store.replace(a, "a")
+    store.merge(b, "b")
+    before = _rows(store)
+    store.compact()
+    assert len(store.commits()) == 1 and _rows(store) == before
+    assert store.merge(b, "b") is None and _rows(store) == before
+    store.merge(c, "c")
+    values = {r.row_key: r.measure_0 for r in store.rows().collect()}
+    assert values == {"0-A1704067200": "9", "1-A1704067200": "9", "0-A1704067800": "8", "1-A1704067800": "8"}
+    reopened = ReadingStore(spark, os.path.join(scratch_dir, "store"), 2, 1)
+    assert reopened.loaded_batches() == ["a", "b", "compacted", "c"] and _rows(reopened) == _rows(store)
