@@ -62,7 +62,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[floa
     """Exact quantiles with linear interpolation at position ``p*(n-1)``, nulls skipped.
 
     The values are sorted across the cluster and numbered; only the two order
-    statistics around each requested position reach the driver.
+    statistics around each requested position reach the Spark driver.
     """
     vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     n = vals.count()

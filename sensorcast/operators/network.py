@@ -10,7 +10,7 @@ where ``c_i`` is the row's weight (a bootstrap multiplicity when tuning, else
 
 Training is full-batch L-BFGS.  Each evaluation of the loss and gradient is
 one Spark pass over the cached training rows: every task turns its rows into
-a numpy matrix and returns one partial sum; the driver only adds those sums
+a numpy matrix and returns one partial sum; the Spark driver only adds those sums
 and keeps the weights and a short step history.  Many models (every tuning
 candidate on every bootstrap resample) are advanced in the same pass, each
 with its own line search, so tuning costs about as many passes as one fit.
@@ -274,7 +274,7 @@ def standardizer(data: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
     """Per-feature mean and population standard deviation (1 where constant).
 
     One pass: each task returns its row count, mean and sum of squared
-    deviations, merged on the driver with Chan's parallel formula.
+    deviations, merged on the Spark driver with Chan's parallel formula.
     """
 
     def run(batches):

@@ -6,7 +6,7 @@ LINE_SCHEMA = "reading_id long, source_file string, sensor string, ts_text strin
 
 
 def reading_lines(spark, rows, source="test.csv"):
-    """Reading lines from (sensor, ts_text, value) tuples, ids in list order."""
+    """Made-up reading lines from (sensor, ts_text, value) tuples, ids in list order."""
     data = [(i + 1, source, s, t, v) for i, (s, t, v) in enumerate(rows)]
     return spark.createDataFrame(data, LINE_SCHEMA)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sensorcast.operators import labelling
 from sensorcast.sources import files
 
+# Made-up profile lines with blanks, junk and repeats on purpose.
 RAGGED = ["Sensor,Date,a,b,c", "B,2024-01-01,9,9", "A,2024-01-01,1,,3", "A,2024-01-02,4,8,",
           "A,2024-01-05, 6 ,6,6", "C,2024-01-01", "C,2024-01-02,5", "D,2024-01-01,1,n/a,2",
           "A,2024-01-02,4,8,\t", "E,2024-01-01,1,2", "E,2024-01-01,7,2"]

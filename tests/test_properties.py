@@ -1,6 +1,5 @@
 """Property tests: field splitting and deduplication against plain-Python rules."""
 
-import random
 import re
 
 from hypothesis import given, settings
@@ -49,4 +48,3 @@ def test_latest_delivery_ignores_row_order(spark, rows, parts, rnd):
     got = dedup.latest_per_minute(validation.valid_readings(df)).collect()
     assert {(r.sensor, r.ts_text if r.ts_text not in MINUTES[:2] else "2024-01-01 00:00"): (r.reading_id, r.value)
             for r in got} == expected
-    assert random is not None

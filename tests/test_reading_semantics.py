@@ -10,6 +10,7 @@ from sensorcast.plans import readings
 
 
 def test_line_checks_and_reasons(spark):
+    # Made-up lines, several deliberately malformed.
     lines = reading_lines(spark, [
         ("A", "2024-01-01 00:00", "1"),
         ("A", "2024-1-1 0:10", "1"),

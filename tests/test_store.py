@@ -104,6 +104,7 @@ def test_resumed_load_equals_uninterrupted_load(spark, scratch_dir):
 
 def test_quarantine_keeps_reasons(spark, scratch_dir):
     store = ReadingStore(spark, os.path.join(scratch_dir, "store"), 1, 1)
+    # Made-up lines: one valid, two deliberately invalid.
     q = store.replace(reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("", "2024-01-01 00:00", "1"),
                                             ("A", "bad", "1")]))
     assert sorted(r.reason for r in q.collect()) == ["bad_time", "empty_sensor"]
