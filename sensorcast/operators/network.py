@@ -374,19 +374,28 @@ def fit_networks(
 
     while not all(done):
         active = [i for i in range(m) if not done[i]]
-        trial = [theta[i] + step[i] * direction[i] for i in active]
-        losses, grads = evaluate([specs[i] for i in active], trial)
-        ft, gt = total(losses, grads, trial, active)
-        for j, i in enumerate(active):
-            if ft[j] <= f[i] + 1e-4 * step[i] * slope[i]:
-                s_vec, y_vec = trial[j] - theta[i], gt[j] - g[i]
+        # A model whose last step failed tries the next four halvings at once
+        # and takes the largest that passes: the same step sequential halving
+        # would reach, in fewer passes.
+        trials = [(i, step[i] * 0.5 ** k) for i in active for k in range(1 if halvings[i] == 0 else 4)]
+        points = [theta[i] + t * direction[i] for i, t in trials]
+        losses, grads = evaluate([specs[i] for i, _ in trials], points)
+        ft, gt = total(losses, grads, points, [i for i, _ in trials])
+        by_model: dict[int, list[int]] = {}
+        for j, (i, _) in enumerate(trials):
+            by_model.setdefault(i, []).append(j)
+        for i, js in by_model.items():
+            ok = [j for j in js if ft[j] <= f[i] + 1e-4 * trials[j][1] * slope[i]]
+            if ok:
+                j = ok[0]
+                s_vec, y_vec = points[j] - theta[i], gt[j] - g[i]
                 sy = float(s_vec @ y_vec)
                 if sy > 1e-12:
                     hist[i].append((s_vec, y_vec, 1.0 / sy))
                     if len(hist[i]) > HISTORY:
                         hist[i].pop(0)
                 previous = f[i]
-                theta[i], f[i], g[i] = trial[j], ft[j], gt[j]
+                theta[i], f[i], g[i] = points[j], ft[j], gt[j]
                 iters[i] += 1
                 trace[i].append(f[i])
                 if f[i] < abstol or previous - f[i] <= reltol * (abs(previous) + reltol):
@@ -396,8 +405,8 @@ def fit_networks(
                 else:
                     new_direction(i)
             else:
-                step[i] *= 0.5
-                halvings[i] += 1
+                step[i] = trials[js[-1]][1] * 0.5
+                halvings[i] += len(js)
                 if halvings[i] > 40:
                     done[i] = converged[i] = True
     data.unpersist()
