@@ -68,3 +68,33 @@ def test_profiles_csv_has_slot_header_and_crlf(spark, scratch_dir):
     header, first = raw.split(b"\r\n")[:2]
     assert header.startswith(b"Sensor,Date,00:00,00:10") and header.endswith(b"23:50")
     assert first.startswith(b"S1,2024-01-01,1,")
+
+
+def _csv_lines(folder):
+    parts = sorted(f for f in os.listdir(folder) if f.endswith(".csv"))
+    text = "".join(open(os.path.join(folder, f), newline="").read() for f in parts)
+    return text
+
+
+def test_jobs_write_their_csv_files(spark, scratch_dir):
+    from sensorcast.plans import profiles as jobs
+    from sensorcast.plans import store
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    out = os.path.join(scratch_dir, "training")
+    days = jobs.label_next_day(spark, d, out=out)
+    width = max(len(r["values"]) for r in days.collect())
+    for sensor_dir in os.listdir(out):
+        if not sensor_dir.startswith("sensor="):
+            continue
+        lines = [x for x in _csv_lines(os.path.join(out, sensor_dir)).splitlines() if x]
+        assert lines[0] == ",".join(["Date", *[f"V{i}" for i in range(1, width + 1)], "Average"])
+        dates = [x.split(",")[0] for x in lines[1:]]
+        assert dates == sorted(dates, reverse=True)
+    prof_out = os.path.join(scratch_dir, "profiles")
+    store.extract_daily_profiles(spark, d, out=prof_out)
+    text = _csv_lines(prof_out)
+    rows = [x for x in text.split("\r\n") if x]
+    assert rows[0].startswith("Sensor,Date,00:00,") and "\n" not in text.replace("\r\n", "")
+    keys = [tuple(x.split(",")[:2]) for x in rows[1:]]
+    assert keys == sorted(keys) and len(keys) > 0
