@@ -18,8 +18,13 @@ SLOT_COLUMNS = [f"v{i}" for i in range(1, SLOTS_PER_DAY + 1)]
 
 
 def slot_array(width: int = SLOTS_PER_DAY) -> Column:
-    """``v1 .. v<width>`` as one ``array<double>``, nulls read as 0.0."""
-    return F.array(*[F.coalesce(F.col(f"v{i}").cast("double"), F.lit(0.0)) for i in range(1, width + 1)])
+    """``v1 .. v<width>`` as one ``array<double>``, nulls read as 0.0.
+
+    Written as one SQL expression: building 144 columns one call at a time
+    costs more driver time than the plan it makes.
+    """
+    items = ", ".join(f"coalesce(cast(v{i} AS DOUBLE), 0.0D)" for i in range(1, width + 1))
+    return F.expr(f"array({items})")
 
 
 def slot_vector(width: int = SLOTS_PER_DAY) -> Column:

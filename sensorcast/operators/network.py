@@ -228,18 +228,23 @@ class _Pass:
 def poisson_weights(seed: int, resamples: int, keys=("sensor", "date")) -> Column:
     """``resamples`` bootstrap multiplicities per row, Poisson(1) drawn from keyed hashes.
 
-    A multiplicity of 0 leaves the row out of bag for that resample.
+    A multiplicity of 0 leaves the row out of bag for that resample.  The
+    draw for resample b is the keyed uniform of ``sampling.key_uniform`` with
+    salt ``resample-<b>``, turned into a count by the Poisson(1) distribution
+    function.  Written as one SQL expression to keep plan building cheap.
     """
     cdf, p, acc = [], math.exp(-1.0), 0.0
     for k in range(12):
         acc += p
         cdf.append(acc)
         p /= k + 1
+    key = ", ".join(f"coalesce(CAST({k} AS STRING), '')" for k in keys)
     draws = []
     for b in range(resamples):
-        u = key_uniform(seed, *keys, salt=f"resample-{b}")
-        draws.append(sum((F.when(u > F.lit(c), 1).otherwise(0) for c in cdf), F.lit(0)).cast("double"))
-    return F.array(*draws)
+        digest = f"md5(concat_ws('|', '{int(seed)}', {key}, 'resample-{b}'))"
+        u = f"(CAST(conv(substring({digest}, 1, 8), 16, 10) AS BIGINT) / {float(1 << 32)!r}D)"
+        draws.append("CAST(" + " + ".join(f"(CASE WHEN {u} > {c!r}D THEN 1 ELSE 0 END)" for c in cdf) + " AS DOUBLE)")
+    return F.expr("array(" + ", ".join(draws) + ")")
 
 
 ROWS_PER_TASK = 200_000

@@ -51,11 +51,10 @@ def numeric_day_profiles(latest: DataFrame) -> DataFrame:
     aggregate with map-side partial aggregation (each slot holds one row).
     """
     grid = latest.where(F.col("slot").isNotNull()).select("sensor", "date", "slot", plain_number("value").alias("x"))
-    slots = [F.max(F.when(F.col("slot") == i, F.col("x"))).alias(f"_s{i}") for i in range(SLOTS_PER_DAY)]
+    slots = [F.expr(f"max(CASE WHEN slot = {i} THEN x END) AS _s{i}") for i in range(SLOTS_PER_DAY)]
     agg = grid.groupBy("sensor", "date").agg(F.count(F.lit(1)).cast("int").alias("n_slots"), *slots)
-    return agg.select(
-        "sensor", "date", F.array(*[F.col(f"_s{i}") for i in range(SLOTS_PER_DAY)]).alias("values"), "n_slots"
-    )
+    values = F.expr("array(" + ", ".join(f"_s{i}" for i in range(SLOTS_PER_DAY)) + ")")
+    return agg.select("sensor", "date", values.alias("values"), "n_slots")
 
 
 def text_day_profiles(latest: DataFrame) -> DataFrame:
