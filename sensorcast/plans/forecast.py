@@ -83,7 +83,7 @@ def persistence_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """In-sample predictions of a default forest fitted on every labelled day."""
     frame = forest_ops.training_frame(_days(spark, data_dir)).persist()
-    model = forest_ops.fit_forest(frame.select("label", "features"), seed)
+    model = forest_ops.fit_forest(forest_ops.canonical_order(frame), seed)
     return model.transform(frame).select("sensor", "date", "label", "prediction")
 
 
@@ -192,9 +192,9 @@ def forecast_from_readings(spark: SparkSession, data_dir: str, seed: int = 42) -
 
     prof = daily_profiles(spark, data_dir).withColumn("day_mean", profiles.day_mean(F.col("values")))
     labelled = profiles.with_next_day_mean(prof)
-    days = labelled.select(
-        "sensor", "date", "n_slots", F.col("next_day_mean").alias("average"),
-        *[F.col("values")[i].alias(f"v{i + 1}") for i in range(144)],
+    days = labelled.selectExpr(
+        "sensor", "date", "n_slots", "next_day_mean AS average",
+        *[f"values[{i}] AS v{i + 1}" for i in range(144)],
     )
     result = forest_ops.forecast(days, seed=seed)
     slots = days.select("sensor", "date", "n_slots")

@@ -33,10 +33,9 @@ def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
 def write_profiles_csv(profiles: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write text profiles as ``Sensor,Date,00:00,...,23:50``, CRLF lines, ordered by sensor and date."""
     labels = slot_labels()
-    wide = profiles.select(
-        F.col("sensor").alias("Sensor"),
-        F.date_format("date", "yyyy-MM-dd").alias("Date"),
-        *[F.col("values")[i].alias(label) for i, label in enumerate(labels)],
+    wide = profiles.selectExpr(
+        "sensor AS Sensor", "date_format(date, 'yyyy-MM-dd') AS Date",
+        *[f"values[{i}] AS `{label}`" for i, label in enumerate(labels)],
     ).orderBy("Sensor", "Date")
     wide.write.mode(mode).option("header", True).option("lineSep", "\r\n").option("encoding", "UTF-8").option(
         "nullValue", ""

@@ -112,3 +112,10 @@ def test_standardizer_matches_numpy(spark):
     df = spark.createDataFrame([(list(map(float, r)),) for r in x], "x array<double>").repartition(3)
     mu, sd = network.standardizer(df, 6)
     assert np.allclose(mu, x.mean(axis=0)) and np.allclose(sd, x.std(axis=0))
+
+
+def test_forest_does_not_depend_on_input_partitioning(learnable):
+    a = forest.forecast(learnable, seed=11)
+    b = forest.forecast(learnable.repartition(7), seed=11)
+    assert math.isclose(a.test_rmse, b.test_rmse, rel_tol=1e-12)
+    assert sorted(map(tuple, a.predictions.collect())) == sorted(map(tuple, b.predictions.collect()))
