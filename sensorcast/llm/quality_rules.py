@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorcast.llm.common import let
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+PLACE_BITS = 28
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in a is that for it was on with be this are as by or "
@@ -40,20 +41,24 @@ RULES = (
 
 def _in_repeated_windows(words: Column) -> Column:
     """Words that lie in a 3-word window occurring at least twice."""
-    windows = F.when(F.size(words) > 3, F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
-    ))
+    def windows(hashes: Column) -> Column:
+        later = lambda n: F.slice(hashes, F.lit(n + 1), F.size(hashes) - n)
+        pairs = F.zip_with(hashes, later(1), lambda a, b: F.xxhash64(a, b))
+        return F.slice(F.zip_with(pairs, later(2), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.size(hashes) - 2)
 
     def covered(hashes: Column) -> Column:
-        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        repeated = let(ordered, lambda o: F.filter(
-            o, lambda x, i: (x["h"] == F.get(o, i + 1)["h"]) | (x["h"] == F.get(o, i - 1)["h"])))
-        starts = F.sort_array(F.transform(repeated, lambda x: x["i"]))
+        # Sorted numbers of 36 hash bits and the place put equal windows side by side.
+        place = F.lit((1 << PLACE_BITS) - 1)
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseOR(place).bitwiseXOR(place).bitwiseOR(i)))
+        both = lambda a, b: F.when(F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0, F.array(a.bitwiseAND(place).cast("int"), b.bitwiseAND(place).cast("int")))
+        neighbours = let(ordered, lambda o: F.array_compact(F.zip_with(o, F.slice(o, F.lit(2), F.size(o)), both)))
+        equal = F.filter(neighbours, lambda n: F.get(hashes, n[0]) == F.get(hashes, n[1]))
+        starts = F.sort_array(F.array_distinct(F.flatten(equal)))
         steps = let(starts, lambda s: F.transform(s, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(s, i + 1) - p, F.lit(3)))))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    return F.coalesce(let(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h))), F.lit(0))
+    found = let(let(F.transform(words, lambda w: F.xxhash64(w)), windows), lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)))
+    return F.coalesce(F.when(F.size(words) > 3, found), F.lit(0))
 
 
 def measure_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, carry: str | None = None) -> DataFrame:
@@ -72,7 +77,7 @@ def measure_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, carry: str
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t\n\x0B\f\r]+")).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
     )
-    words = F.col("words")
+    words, stop_words = F.col("words"), [*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)]
     measured = split.select(
         "doc_id", *carried,
         F.size(words).cast("long").alias("n_words"),
@@ -82,7 +87,7 @@ def measure_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, carry: str
         _in_repeated_windows(words).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.length("text") - F.length(F.replace("text", F.lit("!"), F.lit("")))).cast("long").alias("n_exclamations"),
-        F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter(words, lambda w: w.isin(stop_words))).cast("long").alias("n_stop_words"),
     )
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     share = {r.name: F.col(r.measure) / F.greatest(F.col(r.per), F.lit(1)) for r in rules}
