@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # One to four digit year, then month, day, hour and minute; padding optional,
 # nothing before or after.
-MINUTE_TEXT = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})$"
+MINUTE_TEXT = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 SLOTS_PER_DAY = 144
 SLOT_MINUTES = 10

@@ -252,7 +252,11 @@ ROWS_PER_TASK = 200_000
 
 def sized_for_passes(data: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Checkpoint and cache training rows in about one partition per
-    ``rows_per_task`` rows.
+    ``rows_per_task`` rows, laid out by their content.
+
+    Sums of floating-point numbers depend on their order, so rows are hashed
+    and sorted by value: the same rows give the same fit whatever partitions
+    they came in and however many cores there are.
 
     Every optimizer step is one pass over these rows, so a small training set
     should not pay for many near-empty tasks; a large one keeps one task per
@@ -262,13 +266,7 @@ def sized_for_passes(data: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
     """
     n = data.count()
     target = max(1, math.ceil(n / rows_per_task))
-    # Count partitions on a separate projection: touching ``data.rdd`` would fix
-    # this object's plan and keep it from ever reading the cache below.
-    current = data.select("*").rdd.getNumPartitions()
-    if target < current:
-        data = data.coalesce(target)
-    elif target > current:
-        data = data.repartition(target)
+    data = data.repartition(target, *data.columns).sortWithinPartitions(*data.columns)
     checkpoint_root(data.sparkSession)
     data = data.checkpoint().persist()
     data.count()

@@ -22,6 +22,9 @@ JOBS = {
     "sensor_coverage": readings.sensor_coverage,
     "approx_active_sensors_per_day": readings.approx_active_sensors_per_day,
     "approx_value_quantiles": readings.approx_value_quantiles,
+    "meter_daily_energy": readings.meter_daily_energy,
+    "spike_readings": readings.spike_readings,
+    "reading_gaps": readings.reading_gaps,
     "replicate_readings": store.replicate_readings,
     "load_reading_store": store.load_reading_store,
     "load_until_first_bad_line": store.load_until_first_bad_line,

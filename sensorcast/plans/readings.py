@@ -6,12 +6,12 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.values import plain_number
 from sensorcast.operators import coverage, dedup, profiles, quantiles, validation
-from sensorcast.functions.times import minute_fields, parsed_once
+from sensorcast.functions.times import SLOTS_PER_DAY, minute_fields, parsed_once
 from sensorcast.sources.tables import read_readings, spread
 
 LINE_COLUMNS = ("reading_id", "source_file", "sensor", "ts_text", "value")
@@ -119,3 +119,37 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("x").isNotNull()
     )
     return quantiles.approx_group_quantiles(nums, "sensor", "x")
+
+
+def meter_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: the sum of its slot means, its peak reading and the share of slots filled."""
+    slots = _latest(spark, data_dir).select(
+        "sensor", "date", F.floor(F.col("minute_of_day") / 10).alias("slot"), plain_number("value").alias("x")
+    ).where(F.col("x").isNotNull()).groupBy("sensor", "date", "slot").agg(F.avg("x").alias("mean"), F.max("x").alias("peak"))
+    return slots.groupBy("sensor", "date").agg(
+        F.sum("mean").alias("total"), F.max("peak").alias("peak"), (F.count("*") / SLOTS_PER_DAY).alias("filled_share")
+    )
+
+
+def spike_readings(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
+    """Per sensor and day: the lines above ``factor`` times the sensor's median positive value.
+
+    Every delivery counts, so leaving out the listed ids cannot bring back an
+    older spike.  The median is taken over counts of equal values, which keeps
+    a busy meter's share of the work small.
+    """
+    lines = _valid(spark, data_dir).select("sensor", "date", "reading_id", plain_number("value").alias("x")).where(F.col("x") > 0)
+    typical = lines.groupBy("sensor", "x").agg(F.count("*").alias("n")).groupBy("sensor").agg(
+        F.percentile("x", F.lit(0.5), F.col("n")).alias("typical"))
+    return lines.join(typical, "sensor").where(F.col("x") > factor * F.col("typical")).groupBy("sensor", "date").agg(
+        F.first("typical").alias("typical"), F.count("*").alias("spikes"), F.max("x").alias("highest"),
+        F.sort_array(F.collect_list("reading_id")).alias("reading_ids"))
+
+
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of empty 10-minute slots between two filled slots of a sensor."""
+    filled = _valid(spark, data_dir).select("sensor", F.floor(F.col("epoch") / 600).alias("slot")).distinct()
+    following = F.lead("slot").over(Window.partitionBy("sensor").orderBy("slot"))
+    return filled.withColumn("next", following).where(F.col("next") > F.col("slot") + 1).select(
+        "sensor", F.timestamp_seconds((F.col("slot") + 1) * 600).alias("gap_start"),
+        F.timestamp_seconds(F.col("next") * 600).alias("gap_end"), (F.col("next") - F.col("slot") - 1).alias("missing_slots"))

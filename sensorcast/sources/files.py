@@ -16,9 +16,16 @@ from sensorcast.functions.times import slot_labels
 
 
 def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw reading lines with ``reading_id`` (file, then line order), ``source_file``,
-    ``sensor, ts_text, value`` and ``extra`` (everything after the third field)."""
-    text = spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+    """Raw reading lines with ``reading_id``, ``source_file``, ``sensor, ts_text, value``
+    and ``extra`` (everything after the third field).
+
+    Ids follow the file path, then the line's position in the file: Spark reads
+    large files first, so lines are sorted before they are numbered.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"),
+    ).orderBy("source_file", "_block", "_row")
     f = F.split(F.col("line"), ",", 4)
     return text.select(
         F.monotonically_increasing_id().alias("reading_id"),
@@ -39,7 +46,9 @@ def write_profiles_csv(profiles: DataFrame, path: str, mode: str = "errorifexist
     ).orderBy("Sensor", "Date")
     wide.write.mode(mode).option("header", True).option("lineSep", "\r\n").option("encoding", "UTF-8").option(
         "nullValue", ""
-    ).option("emptyValue", "").option("quote", "\u0000").csv(path)
+    ).option("emptyValue", "").option("quote", "\u0000").option(
+        "ignoreLeadingWhiteSpace", False
+    ).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def training_columns(width: int) -> list[str]:
