@@ -13,6 +13,8 @@ from sensorcast.llm.common import cut_lineage
 from sensorcast.llm.components import connected_components
 
 BLOCK_ROWS = 1_000
+# Groups up to this size are compared together, row against next row; larger ones by matrix products.
+FEW_ROWS = 32
 
 
 def sign_codes(vectors: np.ndarray, tables: int, planes: int, seed: int) -> np.ndarray:
@@ -66,22 +68,50 @@ def _compare(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"class_id": ids, "links": linked @ copies, "near": group})
 
 
+def _compare_few(rows: pd.DataFrame, group: np.ndarray, least_cosine: float) -> pd.DataFrame:
+    """The same for many small groups at once, given each row's group: one row for each end of a link."""
+    vectors, codes = _unit(rows["vector"]), np.stack(rows["codes"])
+    ids, copies, block, low, high, table = (rows[c].to_numpy() for c in ("class_id", "copies", "block", "low", "high", "table"))
+    found = []
+    for step in range(1, FEW_ROWS):
+        i = np.flatnonzero(group[:-step] == group[step:])
+        if not len(i):
+            break
+        j = i + step
+        near = (np.einsum("ij,ij->i", vectors[i], vectors[j]) >= least_cosine) & ((low[i] == high[i]) | (block[i] != block[j]))
+        i, j = i[near], j[near]
+        met_before = ((codes[i] == codes[j]) & (np.arange(codes.shape[1]) < table[i, None])).any(axis=1)
+        found.append((i[~met_before], j[~met_before]))
+    i, j = (np.concatenate([x[k] for x in found]) if found else np.empty(0, int) for k in (0, 1))
+    smaller = np.minimum(ids[i], ids[j])
+    return pd.DataFrame({"class_id": np.concatenate([ids[i], ids[j]]), "links": np.concatenate([copies[j], copies[i]]), "near": np.concatenate([smaller, smaller])})
+
+
 def _count_links(batches: Iterator[pd.DataFrame], least_cosine: float) -> Iterator[pd.DataFrame]:
-    """Run ``_compare`` on each group of equal keys; rows arrive sorted, and a group may span batches."""
+    """Compare the rows of each group of equal keys; rows arrive sorted, and a group may span batches."""
     keys = ["size", "table", "code", "low", "high"]
+
+    def compare(rows: pd.DataFrame, edges: np.ndarray) -> Iterator[pd.DataFrame]:
+        sizes = np.diff(edges)
+        few = np.repeat((sizes > 1) & (sizes <= FEW_ROWS), sizes)
+        group = np.repeat(np.arange(len(sizes)), sizes)
+        for size in np.unique(rows["size"][few]):
+            part = few & (rows["size"] == size).to_numpy()
+            yield _compare_few(rows[part], group[part], least_cosine)
+        for k in np.flatnonzero(sizes > FEW_ROWS):
+            yield _compare(rows.iloc[edges[k]:edges[k + 1]], least_cosine)
+
     rest = None
     for pdf in batches:
         pdf = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
         if pdf.empty:
             continue
         values = pdf[keys].to_numpy()
-        edges = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1), len(pdf)]
-        found = [_compare(pdf.iloc[i:j], least_cosine) for i, j in zip(edges[:-2], edges[1:-1]) if j - i > 1]
-        if found:
-            yield pd.concat(found)
+        edges = np.array([0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1), len(pdf)])
+        yield from compare(pdf.iloc[:edges[-2]], edges[:-1])
         rest = pdf.iloc[edges[-2]:]
-    if rest is not None and len(rest) > 1:
-        yield _compare(rest, least_cosine)
+    if rest is not None:
+        yield from compare(rest, np.array([0, len(rest)]))
 
 
 def link_embeddings(vectors: DataFrame, least_cosine: float = 0.95, tables: int = 48, planes: int = 20, seed: int = 7) -> DataFrame:

@@ -87,9 +87,10 @@ def test_line_dedup_leaves_odd_rows_and_other_columns(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], TEXT)).count() == 0
 
 
-@pytest.mark.parametrize("block_rows", [1_000, 5])
-def test_embedding_links_match_brute_force(spark, monkeypatch, block_rows):
+@pytest.mark.parametrize(("block_rows", "few_rows"), [(1_000, 32), (3, 32), (1_000, 2), (3, 2)])
+def test_embedding_links_match_brute_force(spark, monkeypatch, block_rows, few_rows):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(embedding_dedup, "FEW_ROWS", few_rows)
     rng = np.random.default_rng(2)
     vectors = []
     for _ in range(15):
