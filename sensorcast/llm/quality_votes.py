@@ -59,10 +59,17 @@ class Voters(NamedTuple):
     neighbours: int
 
 
-def _place(counts: np.ndarray, weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """Latent-semantic unit vectors: damped, weighted term shares on the leading axes."""
-    share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    terms = (np.sqrt(share) * weights).astype(np.float32)
+def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Damped, weighted term shares, in one new array."""
+    terms = counts.astype(np.float32)
+    terms /= np.maximum(terms.sum(axis=1, keepdims=True), 1)
+    np.sqrt(terms, out=terms)
+    terms *= weights
+    return terms
+
+
+def _place(terms: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Latent-semantic unit vectors: weighted terms on the leading axes."""
     spots = terms @ axes
     return spots / np.maximum(np.linalg.norm(spots, axis=1, keepdims=True), 1e-12)
 
@@ -70,16 +77,15 @@ def _place(counts: np.ndarray, weights: np.ndarray, axes: np.ndarray) -> np.ndar
 def fit_voters(counts: np.ndarray, labels: np.ndarray, dimensions: int = 64, neighbours: int = 15, seed: int = 3) -> Voters:
     """Find the latent axes of the labelled texts by a randomized singular value decomposition."""
     present = (counts > 0).sum(axis=0)
-    weights = np.log((1 + len(counts)) / (1 + present)) + 1
-    share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    terms = (np.sqrt(share) * weights).astype(np.float32)
+    weights = (np.log((1 + len(counts)) / (1 + present)) + 1).astype(np.float32)
+    terms = _weighted(counts, weights)
     rank = min(dimensions, *terms.shape)
     basis = np.random.default_rng(seed).standard_normal((terms.shape[1], min(rank + 16, *terms.shape))).astype(np.float32)
     for _ in range(4):
         basis, _ = np.linalg.qr(terms.T @ (terms @ basis))
     _, _, right = np.linalg.svd(terms @ basis, full_matrices=False)
     axes = (basis @ right.T)[:, :rank]
-    return Voters(weights.astype(np.float32), axes, _place(counts, weights, axes), labels.astype(np.float32), neighbours)
+    return Voters(weights, axes, _place(terms, axes), labels.astype(np.float32), neighbours)
 
 
 def vote(model: Voters, counts: np.ndarray) -> np.ndarray:
@@ -88,7 +94,7 @@ def vote(model: Voters, counts: np.ndarray) -> np.ndarray:
     Texts without terms get the labelled texts' mean.
     """
     mean = float(model.labels.mean())
-    similar = _place(counts, model.weights, model.axes) @ model.vectors.T
+    similar = _place(_weighted(counts, model.weights), model.axes) @ model.vectors.T
     k = min(model.neighbours, similar.shape[1])
     near = np.argpartition(-similar, k - 1, axis=1)[:, :k]
     weight = np.maximum(np.take_along_axis(similar, near, axis=1), 0).astype(np.float64) ** 8
@@ -120,14 +126,17 @@ def train_voters(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "quality")
 
     def finish(part: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
-        rows = [c[: TERMS].astype("<u4").tobytes() for c in counts]
+        rows = [c.astype("<u4").tobytes() for c in counts]
         return pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(rows, pa.binary())], ["doc_id", "quality", "counts"])
 
     rows = sorted((r["doc_id"], r["quality"], bytes(r["counts"])) for r in _map_counts(texts, "doc_id long, quality double, counts binary", finish).toLocalIterator())
     if not rows:
         raise ValueError("no labelled documents to learn from")
-    counts = np.array([np.frombuffer(c, "<u4") for _, _, c in rows], dtype=np.float32)
-    return fit_voters(counts, np.array([q for _, q, _ in rows]), dimensions, neighbours)
+    labels, counts = np.array([q for _, q, _ in rows]), np.empty((len(rows), TERMS), np.float32)
+    while rows:  # frees each row as it is copied
+        _, _, row = rows.pop()
+        counts[len(rows)] = np.frombuffer(row, "<u4")
+    return fit_voters(counts, labels, dimensions, neighbours)
 
 
 def score_quality(docs: DataFrame, model: Voters) -> DataFrame:
