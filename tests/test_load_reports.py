@@ -60,3 +60,12 @@ def test_network_fit_does_not_depend_on_partitions(spark):
     fits = [network.fit_networks(d, [network.NetworkSpec(size=2, decay=0.01)], seed=3, max_iter=30)[0]
             for d in (data.coalesce(1), data.repartition(4), data.repartition(7, F.col("y")))]
     assert all(np.allclose(fits[0].theta, f.theta, atol=1e-9) for f in fits)
+
+
+def test_profile_files_keep_spaces_around_text(spark, scratch_dir):
+    values = [" 41.2", "5 "] + [None] * 142
+    rows = spark.createDataFrame([(" DG1", dt.date(2024, 1, 1), values)], "sensor string, date date, values array<string>")
+    out = os.path.join(scratch_dir, "profiles")
+    files.write_profiles_csv(rows, out)
+    text = [r["value"] for r in spark.read.option("lineSep", "\r\n").text(out).collect()]
+    assert [line.split(",")[:4] for line in text if not line.startswith("Sensor")] == [[" DG1", "2024-01-01", " 41.2", "5 "]]
