@@ -7,7 +7,7 @@ shuffles more than the previous one produced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.times import SLOTS_PER_DAY
@@ -61,24 +61,24 @@ def quality_by_file(checked: DataFrame) -> DataFrame:
     sensor and minute already occur in a valid line with a smaller reading_id.
     """
     valid = F.col("reason").isNull()
-    per_file = checked.groupBy("source_file").agg(
+    # Invalid lines have no minute: they share one key per file and are summed before the shuffle.
+    per_minute = checked.groupBy(
+        "source_file", F.when(valid, F.col("sensor")).alias("sensor"), F.when(valid, F.col("epoch")).alias("epoch")
+    ).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(~valid, 1)).alias("invalid"),
         F.count(F.when(valid & plain_number("value").isNull(), 1)).alias("non_numeric"),
         F.count(F.when(valid & ~F.col("on_grid"), 1)).alias("off_grid"),
+        F.min("reading_id").alias("first_id"),
     )
-    firsts = (
-        checked.where(valid)
-        .groupBy("sensor", "epoch")
-        .agg(F.min_by("source_file", "reading_id").alias("source_file"))
-        .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("firsts"))
+    first_anywhere = F.min("first_id").over(Window.partitionBy("sensor", "epoch"))
+    is_first = F.col("epoch").isNotNull() & (F.col("first_id") == first_anywhere)
+    sums = per_minute.withColumn("firsts", is_first.cast("long")).groupBy("source_file").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "invalid", "non_numeric", "off_grid", "firsts")]
     )
-    out = per_file.join(firsts, on="source_file", how="left")
-    valid_lines = F.col("lines") - F.col("invalid")
-    return out.select(
+    return sums.select(
         "source_file", "lines", "invalid", "non_numeric", "off_grid",
-        (valid_lines - F.coalesce(F.col("firsts"), F.lit(0))).alias("repeats"),
+        (F.col("lines") - F.col("invalid") - F.col("firsts")).alias("repeats"),
     )
 
 

@@ -27,19 +27,25 @@ def minute_columns(epoch: str = "epoch") -> dict:
     }
 
 
-def latest_per_minute(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def latest_per_minute(valid: DataFrame, extra: tuple[str, ...] = (), by_day: bool = False) -> DataFrame:
     """Keep the line with the largest reading_id per (sensor, epoch).
 
     Input: valid lines (see ``valid_readings``).  Output: ``sensor, epoch,
     reading_id, ts_text, value, deliveries`` plus ``extra`` columns of the
     winning line, and the calendar columns of the minute.
+
+    With ``by_day`` the lines are distributed by (sensor, date) first, so that a
+    later grouping by sensor and day needs no shuffle of its own.
     """
     cols = ["reading_id", "ts_text", "value", *extra]
     win = F.max_by(F.struct(*cols), "reading_id").alias("w")
-    latest = valid.groupBy("sensor", "epoch").agg(win, F.count(F.lit(1)).alias("deliveries"))
-    return latest.select("sensor", "epoch", *[F.col("w")[c].alias(c) for c in cols], "deliveries").withColumns(
-        minute_columns()
-    )
+    keys, calendar = ["sensor", "epoch"], minute_columns()
+    if by_day:
+        valid = valid.repartition("sensor", "date")
+        keys.append("date")
+        del calendar["date"]
+    latest = valid.groupBy(*keys).agg(win, F.count(F.lit(1)).alias("deliveries"))
+    return latest.select(*keys, *[F.col("w")[c].alias(c) for c in cols], "deliveries").withColumns(calendar)
 
 
 def duplicate_conflicts(valid: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.latest_per_minute(_valid(spark, data_dir))
 
 
+def _latest_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedup.latest_per_minute(_valid(spark, data_dir), by_day=True)
+
+
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line the load refuses: ``reading_id, source_file, reason``."""
     return validation.invalid_readings(_lines(spark, data_dir))
@@ -60,12 +64,12 @@ def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric 144-slot profile per sensor and day from deduplicated readings."""
-    return profiles.numeric_day_profiles(_latest(spark, data_dir))
+    return profiles.numeric_day_profiles(_latest_by_day(spark, data_dir))
 
 
 def daily_mean_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor-day's mean (gaps as zero) and the next available day's mean."""
-    days = profiles.numeric_day_profiles(_latest(spark, data_dir)).select(
+    days = profiles.numeric_day_profiles(_latest_by_day(spark, data_dir)).select(
         "sensor", "date", "n_slots", profiles.day_mean(F.col("values")).alias("day_mean")
     )
     return profiles.with_next_day_mean(days)
@@ -73,12 +77,12 @@ def daily_mean_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines straight to one text profile per sensor and day."""
-    return profiles.text_day_profiles(_latest(spark, data_dir))
+    return profiles.text_day_profiles(_latest_by_day(spark, data_dir))
 
 
 def closed_day_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positional day segments of deduplicated readings, cut at each 23:50 reading."""
-    rows = _latest(spark, data_dir).withColumn(
+    rows = _latest_by_day(spark, data_dir).withColumn(
         "is_close", F.col("minute_of_day") == profiles.CLOSE_MINUTE_OF_DAY
     )
     seg = profiles.closed_segments(rows)
@@ -87,7 +91,7 @@ def closed_day_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_sensor_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, day and 10-minute slot: mean of the latest numeric readings in it."""
-    return profiles.slot_means(_latest(spark, data_dir))
+    return profiles.slot_means(_latest_by_day(spark, data_dir))
 
 
 def day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and day: the sum of its slot means, its peak reading and the share of slots filled."""
-    slots = _latest(spark, data_dir).select(
+    slots = _latest_by_day(spark, data_dir).select(
         "sensor", "date", F.floor(F.col("minute_of_day") / 10).alias("slot"), plain_number("value").alias("x")
     ).where(F.col("x").isNotNull()).groupBy("sensor", "date", "slot").agg(F.avg("x").alias("mean"), F.max("x").alias("peak"))
     return slots.groupBy("sensor", "date").agg(

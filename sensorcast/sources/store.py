@@ -27,7 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.operators import dedup, replicate, validation
-from sensorcast.sources.tables import spread
+from sensorcast.session import checkpoint_root, work_dir
+
+
+LINES_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -140,7 +143,7 @@ class ReadingStore:
 
     def _write_batch(self, gen: str, batch: str, lines: DataFrame) -> tuple[DataFrame, str]:
         attempt = uuid.uuid4().hex
-        checked = validation.with_checks(spread(lines)).persist()
+        checked = validation.with_checks(lines).persist()
         qdir = self._batch_dir("quarantine", gen, batch, attempt)
         checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason").write.parquet(qdir)
         valid = checked.where(F.col("reason").isNull()).drop("reason")
@@ -194,19 +197,24 @@ def load_files(store: ReadingStore, lines: DataFrame, stop_after: int | None = N
     loaded in this run.
     """
     done = set(store.loaded_batches())
-    loaded = []
-    for name in files_in_arrival_order(lines):
-        if name in done:
-            continue
-        if stop_after is not None and len(loaded) >= stop_after:
-            break
-        batch = lines.where(F.col("source_file") == name)
-        if not done and not loaded:
-            store.replace(batch, name)
-        else:
-            store.merge(batch, name)
-        loaded.append(name)
-    return loaded
+    new = [name for name in files_in_arrival_order(lines) if name not in done][:stop_after]
+    if not new:
+        return []
+    split = _split_by_file(lines.where(F.col("source_file").isin(new)))
+    for name in new:
+        store.merge(split.where(F.col("source_file") == name), name)
+    return new
+
+
+def _split_by_file(lines: DataFrame) -> DataFrame:
+    """``lines`` written once, partitioned by delivery file, so that each merge reads only its own.
+
+    Blocks of reading ids keep the lines of a large file in many tasks.
+    """
+    path = work_dir(lines.sparkSession, "deliveries")
+    block = F.floor(F.col("reading_id") / LINES_PER_BLOCK)
+    lines.repartition("source_file", block).write.partitionBy("source_file").parquet(path)
+    return lines.sparkSession.read.schema(lines.schema).parquet(path)
 
 
 def first_bad_line(lines: DataFrame):
@@ -223,12 +231,12 @@ def position_by(df: DataFrame, order: str | list) -> DataFrame:
     of columns); each partition's row count gives its offset, and
     ``monotonically_increasing_id`` numbers rows inside a partition.  The
     sorted rows are checkpointed first so both uses see the same partitioning;
-    only one count per partition reaches a broadcast.
+    only one count per partition reaches a broadcast.  Partitions follow
+    ``spark.sql.shuffle.partitions``, merged where the data is small.
     """
-    spark = df.sparkSession
+    checkpoint_root(df.sparkSession)
     cols = [order] if isinstance(order, str) else list(order)
-    n = max(1, spark.sparkContext.defaultParallelism)
-    sorted_rows = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    sorted_rows = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     tagged = sorted_rows.withColumns(
         {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
     ).checkpoint()

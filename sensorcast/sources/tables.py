@@ -30,6 +30,8 @@ def spread(df: DataFrame) -> DataFrame:
     row-level parsing on one core.  Such inputs are repartitioned round-robin
     across the default parallelism; inputs that already scan as enough splits
     (any large table) are returned unchanged, so no shuffle is added at scale.
+    Pass a plain scan with filters and projections: its splits are known from
+    the file listing, while counting the partitions of a shuffle would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     # A separate projection keeps ``df`` itself free to be cached later.
