@@ -17,7 +17,11 @@ from sensorcast.functions.fields import bad_value_count, profile_values, split_f
 
 def split_profile_lines(lines: DataFrame) -> DataFrame:
     """Data lines (``line_no > 0``) split into ``fields`` with ``n_bad`` junk value fields."""
-    data = lines.where(F.col("line_no") != 0)
+    return split_data_lines(lines.where(F.col("line_no") != 0))
+
+
+def split_data_lines(data: DataFrame) -> DataFrame:
+    """As :func:`split_profile_lines`, for lines without their headers."""
     staged = data.select("line_id", "file_name", "line", F.explode(F.array(split_fields("line"))).alias("fields"))
     return staged.withColumn("n_bad", bad_value_count(F.col("fields")))
 

@@ -19,22 +19,23 @@ METRICS = ("me", "rmse", "mae", "mpe", "mape", "r_squared")
 
 
 def accuracy(df: DataFrame, pred: str | Column, obs: str | Column, na_rm: bool = False,
-             tol: float = TOLERANCE, with_count: bool = False) -> DataFrame:
+             tol: float = TOLERANCE, with_count: bool = False, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row: ``me, rmse, mae, mpe, mape, r_squared`` of ``obs - pred``.
 
     With ``na_rm`` pairs with a missing value are dropped first; otherwise one
     missing pair makes every metric null.  ``r_squared`` is ``1 - SSE/SST``
     (null for constant ``obs``; negative when worse than the mean).  With
-    ``with_count`` the row starts with ``n``, the number of pairs used.
+    ``with_count`` the row starts with ``n``, the number of pairs used.  With
+    ``keys`` there is one row per key instead.
     """
     pred = F.col(pred) if isinstance(pred, str) else pred
     obs = F.col(obs) if isinstance(obs, str) else obs
-    pairs = df.select(obs.alias("o"), pred.alias("p"))
+    pairs = df.select(*keys, obs.alias("o"), pred.alias("p"))
     if na_rm:
         pairs = pairs.where(F.col("o").isNotNull() & F.col("p").isNotNull())
     err = F.col("o") - F.col("p")
     perr = F.lit(100.0) * err / F.greatest(F.col("o"), F.lit(tol))
-    agg = pairs.agg(
+    agg = pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(err).alias("n_ok"),
         F.avg(err).alias("me"),
@@ -49,7 +50,7 @@ def accuracy(df: DataFrame, pred: str | Column, obs: str | Column, na_rm: bool =
     r2 = F.lit(1.0) - F.try_divide(F.col("sse"), F.col("sst"))
     r2 = F.when(F.col("sst") > 0, r2)
     count = [F.col("n").cast("long").alias("n")] if with_count else []
-    return agg.select(*count, *[F.when(complete, F.col(m)).cast("double").alias(m) for m in METRICS[:-1]],
+    return agg.select(*keys, *count, *[F.when(complete, F.col(m)).cast("double").alias(m) for m in METRICS[:-1]],
                       F.when(complete, r2).cast("double").alias("r_squared"))
 
 

@@ -43,6 +43,7 @@ JOBS = {
     "label_one_sensor": profiles.label_one_sensor,
     "widen_profiles": profiles.widen_profiles,
     "training_set_export": profiles.training_set_export,
+    "training_set_from_store": profiles.training_set_from_store,
     "label_summary": forecast.label_summary,
     "approx_label_summary": forecast.approx_label_summary,
     "scale_label_by_max": forecast.scale_label_by_max,
@@ -55,6 +56,9 @@ JOBS = {
     "persistence_accuracy": forecast.persistence_accuracy,
     "fit_forest": forecast.fit_forest,
     "forest_forecast": forecast.forest_forecast,
+    "forecast_by_meter_error": forecast.forecast_by_meter_error,
+    "forecast_coming_day": forecast.forecast_coming_day,
+    "compare_forecasters": forecast.compare_forecasters,
     "observed_vs_predicted": forecast.observed_vs_predicted,
     "preview_predictions": forecast.preview_predictions,
     "fit_network": forecast.fit_network,

@@ -3,16 +3,23 @@ splits, error metrics and the two forecasters."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.operators import features, metrics, network, quantiles, sampling
 from sensorcast.operators import forest as forest_ops
+from sensorcast.plans.profiles import label_profile_files
+from sensorcast.session import checkpoint_root, work_dir
+from sensorcast.sources import files
 from sensorcast.sources.store import position_by
 from sensorcast.sources.tables import read_labelled_days, spread
 
+log = logging.getLogger(__name__)
+
 
 def _days(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_labelled_days(spark, data_dir))
@@ -71,31 +78,87 @@ def accuracy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(days, pred="v144", obs="average", na_rm=True)
 
 
+def _own_mean() -> Column:
+    """The mean of a day's readings, null when it has none."""
+    vals = F.filter(F.array(*[F.col(c) for c in features.SLOT_COLUMNS]), lambda x: x.isNotNull())
+    return F.try_divide(F.aggregate(vals, F.lit(0.0), lambda a, x: a + x), F.size(vals))
+
+
 def persistence_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics of predicting each label with that day's own mean reading."""
     days = _days(spark, data_dir)
-    vals = F.filter(F.array(*[F.col(c) for c in features.SLOT_COLUMNS]), lambda x: x.isNotNull())
-    mean = F.try_divide(F.aggregate(vals, F.lit(0.0), lambda a, x: a + x), F.size(vals))
-    pairs = days.select(F.col("average").alias("obs"), mean.alias("pred")).where(F.col("obs") != 0.0)
+    pairs = days.select(F.col("average").alias("obs"), _own_mean().alias("pred")).where(F.col("obs") != 0.0)
     return metrics.accuracy(pairs, pred="pred", obs="obs", na_rm=False, with_count=True)
 
 
 def fit_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """In-sample predictions of a default forest fitted on every labelled day."""
-    frame = forest_ops.training_frame(_days(spark, data_dir)).persist()
+    frame = forest_ops.training_frame(_days(spark, data_dir))
     model = forest_ops.fit_forest(forest_ops.canonical_order(frame), seed)
     return model.transform(frame).select("sensor", "date", "label", "prediction")
 
 
 def forest_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Test-side predictions of a forest fitted on a keyed 70% of the labelled days."""
-    return forest_ops.forecast(_days(spark, data_dir), seed=seed).predictions
+    """Test-side predictions of a forest fitted on a keyed 70% of the labelled days.
+
+    Logs the test RMSE and the first 20 predictions.
+    """
+    result = forest_ops.forecast(_days(spark, data_dir), seed=seed)
+    _log_forest(result)
+    return result.predictions
+
+
+def _log_forest(result: forest_ops.ForestForecast) -> None:
+    log.info("test RMSE %s", result.test_rmse)
+    if log.isEnabledFor(logging.INFO):
+        for r in result.preview(20).collect():
+            log.info("%s", r)
+
+
+def forecast_by_meter_error(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The forest's error metrics on each meter's held-out days, to find meters it serves badly.
+
+    A meter's newest day, whose label is the placeholder 0.0, is not scored.
+    """
+    scored = forest_ops.forecast(_days(spark, data_dir), seed=seed).predictions.where("label <> 0")
+    return metrics.accuracy(scored, pred="prediction", obs="label", with_count=True, keys=("sensor",))
+
+
+def forecast_coming_day(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each meter's mean on the day after its newest one, by a forest fitted on all days whose next day is known."""
+    days = _days(spark, data_dir)
+    newest = days.groupBy("sensor").agg(F.max("date").alias("newest"))
+    frame = forest_ops.training_frame(days).join(newest, "sensor")
+    known = frame.where(F.col("date") < F.col("newest")).drop("newest")
+    model = forest_ops.fit_forest(forest_ops.canonical_order(known), seed)
+    return model.transform(frame.where(F.col("date") == F.col("newest"))).select("sensor", "date", "prediction")
+
+
+def forecast_from_profile_files(spark: SparkSession, profiles: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """From a folder of wide profile files to the forest's predictions on held-out days.
+
+    The days are labelled and written as one training CSV per sensor below
+    ``out`` (default: a new folder under the checkpoint root); the forest is
+    trained and tested on those files.  Logs the test RMSE.
+    """
+    out = out or work_dir(spark, "profile-forecast")
+    label_profile_files(spark, profiles, out)
+    days = files.read_training_csv(spark, f"{out}/training", files.training_schema(spark, f"{out}/training"))
+    width = sum(c.startswith("V") for c in days.columns)
+    frame = days.select(
+        # An empty sensor id has no folder name of its own and reads back as null.
+        F.coalesce("sensor", F.lit("")).alias("sensor"), F.col("Date").alias("date"), F.col("Average").alias("label"),
+        features.slot_vector(width).alias("features"))
+    result = forest_ops.forecast_frame(frame, seed=seed)
+    _log_forest(result)
+    return result.predictions
 
 
 def observed_vs_predicted(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Held-out days with observed label, forest prediction, absolute error and rank."""
-    preds = forest_ops.forecast(_days(spark, data_dir), seed=seed).predictions
-    pairs = preds.select("sensor", "date", F.col("label").alias("observed"), "prediction",
+    """Held-out days with observed label, forest prediction, absolute error and rank; logs the test RMSE."""
+    result = forest_ops.forecast(_days(spark, data_dir), seed=seed)
+    _log_forest(result)
+    pairs = result.predictions.select("sensor", "date", F.col("label").alias("observed"), "prediction",
                          F.abs(F.col("label") - F.col("prediction")).alias("abs_error"))
     ranked = position_by(pairs.withColumn("_neg", -F.col("abs_error")), ["_neg", "sensor", "date"])
     return ranked.select("sensor", "date", "observed", "prediction", "abs_error",
@@ -112,7 +175,7 @@ def preview_predictions(spark: SparkSession, data_dir: str, seed: int = 42) -> D
 def _network_frame(days: DataFrame, scale: float) -> DataFrame:
     return days.select(
         "sensor", "date", "average", features.slot_array().alias("x"),
-        F.try_divide(F.col("average"), F.lit(scale)).alias("y"),
+        F.try_divide(F.col("average"), F.lit(scale)).alias("y"), F.coalesce(_own_mean(), F.lit(0.0)).alias("own_mean"),
     )
 
 
@@ -125,7 +188,7 @@ def fit_network(spark: SparkSession, data_dir: str, size: int = 3, decay: float
     """
     days = _days(spark, data_dir)
     scale = features.label_scale(days)
-    frame = _network_frame(days, scale).persist()
+    frame = _network_frame(days, scale)
     model = network.fit_networks(frame.select("x", "y"), [network.NetworkSpec(size, decay)], seed, max_iter)[0]
     out = network.predict(model, frame).select("sensor", "date", F.col("y").alias("scaled"), "fitted")
     out.network = model
@@ -142,6 +205,8 @@ def tune_network(spark: SparkSession, data_dir: str, seed: int = 42, resamples:
 @dataclass
 class NetworkForecast:
     predictions: DataFrame  # sensor, date, obs, pred (original units)
+    split: DataFrame  # every day with its features ``x``, its own mean and ``is_train``
+    model: network.FittedNetwork
     label_summary: DataFrame
     accuracy: DataFrame
     chosen: network.NetworkSpec
@@ -154,7 +219,8 @@ def network_forecast_report(spark: SparkSession, data_dir: str, seed: int = 42,
     days = _days(spark, data_dir)
     scale = features.label_scale(days)
     frame = _network_frame(days, scale)
-    split = sampling.stratified_split(frame, "average", 0.7, seed).persist()
+    checkpoint_root(spark)
+    split = sampling.stratified_split(frame, "average", 0.7, seed).checkpoint()
     train = split.where("is_train")
     tuning = network.tune(train, resamples=resamples, seed=seed)
     d = len(train.select("x").first().x)
@@ -166,6 +232,8 @@ def network_forecast_report(spark: SparkSession, data_dir: str, seed: int = 42,
     )
     return NetworkForecast(
         predictions=preds,
+        split=split,
+        model=model,
         label_summary=metrics.six_number_summary(days.select("average"), "average"),
         accuracy=metrics.accuracy(preds, pred="pred", obs="obs"),
         chosen=tuning.best,
@@ -175,8 +243,35 @@ def network_forecast_report(spark: SparkSession, data_dir: str, seed: int = 42,
 
 
 def network_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Held-out days with observed label and the tuned network's unscaled prediction."""
-    return network_forecast_report(spark, data_dir, seed).predictions
+    """Held-out days with observed label and the tuned network's unscaled prediction.
+
+    Logs the label summary, the chosen size and decay and the test metrics.
+    """
+    report = network_forecast_report(spark, data_dir, seed)
+    if log.isEnabledFor(logging.INFO):
+        log.info("label %s", report.label_summary.first())
+        log.info("chosen size %s, decay %s", report.chosen.size, report.chosen.decay)
+        log.info("test %s", report.accuracy.first())
+    return report.predictions
+
+
+def compare_forecasters(spark: SparkSession, data_dir: str, seed: int = 42, resamples: int = 25) -> DataFrame:
+    """Error metrics of the forest, the tuned network and persistence on the same held-out days.
+
+    Persistence forecasts a day's own mean.  Newest days, whose label is the
+    placeholder 0.0, train but are not scored.
+    """
+    report = network_forecast_report(spark, data_dir, seed, resamples)
+    frame = report.split.withColumnsRenamed({"average": "label"}).withColumn("features", array_to_vector("x"))
+    train = frame.where("is_train").select("sensor", "date", "label", "features")
+    forest = forest_ops.fit_forest(forest_ops.canonical_order(train), seed)
+    test = network.predict(report.model, report.split.where("not is_train and average <> 0"))
+    scored = forest.transform(test.withColumn("features", array_to_vector("x")))
+    guess = lambda model, value: F.struct(F.lit(model).alias("model"), value.alias("pred"))
+    guesses = scored.select("average", F.inline(F.array(
+        guess("forest", F.col("prediction")), guess("network", F.col("fitted") * F.lit(report.scale)),
+        guess("persistence", F.col("own_mean")))))
+    return metrics.accuracy(guesses, pred="pred", obs="average", with_count=True, keys=("model",))
 
 
 def forecast_from_readings(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -196,8 +291,8 @@ def forecast_from_readings(spark: SparkSession, data_dir: str, seed: int = 42) -
         "sensor", "date", "n_slots", "next_day_mean AS average",
         *[f"values[{i}] AS v{i + 1}" for i in range(144)],
     )
-    result = forest_ops.forecast(days, seed=seed)
-    slots = days.select("sensor", "date", "n_slots")
-    return result.predictions.join(slots, ["sensor", "date"]).select(
+    frame = days.select("sensor", "date", "n_slots", F.col("average").alias("label"), features.slot_vector().alias("features"))
+    result = forest_ops.forecast_frame(frame, seed=seed)
+    return result.predictions.select(
         "sensor", "date", "n_slots", "label", "prediction", F.lit(result.test_rmse).alias("test_rmse")
     )

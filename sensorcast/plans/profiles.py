@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.operators import labelling
+from sensorcast.plans.store import extract_daily_profiles
+from sensorcast.session import work_dir
 from sensorcast.sources import files
 from sensorcast.sources.tables import read_profile_lines, spread
 
@@ -43,6 +45,36 @@ def _labelled(parsed: DataFrame) -> DataFrame:
     return labelling.label_next_day(labelling.latest_line_per_day(parsed))
 
 
+def _width(days: DataFrame) -> int:
+    return days.agg(F.coalesce(F.max(F.size("values")), F.lit(0))).first()[0]
+
+
+def label_profile_files(spark: SparkSession, profiles: str, out: str) -> DataFrame:
+    """Labelled days of the wide profile files in folder ``profiles``.
+
+    Writes lines with junk values to ``out/quarantine`` and one training CSV
+    per sensor, newest day first, below ``out/training``.
+    """
+    split = labelling.split_data_lines(files.read_profile_files(spark, profiles))
+    labelling.quarantined_lines(split).write.parquet(f"{out}/quarantine")
+    _labelled(labelling.parse_lines(split)).write.parquet(f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    files.write_training_csv_per_sensor(days, f"{out}/training", _width(days))
+    return days
+
+
+def training_set_from_store(
+    spark: SparkSession, data_dir: str, replica: int = 1, measure: int = 0, out: str | None = None
+) -> DataFrame:
+    """Labelled training days by way of the exported profile file of one replica and value copy.
+
+    Files go below ``out``, a new folder (default: one under the checkpoint root).
+    """
+    out = out or work_dir(spark, "training-set")
+    extract_daily_profiles(spark, data_dir, replica, measure, out=f"{out}/profiles")
+    return label_profile_files(spark, f"{out}/profiles", out)
+
+
 def label_next_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every sensor's days labelled with the next available day's mean.
 
@@ -51,17 +83,7 @@ def label_next_day(spark: SparkSession, data_dir: str, out: str | None = None) -
     """
     days = _labelled(_parsed(spark, data_dir))
     if out is not None:
-        width = labelling.profile_width(days.withColumn("n", F.size("values"))).first().width
-        wide = days.select(
-            "sensor",
-            F.date_format("date", "yyyy-MM-dd").alias("Date"),
-            *[F.try_element_at("values", F.lit(i)).cast("string").alias(f"V{i}") for i in range(1, width + 1)],
-            F.col("average").cast("string").alias("Average"),
-            F.col("date").alias("_d"),
-        )
-        wide.repartition("sensor").sortWithinPartitions("sensor", F.desc("_d")).drop("_d").write.partitionBy(
-            "sensor"
-        ).option("header", True).option("nullValue", "").csv(out)
+        files.write_training_csv_per_sensor(days, out, _width(days))
     return days
 
 
@@ -79,7 +101,7 @@ def label_one_sensor(
     mine = split.where(F.try_element_at("fields", F.lit(1)) == F.lit(sensor))
     days = _labelled(labelling.parse_lines(mine)).select("date", "values", "average")
     if out is not None:
-        width = labelling.profile_width(days.withColumn("n", F.size("values"))).first().width
+        width = _width(days)
         files.write_training_csv(days, out, width)
     return days
 
@@ -87,7 +109,7 @@ def label_one_sensor(
 def widen_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled profiles spread to positions 1..n (n the longest profile), nulls as padding."""
     days = _labelled(_parsed(spark, data_dir))
-    width = labelling.profile_width(days.withColumn("n", F.size("values"))).first().width
+    width = _width(days)
     padded = days.select("sensor", "date", labelling.pad_to(F.col("values"), width).alias("v"))
     return padded.select("sensor", "date", F.posexplode("v").alias("position", "v")).select(
         "sensor", "date", (F.col("position") + 1).cast("int").alias("position"), "v"
@@ -103,7 +125,7 @@ def training_set_export(
         sensor = labelling.busiest_sensor(split)
     mine = split.where(F.try_element_at("fields", F.lit(1)) == F.lit(sensor))
     days = _labelled(labelling.parse_lines(mine))
-    width = labelling.profile_width(days.withColumn("n", F.size("values"))).first().width
+    width = _width(days)
     if out is not None:
         files.write_training_csv(days, out, width)
     newest_first = Window.partitionBy("sensor").orderBy(F.desc("date"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorcast.functions.values import plain_number
 from sensorcast.operators import coverage, dedup, profiles, quantiles, validation
 from sensorcast.functions.times import SLOTS_PER_DAY, minute_fields, parsed_once
+from sensorcast.sources import files
 from sensorcast.sources.tables import read_readings, spread
 
 LINE_COLUMNS = ("reading_id", "source_file", "sensor", "ts_text", "value")
@@ -75,9 +76,17 @@ def daily_mean_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.with_next_day_mean(days)
 
 
-def readings_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines straight to one text profile per sensor and day."""
-    return profiles.text_day_profiles(_latest_by_day(spark, data_dir))
+def readings_to_profiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Raw lines straight to one text profile per sensor and day.
+
+    With ``out``, also writes the invalid lines to ``out/quarantine`` and the
+    wide CSV ``Sensor,Date,00:00,...,23:50`` to ``out/profiles``.
+    """
+    result = profiles.text_day_profiles(_latest_by_day(spark, data_dir))
+    if out is not None:
+        validate_readings(spark, data_dir).write.parquet(f"{out}/quarantine")
+        files.write_profiles_csv(result, f"{out}/profiles")
+    return result
 
 
 def closed_day_segments(spark: SparkSession, data_dir: str) -> DataFrame:

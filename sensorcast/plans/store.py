@@ -8,6 +8,8 @@ is given, and return its current rows.  Reading jobs work on the
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from sensorcast.sources import files
 from sensorcast.sources.store import ReadingStore, first_bad_line, load_files, position_by
 from sensorcast.sources.tables import read_keyed_readings, read_readings, spread
 
+log = logging.getLogger(__name__)
+
 LINE_COLUMNS = ("reading_id", "source_file", "sensor", "ts_text", "value")
 STORE_COLUMNS = ["row_key", "replica", "tagged_sensor", "ts_text", "measure_0", "measure_1"]
 
@@ -48,6 +52,23 @@ def load_reading_store(
     return store.rows()
 
 
+def load_delivery_files(
+    spark: SparkSession, deliveries: str, copies: int = 3, measures: int = 2, root: str | None = None
+) -> DataFrame:
+    """Replace the store with the headerless CSV files in folder ``deliveries``; the last delivered line wins.
+
+    Returns the winning line of each sensor and minute with the file it came
+    from.  Invalid lines stand, with their file, in the store's quarantine.
+    """
+    root = root or work_dir(spark, "reading-store")
+    lines_path = work_dir(spark, "delivered-lines")
+    files.read_reading_files(spark, deliveries).select(*LINE_COLUMNS).write.parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    ReadingStore(spark, root, copies, measures).replace(lines, "deliveries")
+    latest = dedup.latest_per_minute(validation.valid_readings(lines), extra=("source_file",))
+    return latest.select("sensor", "ts", "ts_text", "value", "source_file")
+
+
 def load_until_first_bad_line(
     spark: SparkSession, data_dir: str, copies: int = 3, measures: int = 2, root: str | None = None
 ) -> DataFrame:
@@ -56,6 +77,7 @@ def load_until_first_bad_line(
     lines = _lines(spark, data_dir)
     bad = first_bad_line(lines)
     if bad is not None:
+        log.warning("load stopped at the first invalid line: %s", bad)
         lines = lines.where(F.col("reading_id") < bad.reading_id)
     store = ReadingStore(spark, root or work_dir(spark, "reading-store"), copies, measures)
     store.replace(lines, "until-first-bad-line")
