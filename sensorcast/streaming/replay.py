@@ -1,57 +1,51 @@
 """Replay a reading table as a stream, in arrival (``reading_id``) order.
 
-The table is cut into files of consecutive reading ids and published one file
-after another into an input folder; a file stream with one file per trigger
-then delivers them as micro-batches in that order.  Live deployments point
-the same jobs at the folder deliveries land in.
+The table is cut into deliveries of consecutive reading ids.  Each is published
+to an input folder and then consumed by the streaming job before the next one
+arrives.  Live deployments point the same jobs at the folder deliveries land in.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorcast.streaming.state import BatchLog
 
+CUTS = -1
 
-def stage_in_order(lines: DataFrame, stage_dir: str, batches: int | None = None,
-                   rows_per_batch: int | None = None, first: int = 0, count: int | None = None) -> int:
-    """Publish ``lines`` as ordered files ``stage_dir/input/batch-<k>``.
 
-    The table is cut at sketched ``reading_id`` quantiles into about
-    ``batches`` files of consecutive ids (or about ``rows_per_batch`` rows
-    each); file k holds only ids below those of file k+1.  ``first`` and
-    ``count`` publish only files ``first .. first+count-1`` (to deliver a
-    stream in several sittings).  Returns the number of files the table makes.
+def deliver(lines: DataFrame, root: str, run: Callable[[DataFrame], None], batches: int = 4,
+            stop_after: int | None = None) -> None:
+    """Publish ``lines`` in about ``batches`` deliveries below ``root`` and call ``run`` on the stream after each.
+
+    The cuts are sketched ``reading_id`` quantiles, kept in a log beside the
+    deliveries: called again on the same ``root``, a replay first finishes what
+    is published and then goes on where it stopped.  ``stop_after`` ends the
+    call after that many new deliveries.
     """
-    if rows_per_batch is not None:
-        batches = max(1, math.ceil(lines.count() / rows_per_batch))
-    batches = max(1, batches or 1)
-    probs = [k / batches for k in range(1, batches)]
-    cuts = lines.agg(F.percentile_approx("reading_id", probs, 100_000).alias("q")).first().q if probs else []
-    cuts = sorted(set(cuts or []))
-    chunk = F.lit(0)
-    for c in cuts:
-        chunk = chunk + F.when(F.col("reading_id") > F.lit(c), 1).otherwise(0)
-    staged = f"{stage_dir}/chunks"
-    if first == 0:
-        lines.withColumn("_chunk", chunk).write.partitionBy("_chunk").parquet(staged)
-    total = len(cuts) + 1
-    last = total if count is None else min(total, first + count)
-    spark = lines.sparkSession
-    present = {r[0] for r in spark.read.parquet(staged).select("_chunk").distinct().collect()}
-    for k in range(first, last):
-        if k not in present:
-            continue
-        part = spark.read.schema(lines.schema).parquet(f"{staged}/_chunk={k}")
-        part.coalesce(1).write.parquet(f"{stage_dir}/input/batch-{k:06d}")
-    return total
-
-
-def reading_stream(spark: SparkSession, stage_dir: str, schema) -> DataFrame:
-    """The published files as a stream, one file per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
-        .parquet(f"{stage_dir}/input")
-    )
+    spark, log = lines.sparkSession, BatchLog(lines.sparkSession, f"{root}/published")
+    done = log.committed()
+    if CUTS not in done:
+        probs = [k / batches for k in range(1, batches)]
+        cuts = lines.agg(F.percentile_approx("reading_id", probs, 100_000)).first()[0] if probs else None
+        log.commit(CUTS, "", cuts=sorted(set(cuts or [])))
+    elif len(done) > 1:
+        run(reading_stream(spark, root, lines.schema))
+    edges = [None, *log.committed()[CUTS]["cuts"], None]
+    new = [k for k in range(len(edges) - 1) if k not in done][:stop_after]
+    for k in new:
+        low, high = edges[k], edges[k + 1]
+        part = lines if low is None else lines.where(F.col("reading_id") > low)
+        part = part if high is None else part.where(F.col("reading_id") <= high)
+        attempt = log.new_attempt()
+        part.write.parquet(f"{root}/input/delivery-{k:06d}-{attempt}")
+        log.commit(k, attempt)
+        run(reading_stream(spark, root, lines.schema))
+
+
+def reading_stream(spark: SparkSession, root: str, schema) -> DataFrame:
+    """What is published below ``root`` as a stream; whatever is new arrives as one micro-batch."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/input")

@@ -65,6 +65,12 @@ class BatchLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+    def latest(self, area: str, schema: str, committed: dict) -> DataFrame:
+        """The last committed output of an area that every batch writes in full."""
+        newest = max((b for b, e in committed.items() if area in e.get("areas", [])), default=None)
+        return self.read(area, schema, {} if newest is None else {newest: committed[newest]})
+
+
 def write_area(df: DataFrame, path: str, partition_by: list[str] = ()) -> str:
     w = df.write
     if partition_by:
