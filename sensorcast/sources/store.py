@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators import dedup, replicate, validation
 from sensorcast.session import checkpoint_root, work_dir
+from sensorcast.sources.tables import spread
 
 
 LINES_PER_BLOCK = 1 << 20
@@ -202,7 +203,7 @@ def load_files(store: ReadingStore, lines: DataFrame, stop_after: int | None = N
         return []
     split = _split_by_file(lines.where(F.col("source_file").isin(new)))
     for name in new:
-        store.merge(split.where(F.col("source_file") == name), name)
+        store.merge(spread(split.where(F.col("source_file") == name)), name)
     return new
 
 

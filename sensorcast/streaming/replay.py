@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorcast.sources.tables import spread
 from sensorcast.streaming.state import BatchLog
 
 CUTS = -1
@@ -41,7 +42,7 @@ def deliver(lines: DataFrame, root: str, run: Callable[[DataFrame], None], batch
         part = lines if low is None else lines.where(F.col("reading_id") > low)
         part = part if high is None else part.where(F.col("reading_id") <= high)
         attempt = log.new_attempt()
-        part.write.parquet(f"{root}/input/delivery-{k:06d}-{attempt}")
+        spread(part).write.parquet(f"{root}/input/delivery-{k:06d}-{attempt}")
         log.commit(k, attempt)
         run(reading_stream(spark, root, lines.schema))
 
