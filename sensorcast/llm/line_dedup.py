@@ -11,11 +11,15 @@ DOC = ["doc_id", "copy"]
 
 
 def _text_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: its place, two 64-bit halves of its id, and its number of words."""
+    """One row per line: its place, two 64-bit halves of its id, and its number of words.
+
+    Rows with the same id and text are one document, whose lines count once.
+    """
     words = F.when(F.contains(F.col("line"), F.lit("  ")), F.size(F.array_remove(F.split("line", " +"), ""))).otherwise(
         F.when(F.col("line") == "", 0).otherwise(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1))
-    return docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("copy"), "text")
+    return texts.dropDuplicates(DOC).select(
+        *DOC, F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
     ).select(*DOC, "line_no", F.xxhash64("line").alias("first"), F.xxhash64(F.lit(1), "line").alias("second"), words.alias("words"))
 
 

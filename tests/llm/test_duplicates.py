@@ -87,6 +87,13 @@ def test_line_dedup_leaves_odd_rows_and_other_columns(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], TEXT)).count() == 0
 
 
+def test_repeated_rows_lose_a_passage_of_many_short_lines(spark):
+    passage = "\n".join(" ".join(made_up_words(k, 5)) for k in range(12))
+    rows = [(1, "first\n" + passage)] * 3 + [(2, "own start\n" + passage + "\nown end")] * 3 + [(3, "alone\n" + passage.upper())] * 2
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, TEXT)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, got)) == sorted(rows[:3] + [(2, "own start\nown end")] * 3 + rows[6:])
+
+
 @pytest.mark.parametrize(("block_rows", "few_rows"), [(1_000, 32), (3, 32), (1_000, 2), (3, 2)])
 def test_embedding_links_match_brute_force(spark, monkeypatch, block_rows, few_rows):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block_rows)
