@@ -4,61 +4,77 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
+from math import lcm
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorcast.llm.common import running_total
+from sensorcast.session import work_dir
 
-MAX_SOURCES = 10_000
+SLOTS_AT_ONCE = 1 << 16
 
 
-def fair_cycle(weights: dict, slots: int) -> list[tuple]:
-    """``(source, block, slot)`` for one cycle: which source's next block each slot takes.
+def fair_slots(weights: dict, blocks: dict) -> Iterator[tuple]:
+    """``(source, block, slot)`` in order of slot, for as many blocks of each source as ``blocks`` says.
 
-    Weights become whole shares of the cycle.  A source with ``n`` of ``slots``
-    gets its block ``j`` released at ``floor(j * slots / n)`` and due at
-    ``ceil((j + 1) * slots / n)``.  Every slot takes the released block that is
-    due first, so no source is ever a whole block ahead of or behind its share.
+    A source with the share ``p`` of all weights gets its block ``j`` released
+    at ``floor(j / p)`` and due at ``ceil((j + 1) / p)``, in exact arithmetic.
+    Every slot takes the released block that is due first, so until a source
+    runs dry it is never a whole block ahead of or behind its share.  Slots for
+    which no block is released stay empty.  Sources of weight zero come last.
     """
-    total = sum(map(Fraction, weights.values()))
-    slots = max(slots, len(weights))
-    exact = {s: Fraction(w) * (slots - len(weights)) / total for s, w in weights.items()}
-    share = {s: 1 + int(x) for s, x in exact.items()}
-    by_remainder = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in by_remainder[: slots - sum(share.values())]:
-        share[s] += 1
-    names = sorted(share, key=str)
-    waiting = [(0, i, 0) for i in range(len(names))]
-    ready: list[tuple[int, int, int]] = []
-    out = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
-            _, i, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * slots // share[names[i]]), i, block))
-        _, i, block = heapq.heappop(ready)
-        out.append((names[i], block, slot))
-        if block + 1 < share[names[i]]:
-            heapq.heappush(waiting, ((block + 1) * slots // share[names[i]], i, block + 1))
-    return out
+    start = 0
+    for last in (False, True):
+        names = sorted((s for s in blocks if (weights[s] <= 0) == last), key=str)
+        exact = [Fraction(1 if last else weights[s]) for s in names]
+        scale = lcm(*(w.denominator for w in exact))
+        share = [int(w * scale) for w in exact]
+        total = sum(share)
+        waiting = [(0, i, 0) for i in range(len(names))]
+        ready: list[tuple[int, int, int]] = []
+        slot = 0
+        while waiting or ready:
+            if not ready:
+                slot = max(slot, waiting[0][0])
+            while waiting and waiting[0][0] <= slot:
+                _, i, block = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(block + 1) * total // share[i]), i, block))
+            _, i, block = heapq.heappop(ready)
+            yield names[i], block, start + slot
+            if block + 1 < blocks[names[i]]:
+                heapq.heappush(waiting, ((block + 1) * total // share[i], i, block + 1))
+            slot += 1
+        start += slot
+
+
+def _slot_table(spark: SparkSession, slots: Iterator[tuple]) -> DataFrame:
+    """``s, b, k``: the slots as a table, written in parts since there is one for every block of the corpus."""
+    path, more = work_dir(spark, "slots"), True
+    while more:
+        part = [{"s": s, "b": b, "k": k} for s, b, k in islice(slots, SLOTS_AT_ONCE)]
+        rows = F.from_json(F.lit(json.dumps(part)), "array<struct<s: string, b: long, k: long>>")
+        spark.range(1).select(F.inline(rows)).write.mode("append").parquet(path)
+        more = len(part) == SLOTS_AT_ONCE
+    return spark.read.parquet(path)
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict:
     """Each source's characters to ``power``: large sources stay ahead, small ones are heard."""
-    sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("n")).limit(MAX_SOURCES + 1).collect()
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"over {MAX_SOURCES} sources; group them before mixing")
+    sizes = docs.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("n")).collect()
     return {r["source"]: max(1, r["n"]) ** power for r in sizes}
 
 
-def mix_sources(docs: DataFrame, weights: dict, block_chars: int = 100_000, cycle_slots: int = 4_096, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict, block_chars: int = 100_000, seed: int = 17) -> DataFrame:
     """``doc_id, source, block, slot, place``: read in order of ``slot, place``, the sources mix to ``weights``.
 
     Documents of a source are shuffled by a seeded hash and cut into blocks of
-    about ``block_chars`` characters; the fair cycle, repeated without end,
-    gives each block its slot.  Every document appears once.  When a source
-    runs dry its slots stay empty, and the others go on in their own ratio.
+    about ``block_chars`` characters; the fair schedule gives each block its
+    slot.  Every document appears once.  When a source runs dry its slots stay
+    empty, and the others go on in their own ratio.
 
     A null text has no characters.  A null source is a source of its own.
     Sources missing from ``weights`` share the smallest weight given.  Repeated
@@ -66,22 +82,14 @@ def mix_sources(docs: DataFrame, weights: dict, block_chars: int = 100_000, cycl
     """
     amount = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     rows = docs.select("doc_id", "source", amount.alias("chars"), F.xxhash64(F.lit(seed), "doc_id").alias("place"))
-    present = {r["source"] for r in rows.select("source").distinct().limit(MAX_SOURCES + 1).collect()} if docs.columns else set()
-    if len(present) > MAX_SOURCES:
-        raise ValueError(f"over {MAX_SOURCES} sources; group them before mixing")
+    blocks = {r["source"]: r["n"] // block_chars + 1 for r in rows.groupBy("source").agg(F.sum("chars").alias("n")).collect()}
     least = min(weights.values(), default=1)
-    cycle = fair_cycle({s: weights.get(s, least) for s in present}, cycle_slots) if present else []
-    table = json.dumps([{"s": s, "b": b, "k": k} for s, b, k in cycle])
-    slots = docs.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(table), "array<struct<s: string, b: long, k: long>>")))
-    share = slots.groupBy("s").agg(F.count("*").alias("n"))
+    slots = _slot_table(docs.sparkSession, fair_slots({s: weights.get(s, least) for s in blocks}, blocks))
     placed = running_total(rows, "source", "chars", "place", "doc_id", "before")
-    blocks = placed.withColumn("block", F.floor(F.col("before") / block_chars))
-    # One row per source and per slot of the cycle: both bounded by the arguments.
-    with_share = blocks.join(F.broadcast(share), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     return (
-        with_share.join(F.broadcast(slots), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") % F.col("n") == F.col("b")))
-        .select("doc_id", "source", "block", (F.floor(F.col("block") / F.col("n")) * len(cycle) + F.col("k")).alias("slot"), "place")
+        placed.withColumn("block", F.floor(F.col("before") / block_chars))
+        .join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+        .select("doc_id", "source", "block", F.col("k").alias("slot"), "place")
     )
 
 
