@@ -26,13 +26,13 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, written in the order in which the sources mix to their weights."""
-    return mixing.in_mixed_order(docs, mixing.mix_sources(docs, mixing.tempered_weights(docs)))
+    """All documents in the order in which the sources mix to their weights, which ``mix_slot`` keeps."""
+    return mixing.in_mixed_order(docs, mixing.mix_sources(docs, mixing.tempered_weights(docs)), "mix_slot")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces with the training sequence and offset each belongs to."""
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Token pieces with the training sequence and offset each belongs to; sequences follow the mix."""
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], order="mix_slot")
 
 
 STAGES = [

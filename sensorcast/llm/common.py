@@ -35,16 +35,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running_total(df: DataFrame, group: str, amount: str, order_hash: str, tie: str, out: str) -> DataFrame:
+def running_total(df: DataFrame, group: str, amount: str, order_hash: str, tie: str, out: str, range_bits: int = 48) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over the rows before this one in its group.
 
     Rows of a group are ordered by ``order_hash`` (a long spread over its whole
     range), then ``tie``.  A group may hold a large share of all rows, so it is
     cut into hash ranges: one window sums inside a range, another runs over the
     ranges' totals (at most ``HASH_RANGES`` rows a group).  Null groups count as
-    one group.
+    one group.  Numbers counted from 0 can stand for the hash if ``range_bits``,
+    the bits that differ inside a range, is small.
     """
-    ranged = df.withColumn("_range", F.shiftright(F.col(order_hash), 48))
+    ranged = df.withColumn("_range", F.shiftright(F.col(order_hash), range_bits))
     inside = Window.partitionBy(group, "_range").orderBy(order_hash, tie).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy("_g").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     totals = (

@@ -93,7 +93,11 @@ def mix_sources(docs: DataFrame, weights: dict, block_chars: int = 100_000, seed
     )
 
 
-def in_mixed_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in the order of the mix: sorted across partitions and inside each."""
+def in_mixed_order(docs: DataFrame, mixed: DataFrame, slot: str | None = None) -> DataFrame:
+    """The rows of ``docs`` in the order of the mix: sorted across partitions and inside each.
+
+    With ``slot``, a column of that name keeps each row's slot for later steps.
+    """
     order = mixed.select(F.col("doc_id").alias("_id"), F.col("slot").alias("_slot"), F.col("place").alias("_place")).dropDuplicates(["_id"])
-    return docs.join(order, docs["doc_id"].eqNullSafe(order["_id"])).orderBy("_slot", "_place").select(*(docs[c] for c in docs.columns))
+    ordered = docs.join(order, docs["doc_id"].eqNullSafe(order["_id"])).orderBy("_slot", "_place")
+    return ordered.select(*(docs[c] for c in docs.columns), *([order["_slot"].alias(slot)] if slot else []))

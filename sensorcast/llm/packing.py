@@ -13,12 +13,14 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorcast.llm.common import running_total, stored
+from sensorcast.llm.common import cut_lineage, running_total, stored
 
 END_OF_DOCUMENT = 1
 # How the vocabulary's text is split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# Tokens packed together when sequences follow an order.
+SEGMENT_TOKENS = 1 << 21
 
 
 def load_vocabulary(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encoding:
@@ -28,27 +30,29 @@ def load_vocabulary(folder: str, name: str = "byte_bpe_50k") -> tiktoken.Encodin
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def tokenize(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, order: str | None = None) -> DataFrame:
     """``doc_id, doc_tokens, start, length, ids``: every document's token ids in pieces of at most ``capacity``.
 
     A document is its whole text's ids, then id 1 (a null text is only that).
     It is cut into full pieces and one shorter rest.  ``ids`` holds little-endian
-    unsigned 32-bit numbers.
+    unsigned 32-bit numbers.  The whole numbers of a column ``order`` are kept.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("doc_tokens", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
+    kept = [order] if order else []
+    schema = pa.schema([("doc_id", pa.int64()), ("doc_tokens", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+                        *((c, pa.int64()) for c in kept)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(tokenizer_dir)
         for batch in batches:
             out, size = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text, *others in zip(*batch.columns):
                 text = text.as_py() or ""
                 ids = vocabulary.encode(text, allowed_special="all") if END_OF_TEXT in text else vocabulary.encode_ordinary(text)
                 ids.append(END_OF_DOCUMENT)
                 packed = np.array(ids, "<u4").tobytes()
                 for start in range(0, len(ids), capacity):
                     length = min(capacity, len(ids) - start)
-                    out.append((doc_id.as_py(), len(ids), start, length, packed[4 * start:4 * (start + length)]))
+                    out.append((doc_id.as_py(), len(ids), start, length, packed[4 * start:4 * (start + length)], *(x.as_py() for x in others)))
                 size += len(ids)
                 if size > 1 << 20:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
@@ -56,8 +60,8 @@ def tokenize(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataF
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, doc_tokens long, start long, length long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *(F.col(c).cast("long") for c in kept)).mapInArrow(
+        run, "doc_id long, doc_tokens long, start long, length long, ids binary" + "".join(f", `{c}` long" for c in kept))
 
 
 def _best_pattern(value: np.ndarray, size: np.ndarray, demand: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -165,6 +169,55 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, step: int = 16, seed: i
         *pieces.columns, "sequence_id", "offset")
 
 
+def place_in_order(length: np.ndarray, capacity: int = 2048, step: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """``(sequence, offset)`` of pieces that are given in order, so that sequences keep about that order.
+
+    The uses of each pattern are spread evenly over all sequences, and each use
+    takes the next pieces of its sizes.  Sequences are then numbered by the mean
+    place of their tokens.
+    """
+    rounded = -(-length // step)
+    size, demand = np.unique(rounded, return_counts=True)
+    plan = plan_patterns(size, demand, capacity // step)
+    spread = np.concatenate([(np.arange(times) + 0.5) / times for times, _ in plan])
+    uses = np.repeat(np.array([pattern for _, pattern in plan]), [times for times, _ in plan], axis=0)[np.argsort(spread, kind="stable")]
+    sequence = np.empty(len(length), np.int64)
+    for i, s in enumerate(size):
+        sequence[rounded == s] = np.repeat(np.arange(len(uses)), uses[:, i])
+    mean = np.bincount(sequence, length * np.arange(len(length), dtype=float)) / np.bincount(sequence, length)
+    sequence = np.argsort(np.argsort(mean, kind="stable"))[sequence]
+    inside = np.argsort(sequence, kind="stable")
+    passed = np.cumsum(length[inside]) - length[inside]
+    offset = np.empty(len(length), np.int64)
+    offset[inside] = passed - passed[np.searchsorted(sequence[inside], sequence[inside])]
+    return sequence, offset
+
+
+def pack_in_order(pieces: DataFrame, order: str, capacity: int = 2048, step: int = 16, segment_tokens: int = SEGMENT_TOKENS) -> DataFrame:
+    """``piece_id, sequence_id, offset`` for pieces (``piece_id, doc_id, start, length``), numbered along ``order``.
+
+    ``order`` holds numbers from 0, each shared by few pieces.  Pieces are cut
+    along it into segments of about ``segment_tokens`` tokens, and each segment
+    is planned and packed by itself, so no piece leaves its segment however
+    large the input is.
+    """
+    def numbered(df: DataFrame, amount: str, along: str, out: str) -> DataFrame:
+        return running_total(df.withColumn("_all", F.lit(0)), "_all", amount, along, along, out, range_bits=10).select(along, out)
+
+    def run(segment: pa.Table) -> pa.Table:
+        segment = segment.sort_by([(c, "ascending") for c in ("_at", "_hash", "start", "piece_id")])
+        sequence, offset = place_in_order(segment["length"].to_numpy(), capacity, step)
+        return pa.table({"piece_id": segment["piece_id"], "_segment": segment["_segment"], "_sequence": sequence, "offset": offset})
+
+    rows = pieces.select("piece_id", "start", "length", F.xxhash64("doc_id").alias("_hash"), F.col(order).alias("_at"))
+    before = numbered(rows.groupBy("_at").agg(F.sum("length").alias("_tokens")), "_tokens", "_at", "_passed")
+    segments = rows.join(before, "_at").withColumn("_segment", F.floor(F.col("_passed") / segment_tokens))
+    placed = cut_lineage(segments.select("piece_id", "start", "length", "_hash", "_at", "_segment").groupBy("_segment").applyInArrow(
+        run, "piece_id long, _segment long, _sequence long, offset long"))
+    first = numbered(placed.groupBy("_segment").agg((F.max("_sequence") + 1).alias("_n")), "_n", "_segment", "_first")
+    return placed.join(first, "_segment").select("piece_id", (F.col("_first") + F.col("_sequence")).alias("sequence_id"), "offset")
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """``sequence_id, n_tokens, ids, documents``: the packed sequences themselves, ids joined in order of offset."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
@@ -174,12 +227,14 @@ def assemble(packed: DataFrame) -> DataFrame:
         F.transform("parts", lambda p: p.dropFields("ids")).alias("documents"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, order: str | None = None) -> DataFrame:
     """``doc_id, doc_tokens, start, length, ids, sequence_id, offset``: whole documents tokenized and packed.
 
     Token ids are written once to the shared folder; the plan reads only the
-    lengths.  Only ``doc_id`` and ``text`` of ``docs`` are read.
+    lengths.  Only ``doc_id`` and ``text`` of ``docs`` are read, and the column
+    ``order`` if sequences are to follow one.
     """
-    tokens = stored(tokenize(docs, tokenizer_dir, capacity).withColumn("piece_id", F.monotonically_increasing_id()), "tokens")
-    places = pack_pieces(tokens.select("piece_id", "doc_id", "start", "length"), capacity).select("piece_id", "sequence_id", "offset")
-    return tokens.join(places, "piece_id").drop("piece_id")
+    tokens = stored(tokenize(docs, tokenizer_dir, capacity, order).withColumn("piece_id", F.monotonically_increasing_id()), "tokens")
+    pieces = tokens.drop("ids", "doc_tokens")
+    places = pack_in_order(pieces, order, capacity) if order else pack_pieces(pieces, capacity).select("piece_id", "sequence_id", "offset")
+    return tokens.drop(*([order] if order else [])).join(places, "piece_id").drop("piece_id")
