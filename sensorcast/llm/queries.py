@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorcast.llm import embedding_dedup, license_scan, line_dedup, mixing, packing, quality_rules, quality_votes, simhash, url_rules
+from sensorcast.llm import best_fit, centroids, embedding_dedup, license_scan, line_dedup, mixing, packing, quality_rules, quality_votes, simhash, url_rules
 from sensorcast.llm.common import cut_lineage, read_documents
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
@@ -64,3 +64,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the smallest id among its near duplicates."""
     groups = simhash.simhash_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", simhash.hex_digits(F.col("fingerprint")))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in sequences of 4096 tokens filled as documents come, with a checksum of its ids."""
+    tokens = best_fit.tokenize_words(read_documents(spark, data_dir), best_fit.vocabulary_file(os.environ["TOKENIZER_DIR"]))
+    return best_fit.pack_best_fit(tokens.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every embedding, with its squared distance."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
