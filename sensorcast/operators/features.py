@@ -63,6 +63,17 @@ def date_levels(df: DataFrame, column: str = "date") -> DataFrame:
     return levels.withColumn("level_index", (F.row_number().over(Window.orderBy(column)) - 1).cast("int"))
 
 
+def with_levels(df: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """Add ``level``, the place of ``column``'s value among its distinct values from 0, and return the largest one.
+
+    A null has the baseline's level 0.
+    """
+    levels = date_levels(df.where(F.col(column).isNotNull()), column)
+    largest = levels.agg(F.max("level_index")).first()[0] or 0
+    numbered = df.join(levels, on=column, how="left")
+    return numbered.select(*df.columns, F.coalesce("level_index", F.lit(0)).alias("level")), largest
+
+
 def encode_date_factor(df: DataFrame, column: str = "date") -> DataFrame:
     """Treatment coding of a date factor: one row per input row off the baseline
     (earliest) date, with ``level_index`` 1 for the second-earliest date and so on."""

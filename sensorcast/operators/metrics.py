@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.sources.store import position_by
+from sensorcast.operators.quantiles import values_at
 
 # Square root of the double-precision machine epsilon.
 TOLERANCE = 2.0 ** -26
@@ -55,29 +55,14 @@ def accuracy(df: DataFrame, pred: str | Column, obs: str | Column, na_rm: bool =
 
 
 def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    """Exact quantiles with linear interpolation at position ``p*(n-1)``, nulls skipped.
-
-    The values are sorted across the cluster and numbered; only the two order
-    statistics around each requested position reach the Spark driver.
-    """
-    vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    numbered = position_by(vals, "x")
-    n = numbered.count()
+    """Exact quantiles with linear interpolation at position ``p*(n-1)``, nulls skipped."""
+    n = df.where(F.col(column).isNotNull()).count()
     if n == 0:
         return [None for _ in probs]
-    wanted = set()
-    for p in probs:
-        pos = p * (n - 1)
-        wanted.update({int(pos), min(int(pos) + 1, n - 1)})
-    picked = {r.position: r.x for r in numbered.where(F.col("position").isin(sorted(wanted))).collect()}
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = int(pos)
-        hi = min(lo + 1, n - 1)
-        frac = pos - lo
-        out.append(picked[lo] + (picked[hi] - picked[lo]) * frac if frac else picked[lo])
-    return out
+    places = [p * (n - 1) for p in probs]
+    values = values_at(df, column, [k for at in places for k in (int(at), min(int(at) + 1, n - 1))])
+    lower = [(values[int(at)], values[min(int(at) + 1, n - 1)], at % 1) for at in places]
+    return [a + (b - a) * part if part else a for a, b, part in lower]
 
 
 def six_number_summary(df: DataFrame, column: str) -> DataFrame:

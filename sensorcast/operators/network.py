@@ -8,29 +8,33 @@ its label must lie in (0, 1] (scale it by its maximum first).  It minimises
 where ``c_i`` is the row's weight (a bootstrap multiplicity when tuning, else
 1), starting from weights drawn uniformly in +-0.7 from a fixed seed.
 
+A row may also have a ``level``, the value of one categorical feature: 0 is the
+baseline and every other level an input of its own that is 1 on its rows and 0
+elsewhere.  These inputs are never written out; a level only picks its weights.
+
 Training is full-batch L-BFGS.  Each evaluation of the loss and gradient is
 one Spark pass over the cached training rows: every task turns its rows into
-a numpy matrix and returns one partial sum; the Spark driver only adds those sums
-and keeps the weights and a short step history.  Many models (every tuning
+a numpy matrix and returns one partial sum.  The sums are added up on the
+executors; the Spark driver receives one array a pass and keeps the weights and
+a short step history.  Many models (every tuning
 candidate on every bootstrap resample) are advanced in the same pass, each
 with its own line search, so tuning costs about as many passes as one fit.
 """
 
 from __future__ import annotations
 
-import io
 import math
 import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from sensorcast.operators.sampling import key_uniform
+from sensorcast.operators.reduction import from_blob, sum_arrays, to_blob
 from sensorcast.session import checkpoint_root
 
 # Tasks run this module's numpy code; ship it by value so executors need
@@ -58,6 +62,7 @@ class FittedNetwork:
     iterations: int
     converged: bool
     trace: list = field(default_factory=list)
+    levels: int = 0
 
     @property
     def size(self) -> int:
@@ -84,10 +89,18 @@ def _sigmoid(z):
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-def forward(x: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
-    w1, b1, w2, b2 = unpack(theta, x.shape[1], h)
-    hidden = _sigmoid(x @ w1 + b1)
-    return _sigmoid(hidden @ w2 + b2)
+def forward(x: np.ndarray, theta: np.ndarray, h: int, level: np.ndarray | None = None, levels: int = 0) -> np.ndarray:
+    d = x.shape[1]
+    w1, b1, w2, b2 = unpack(theta, d + levels, h)
+    z = x @ w1[:d] + b1
+    if levels:
+        z += _level_weights(w1[d:])[level]
+    return _sigmoid(_sigmoid(z) @ w2 + b2)
+
+
+def _level_weights(weights: np.ndarray) -> np.ndarray:
+    """A row of weights for each level, the baseline's being zero."""
+    return np.concatenate([np.zeros((1, weights.shape[1])), weights])
 
 
 def data_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, theta: np.ndarray, h: int):
@@ -110,18 +123,22 @@ def data_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, theta: np.ndarra
 ROW_CHUNK = 4096
 
 
-def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndarray, h: int):
+def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndarray, h: int,
+                    level: np.ndarray | None = None, levels: int = 0):
     """Weighted squared error and gradient of K same-size models at once.
 
     ``thetas`` is K x P, ``c`` is n x K (each model's row weights).  Rows are
     taken in chunks so memory stays bounded by the chunk, not the partition.
+    With ``levels``, the result is that of a matrix ``x`` with as many more
+    columns, one for each level from 1 on.
     """
-    k_models, d = thetas.shape[0], x.shape[1]
+    k_models, d = thetas.shape[0], x.shape[1] + levels
     w1 = thetas[:, : d * h].reshape(k_models, d, h)
     b1 = thetas[:, d * h: d * h + h]
     w2 = thetas[:, d * h + h: d * h + 2 * h]
     b2 = thetas[:, -1]
     w1_flat = w1.transpose(1, 0, 2).reshape(d, k_models * h)
+    dense, by_level = w1_flat[: x.shape[1]], _level_weights(w1_flat[x.shape[1]:])
     loss = np.zeros(k_models)
     g_w1 = np.zeros((d, k_models * h))
     g_b1 = np.zeros((k_models, h))
@@ -129,7 +146,11 @@ def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndar
     g_b2 = np.zeros(k_models)
     for start in range(0, x.shape[0], ROW_CHUNK):
         xc, yc, cc = x[start: start + ROW_CHUNK], y[start: start + ROW_CHUNK], c[start: start + ROW_CHUNK]
-        hidden = _sigmoid((xc @ w1_flat).reshape(-1, k_models, h) + b1[None, :, :])
+        z = xc @ dense
+        if levels:
+            at = level[start: start + ROW_CHUNK]
+            z += by_level[at]
+        hidden = _sigmoid(z.reshape(-1, k_models, h) + b1[None, :, :])
         out = _sigmoid(np.einsum("nkh,kh->nk", hidden, w2) + b2[None, :])
         r = yc[:, None] - out
         loss += np.sum(cc * r * r, axis=0)
@@ -138,14 +159,20 @@ def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndar
         g_b2 += d_out.sum(axis=0)
         d_hidden = d_out[:, :, None] * w2[None, :, :] * hidden * (1.0 - hidden)
         g_b1 += d_hidden.sum(axis=0)
-        g_w1 += xc.T @ d_hidden.reshape(-1, k_models * h)
+        d_hidden = d_hidden.reshape(-1, k_models * h)
+        g_w1[: x.shape[1]] += xc.T @ d_hidden
+        if levels:
+            order = np.argsort(at, kind="stable")
+            seen, first = np.unique(at[order], return_index=True)
+            sums = np.add.reduceat(d_hidden[order], first, axis=0)
+            g_w1[x.shape[1] + seen[seen > 0] - 1] += sums[seen > 0]
     g_w1 = g_w1.reshape(d, k_models, h).transpose(1, 0, 2).reshape(k_models, d * h)
     grads = np.concatenate([g_w1, g_b1, g_w2, g_b2[:, None]], axis=1)
     return loss, grads
 
 
 def _batches_to_arrays(batches, d: int, n_weights: int):
-    xs, ys, ws = [], [], []
+    xs, ys, ws, levels = [], [], [], []
     for b in batches:
         if b.num_rows == 0:
             continue
@@ -154,22 +181,23 @@ def _batches_to_arrays(batches, d: int, n_weights: int):
         ys.append(b.column("y").to_numpy(zero_copy_only=False))
         if n_weights:
             ws.append(b.column("w").flatten().to_numpy(zero_copy_only=False).reshape(-1, n_weights))
+        if "level" in b.schema.names:
+            levels.append(b.column("level").to_numpy(zero_copy_only=False))
     if not xs:
         return None
     x = np.vstack(xs)
     y = np.concatenate(ys)
     w = np.vstack(ws) if n_weights else np.ones((len(y), 1))
-    return x, y, w
+    return x, y, w, np.concatenate(levels) if levels else None
 
 
-def _to_blob(arr: np.ndarray) -> bytes:
-    buf = io.BytesIO()
-    np.save(buf, arr, allow_pickle=False)
-    return buf.getvalue()
+PARTS = "part long, numbers binary"
 
 
-def _from_blob(b: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(b), allow_pickle=False)
+def _part(numbers: np.ndarray) -> pa.RecordBatch:
+    """The row a task returns for :func:`sum_arrays`."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([to_blob(numbers)], pa.binary())], ["part", "numbers"])
 
 
 def _weight_of(spec: NetworkSpec, w: np.ndarray) -> np.ndarray:
@@ -179,13 +207,13 @@ def _weight_of(spec: NetworkSpec, w: np.ndarray) -> np.ndarray:
 class _Pass:
     """Evaluates many models' data loss and gradient in one Spark pass."""
 
-    def __init__(self, data: DataFrame, d: int, n_weights: int, mu: np.ndarray, sd: np.ndarray):
-        self.data, self.d, self.n_weights = data, d, n_weights
+    def __init__(self, data: DataFrame, d: int, n_weights: int, mu: np.ndarray, sd: np.ndarray, levels: int = 0):
+        self.data, self.d, self.n_weights, self.levels = data, d, n_weights, levels
         self.mu, self.sd = mu, sd
-        self.sc = data.sparkSession.sparkContext
+        self.n_parts = data.rdd.getNumPartitions()
 
     def __call__(self, specs: list[NetworkSpec], thetas: list[np.ndarray]):
-        d, nw = self.d, self.n_weights
+        d, nw, levels = self.d, self.n_weights, self.levels
         # The weights travel with the task; PySpark broadcasts a task payload
         # by itself once it exceeds its size threshold.
         payload = (self.mu, self.sd, list(specs), [np.asarray(t) for t in thetas])
@@ -195,25 +223,20 @@ class _Pass:
             arrays = _batches_to_arrays(batches, d, nw)
             if arrays is None:
                 return
-            x, y, w = arrays
+            x, y, w, level = arrays
             x = (x - mu) / sd
             losses = np.zeros(len(sp))
             grads = [None] * len(sp)
             for h in sorted({s.size for s in sp}):
                 idx = [k for k, s in enumerate(sp) if s.size == h]
                 c = np.stack([_weight_of(sp[k], w) for k in idx], axis=1)
-                loss, g = group_loss_grad(x, y, c, np.stack([th[k] for k in idx]), h)
+                loss, g = group_loss_grad(x, y, c, np.stack([th[k] for k in idx]), h, level, levels)
                 for j, k in enumerate(idx):
                     losses[k] = loss[j]
                     grads[k] = g[j]
-            blob = _to_blob(np.concatenate([losses] + grads))
-            yield pa.RecordBatch.from_arrays([pa.array([blob], pa.binary())], ["r"])
-
-        rows = self.data.mapInArrow(run, "r binary").collect()
-        total = None
-        for r in rows:
-            part = _from_blob(r.r)
-            total = part if total is None else total + part
+            yield _part(np.concatenate([losses] + grads))
+
+        total = sum_arrays(self.data.mapInArrow(run, PARTS), self.n_parts)
         sizes = [len(t) for t in thetas]
         if total is None:
             total = np.zeros(len(specs) + sum(sizes))
@@ -276,56 +299,73 @@ def sized_for_passes(data: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Dat
 def standardizer(data: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
     """Per-feature mean and population standard deviation (1 where constant).
 
-    One pass: each task returns its row count, mean and sum of squared
-    deviations, merged on the Spark driver with Chan's parallel formula.
+    Two passes, for the sums and for the squared deviations from the mean; each
+    sends one array to the Spark driver.
     """
+    n_parts = data.rdd.getNumPartitions()
 
-    def run(batches):
-        arrays = _batches_to_arrays(batches, d, 0)
-        if arrays is None:
-            return
-        x = arrays[0]
-        mean = x.mean(axis=0)
-        m2 = ((x - mean) ** 2).sum(axis=0)
-        blob = _to_blob(np.concatenate([[float(len(x))], mean, m2]))
-        yield pa.RecordBatch.from_arrays([pa.array([blob], pa.binary())], ["r"])
-
-    n, mean, m2 = 0.0, np.zeros(d), np.zeros(d)
-    for r in data.select("x", F.lit(0.0).alias("y")).mapInArrow(run, "r binary").collect():
-        part = _from_blob(r.r)
-        nb, mb, m2b = part[0], part[1: d + 1], part[d + 1:]
-        delta = mb - mean
-        total = n + nb
-        mean = mean + delta * nb / total
-        m2 = m2 + m2b + delta ** 2 * n * nb / total
-        n = total
-    sd = np.sqrt(m2 / n) if n > 0 else np.ones(d)
-    sd = np.where(sd > 0, sd, 1.0)
-    return mean, sd
+    def summed(of) -> np.ndarray:
+        def run(batches):
+            arrays = _batches_to_arrays(batches, d, 0)
+            if arrays is not None:
+                yield _part(np.append(of(arrays[0]).sum(axis=0), len(arrays[0])))
+
+        total = sum_arrays(data.select("x", F.lit(0.0).alias("y")).mapInArrow(run, PARTS), n_parts)
+        return np.append(np.zeros(d), 1.0) if total is None else total
+
+    totals = summed(lambda x: x)
+    mean = totals[:-1] / totals[-1]
+    squares = summed(lambda x: (x - mean) ** 2)
+    sd = np.sqrt(squares[:-1] / squares[-1])
+    return mean, np.where(sd > 0, sd, 1.0)
+
+
+@dataclass
+class TrainingRows:
+    """Rows laid out for repeated passes, with the scaling of their features."""
+
+    data: DataFrame
+    d: int
+    n_weights: int
+    mu: np.ndarray
+    sd: np.ndarray
+
+
+def training_rows(data: DataFrame) -> TrainingRows:
+    """Lay out ``data`` (``x array<double>, y double`` and, if given, ``w array<double>`` and ``level int``).
+
+    Everything that depends on the order of rows is computed on this layout, so
+    the same rows give the same fits wherever they came from.
+    """
+    first = data.first()
+    d, n_weights = len(first.x), len(first.w) if "w" in data.columns else 0
+    data = sized_for_passes(data.select("x", "y", *(c for c in ("w", "level") if c in data.columns)))
+    return TrainingRows(data, d, n_weights, *standardizer(data, d))
 
 
 def fit_networks(
-    data: DataFrame,
+    data: DataFrame | TrainingRows,
     specs: list[NetworkSpec],
     seed: int = 42,
     max_iter: int = 100,
     abstol: float = 1e-4,
     reltol: float = 1e-8,
-    standardize: tuple[np.ndarray, np.ndarray] | None = None,
+    levels: int = 0,
 ) -> list[FittedNetwork]:
     """Fit every spec on ``data`` (``x array<double>, y double`` and, for
-    resampled specs, ``w array<double>``) with one batched L-BFGS run."""
-    d = len(data.select("x").first().x)
-    n_weights = len(data.select("w").first().w) if "w" in data.columns else 0
-    data = sized_for_passes(data.select("x", "y", *(["w"] if n_weights else [])))
-    mu, sd = standardize if standardize is not None else standardizer(data, d)
-    evaluate = _Pass(data, d, n_weights, mu, sd)
+    resampled specs, ``w array<double>``) with one batched L-BFGS run.
+
+    ``levels`` is the largest ``level`` a row can have, also one to be predicted.
+    """
+    rows = data if isinstance(data, TrainingRows) else training_rows(data)
+    d, mu, sd = rows.d, rows.mu, rows.sd
+    evaluate = _Pass(rows.data, d, rows.n_weights, mu, sd, levels)
 
     m = len(specs)
     theta = []
     for k, s in enumerate(specs):
         rng = np.random.default_rng([seed, s.size, k])
-        theta.append(rng.uniform(-INIT_RANGE, INIT_RANGE, n_params(d, s.size)))
+        theta.append(rng.uniform(-INIT_RANGE, INIT_RANGE, n_params(d + levels, s.size)))
     decay = np.array([s.decay for s in specs])
 
     def total(losses, grads, thetas, idx):
@@ -412,14 +452,15 @@ def fit_networks(
                 halvings[i] += len(js)
                 if halvings[i] > 40:
                     done[i] = converged[i] = True
-    data.unpersist()
-    return [FittedNetwork(specs[i], theta[i], mu, sd, f[i], iters[i], converged[i], trace[i]) for i in range(m)]
+    if rows is not data:
+        rows.data.unpersist()
+    return [FittedNetwork(specs[i], theta[i], mu, sd, f[i], iters[i], converged[i], trace[i], levels) for i in range(m)]
 
 
 def predict(model: FittedNetwork, df: DataFrame, features: str = "x", out: str = "fitted") -> DataFrame:
     """Add the network's output in (0, 1) as ``out``; the forward pass runs in numpy per batch."""
     d = len(model.mu)
-    h = model.size
+    h, levels = model.size, model.levels
     theta, mu, sd = model.theta, model.mu, model.sd
     names = df.columns
     schema = StructType(list(df.schema.fields) + [StructField(out, DoubleType())])
@@ -429,40 +470,35 @@ def predict(model: FittedNetwork, df: DataFrame, features: str = "x", out: str =
             if b.num_rows == 0:
                 continue
             x = b.column(features).flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
-            o = forward((x - mu) / sd, theta, h)
+            level = b.column("level").to_numpy(zero_copy_only=False) if levels else None
+            o = forward((x - mu) / sd, theta, h, level, levels)
             cols = [b.column(n) for n in names] + [pa.array(o, pa.float64())]
             yield pa.RecordBatch.from_arrays(cols, names + [out])
 
     return df.mapInArrow(run, schema)
 
 
-def oob_rmse(models: list[FittedNetwork], data: DataFrame) -> list[float]:
+def oob_rmse(models: list[FittedNetwork], rows: TrainingRows) -> list[float]:
     """Each resampled model's RMSE on its out-of-bag rows (multiplicity 0)."""
-    d = len(models[0].mu)
-    n_weights = len(data.select("w").first().w)
-    specs = [m.spec for m in models]
-    params = [(m.theta, m.mu, m.sd) for m in models]
+    d, n_weights = rows.d, rows.n_weights
+    params = [(m.spec, m.theta, m.mu, m.sd, m.levels) for m in models]
 
     def run(batches):
-        sp, pr = specs, params
         arrays = _batches_to_arrays(batches, d, n_weights)
         if arrays is None:
             return
-        x, y, w = arrays
-        sums = np.zeros((len(sp), 2))
-        for k, (s, (theta, mu, sd)) in enumerate(zip(sp, pr)):
+        x, y, w, level = arrays
+        sums = np.zeros((len(params), 2))
+        for k, (s, theta, mu, sd, levels) in enumerate(params):
             mask = w[:, s.resample] == 0
             if not mask.any():
                 continue
-            o = forward((x[mask] - mu) / sd, theta, s.size)
+            o = forward((x[mask] - mu) / sd, theta, s.size, level[mask] if levels else None, levels)
             sums[k] = [float(np.sum((y[mask] - o) ** 2)), float(mask.sum())]
-        yield pa.RecordBatch.from_arrays([pa.array([_to_blob(sums.ravel())], pa.binary())], ["r"])
+        yield _part(sums.ravel())
 
-    rows = data.select("x", "y", "w").mapInArrow(run, "r binary").collect()
-    total = np.zeros(len(models) * 2)
-    for r in rows:
-        total += _from_blob(r.r)
-    total = total.reshape(-1, 2)
+    total = sum_arrays(rows.data.mapInArrow(run, PARTS), rows.data.rdd.getNumPartitions())
+    total = np.zeros((len(models), 2)) if total is None else total.reshape(-1, 2)
     return [math.sqrt(s / n) if n > 0 else float("nan") for s, n in total]
 
 
@@ -478,20 +514,20 @@ class Tuning:
 
 
 def tune(train: DataFrame, sizes=SIZES, decays=DECAYS, resamples: int = 25, seed: int = 42,
-         max_iter: int = 100, keys=("sensor", "date")) -> Tuning:
+         max_iter: int = 100, keys=("sensor", "date"), levels: int = 0) -> Tuning:
     """Score every (size, decay) by mean out-of-bag RMSE over bootstrap resamples.
 
-    ``train`` has the key columns, ``x`` and ``y``.  All candidates on all
-    resamples are fitted together (see :func:`fit_networks`).  The lowest mean
-    wins; ties go to the smaller size, then the smaller decay.
+    ``train`` has the key columns, ``x``, ``y`` and, with ``levels``, ``level``.
+    All candidates on all resamples are fitted together (see
+    :func:`fit_networks`).  The lowest mean wins; ties go to the smaller size,
+    then the smaller decay.
     """
-    data = train.select("x", "y", poisson_weights(seed, resamples, keys).alias("w")).persist()
-    d = len(data.select("x").first().x)
-    scaling = standardizer(data, d)
+    features = ["x", "y", *(["level"] if levels else [])]
+    data = training_rows(train.select(*features, poisson_weights(seed, resamples, keys).alias("w")))
     specs = [NetworkSpec(s, float(dc), b) for s in sizes for dc in decays for b in range(resamples)]
-    models = fit_networks(data, specs, seed, max_iter, standardize=scaling)
+    models = fit_networks(data, specs, seed, max_iter, levels=levels)
     scores = oob_rmse(models, data)
-    data.unpersist()
+    data.data.unpersist()
     rows = []
     for s in sizes:
         for dc in decays:

@@ -205,7 +205,7 @@ def tune_network(spark: SparkSession, data_dir: str, seed: int = 42, resamples:
 @dataclass
 class NetworkForecast:
     predictions: DataFrame  # sensor, date, obs, pred (original units)
-    split: DataFrame  # every day with its features ``x``, its own mean and ``is_train``
+    split: DataFrame  # every day with its features, its own mean and ``is_train``
     model: network.FittedNetwork
     label_summary: DataFrame
     accuracy: DataFrame
@@ -214,21 +214,25 @@ class NetworkForecast:
     scale: float
 
 
-def network_forecast_report(spark: SparkSession, data_dir: str, seed: int = 42, resamples: int = 25) -> NetworkForecast:
-    """Scale, stratified split, tune, refit and score the network on the held-out days."""
-    days = _days(spark, data_dir)
+def forecast_with_network(days: DataFrame, seed: int = 42, resamples: int = 25, with_date: bool = False) -> NetworkForecast:
+    """Scale, stratified split, tune, refit and score the network on the held-out days.
+
+    With ``with_date`` the date is a feature too: one input for each distinct
+    date but the earliest, so that what all meters share on a day is learnt.
+    Dates are numbered before the split, so held-out days have theirs as well.
+    """
     scale = features.label_scale(days)
-    frame = _network_frame(days, scale)
-    checkpoint_root(spark)
+    frame, levels = _network_frame(days, scale), 0
+    if with_date:
+        frame, levels = features.with_levels(frame, "date")
+    checkpoint_root(days.sparkSession)
     split = sampling.stratified_split(frame, "average", 0.7, seed).checkpoint()
     train = split.where("is_train")
-    tuning = network.tune(train, resamples=resamples, seed=seed)
-    d = len(train.select("x").first().x)
-    scaling = network.standardizer(train.select("x"), d)
-    model = network.fit_networks(train.select("x", "y"), [tuning.best], seed, standardize=scaling)[0]
-    test = split.where(~F.col("is_train"))
-    preds = network.predict(model, test).select(
-        "sensor", "date", F.col("average").alias("obs"), (F.col("fitted") * F.lit(scale)).alias("pred")
+    tuning = network.tune(train, resamples=resamples, seed=seed, levels=levels)
+    inputs = ["x", "y", *(["level"] if levels else [])]
+    model = network.fit_networks(train.select(*inputs), [tuning.best], seed, levels=levels)[0]
+    preds = network.predict(model, split.where(~F.col("is_train"))).select(
+        "sensor", "date", F.col("average").alias("obs"), features.unscale(F.col("fitted"), scale).alias("pred")
     )
     return NetworkForecast(
         predictions=preds,
@@ -247,7 +251,15 @@ def network_forecast(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
     Logs the label summary, the chosen size and decay and the test metrics.
     """
-    report = network_forecast_report(spark, data_dir, seed)
+    return _logged(forecast_with_network(_days(spark, data_dir), seed))
+
+
+def network_forecast_with_date(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """As :func:`network_forecast`, with the date as a feature beside the 144 readings."""
+    return _logged(forecast_with_network(_days(spark, data_dir), seed, with_date=True))
+
+
+def _logged(report: NetworkForecast) -> DataFrame:
     if log.isEnabledFor(logging.INFO):
         log.info("label %s", report.label_summary.first())
         log.info("chosen size %s, decay %s", report.chosen.size, report.chosen.decay)
@@ -261,7 +273,7 @@ def compare_forecasters(spark: SparkSession, data_dir: str, seed: int = 42, resa
     Persistence forecasts a day's own mean.  Newest days, whose label is the
     placeholder 0.0, train but are not scored.
     """
-    report = network_forecast_report(spark, data_dir, seed, resamples)
+    report = forecast_with_network(_days(spark, data_dir), seed, resamples)
     frame = report.split.withColumnsRenamed({"average": "label"}).withColumn("features", array_to_vector("x"))
     train = frame.where("is_train").select("sensor", "date", "label", "features")
     forest = forest_ops.fit_forest(forest_ops.canonical_order(train), seed)
@@ -269,7 +281,7 @@ def compare_forecasters(spark: SparkSession, data_dir: str, seed: int = 42, resa
     scored = forest.transform(test.withColumn("features", array_to_vector("x")))
     guess = lambda model, value: F.struct(F.lit(model).alias("model"), value.alias("pred"))
     guesses = scored.select("average", F.inline(F.array(
-        guess("forest", F.col("prediction")), guess("network", F.col("fitted") * F.lit(report.scale)),
+        guess("forest", F.col("prediction")), guess("network", features.unscale(F.col("fitted"), report.scale)),
         guess("persistence", F.col("own_mean")))))
     return metrics.accuracy(guesses, pred="pred", obs="average", with_count=True, keys=("model",))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorcast.operators import features, forest, network, sampling
+from sensorcast.plans import forecast
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +120,50 @@ def test_forest_does_not_depend_on_input_partitioning(learnable):
     b = forest.forecast(learnable.repartition(7), seed=11)
     assert math.isclose(a.test_rmse, b.test_rmse, rel_tol=1e-12)
     assert sorted(map(tuple, a.predictions.collect())) == sorted(map(tuple, b.predictions.collect()))
+
+
+def test_levels_give_the_gradient_of_written_out_indicators():
+    rng = np.random.default_rng(8)
+    x, y, level = rng.normal(size=(60, 4)), rng.uniform(0.1, 0.9, 60), rng.integers(0, 7, 60)
+    level[level == 5] = 2  # a level without rows
+    c, thetas = rng.integers(0, 3, (60, 3)).astype(float), rng.uniform(-0.7, 0.7, (3, network.n_params(4 + 6, 2)))
+    dense = np.hstack([x, np.eye(7)[level][:, 1:]])
+    want, got = network.group_loss_grad(dense, y, c, thetas, 2), network.group_loss_grad(x, y, c, thetas, 2, level, 6)
+    assert np.allclose(want[0], got[0]) and np.allclose(want[1], got[1])
+    assert np.allclose(network.forward(dense, thetas[0], 2), network.forward(x, thetas[0], 2, level, 6))
+
+
+@pytest.mark.parametrize("rows_per_task", [200_000, 100])
+def test_tuning_does_not_depend_on_partitions(learnable, monkeypatch, rows_per_task):
+    monkeypatch.setattr(network.sized_for_passes, "__defaults__", (rows_per_task,))
+    frame = _frame(learnable, features.label_scale(learnable))
+    tables = []
+    for parts in (1, 4, 7):
+        table = network.tune(frame.repartition(parts), sizes=(1, 3), decays=(0.0, 0.1), resamples=2, seed=1, max_iter=25).table
+        tables.append([tuple(r) for r in table.collect()])
+    for other in tables[1:]:
+        assert all(a == pytest.approx(b, abs=1e-6) for a, b in zip(tables[0], other))
+
+
+def test_gradients_arrive_as_one_array_however_many_tasks_there_are(learnable, monkeypatch):
+    frame = _frame(learnable, features.label_scale(learnable)).select("x", "y").repartition(40).persist()
+    evaluate = network._Pass(frame, 144, 0, np.zeros(144), np.full(144, 50.0))
+    collected = []
+    plain = type(frame).collect
+    monkeypatch.setattr(type(frame), "collect", lambda self: collected.append(plain(self)) or collected[-1])
+    evaluate([network.NetworkSpec(1, 0.0)], [np.zeros(network.n_params(144, 1))])
+    assert [len(rows) for rows in collected] == [1]
+
+
+def test_a_network_with_dates_learns_what_all_meters_share(spark):
+    rng = np.random.default_rng(5)
+    shared = rng.uniform(10, 90, 14)
+    rows = [(f"S{s}", d, *[1.0] * 144, float(shared[d])) for s in range(40) for d in range(14)]
+    cols = "sensor string, day int, " + ", ".join(f"v{i} double" for i in range(1, 145)) + ", average double"
+    days = spark.createDataFrame(rows, cols).withColumn("date", F.date_add(F.lit("2024-01-01").cast("date"), F.col("day")))
+    report = forecast.forecast_with_network(days, resamples=2, with_date=True)
+    pairs = np.array([(r.obs, r.pred) for r in report.predictions.collect()])
+    trained = np.mean([r.average for r in report.split.where("is_train").collect()])
+    errors = np.sqrt(np.mean((pairs[:, 0] - pairs[:, 1]) ** 2))
+    assert errors < 0.5 * np.sqrt(np.mean((pairs[:, 0] - trained) ** 2))
+    assert pairs[:, 1].min() >= 0 and pairs[:, 1].max() <= shared.max()

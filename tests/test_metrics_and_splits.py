@@ -2,10 +2,11 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorcast.operators import features, metrics, sampling
+from sensorcast.operators import features, metrics, quantiles, sampling
 
 
 def _pairs(spark, obs, pred):
@@ -86,3 +87,24 @@ def test_holdout_keeps_repeats(spark):
         "date", F.lit("2024-01-01").cast("date"))
     train = df.where(F.col("sensor") == "b")
     assert sorted(r.sensor for r in sampling.holdout(df, train).collect()) == ["a", "a"]
+
+
+@pytest.mark.parametrize("few", [3, 40, 50_000])
+def test_values_at_places_match_a_sort(spark, few):
+    rng = np.random.default_rng(few)
+    columns = [
+        rng.normal(size=3_000), np.repeat([1.0, 2.0], 1_500), np.round(rng.normal(size=3_000), 1),
+        # Two very common values with rare ones between them.
+        np.concatenate([np.zeros(1_400), rng.uniform(size=201), np.ones(1_399)]), np.array([5.0]), np.array([]),
+    ]
+    for values in columns:
+        df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double").repartition(3)
+        places = [0, 1, 700, 1_399, 1_400, 1_500, 1_600, 2_250, len(values) - 1, len(values)]
+        want = {p: float(np.sort(values)[p]) for p in places if 0 <= p < len(values)}
+        assert quantiles.values_at(df, "x", places, few) == want
+
+
+def test_quartiles_are_exact_without_a_sort(spark):
+    df = spark.range(200_000).select(F.pmod(F.xxhash64("id"), F.lit(10_007)).cast("double").alias("x"))
+    values = np.array(df.toPandas()["x"])
+    assert metrics.exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.75, 1.0]) == np.quantile(values, [0, 0.25, 0.5, 0.75, 1]).tolist()
