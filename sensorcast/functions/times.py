@@ -1,6 +1,6 @@
 """Reading times: wall-clock text ``year-month-day hour:minute`` with no zone.
 
-The text is read as UTC.  Every derived column is computed from the text's
+The text is read as UTC unless a zone is given.  Every derived column is computed from the text's
 own calendar fields, so results do not depend on the session time zone.
 
 Parsing is split in two so that the optimizer never copies the parse into
@@ -53,14 +53,21 @@ def parsed_once(df: DataFrame, ts_text: str, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(local_minute(ts_text))).alias(name))
 
 
-def minute_fields(local: Column | str) -> dict[str, Column]:
-    """Columns derived from a zone-less minute: ``epoch`` (bigint seconds, read as
-    UTC), ``ts`` (timestamp instant), ``date``, ``minute_of_day``, ``hhmm``,
-    ``on_grid`` (minute a multiple of 10) and ``slot`` (on the grid, else null)."""
+def minute_fields(local: Column | str, zone: str = "UTC") -> dict[str, Column]:
+    """Columns derived from a zone-less minute: ``epoch`` (bigint seconds), ``ts``
+    (timestamp instant), ``date``, ``minute_of_day``, ``hhmm``, ``on_grid``
+    (minute a multiple of 10) and ``slot`` (on the grid, else null).
+
+    ``epoch`` and ``ts`` are the instant at which clocks in ``zone`` show the
+    minute: the earlier one if they show it twice, and the minute moved on by the
+    skipped time if they never show it.  All other columns follow the wall clock.
+    """
     local = _col(local)
     date = local.cast("date")
     minute_of_day = F.hour(local) * 60 + F.minute(local)
     epoch = F.unix_date(date).cast("long") * 86400 + minute_of_day.cast("long") * 60
+    if zone != "UTC":
+        epoch = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(epoch), zone))
     on_grid = F.minute(local) % SLOT_MINUTES == 0
     return {
         "epoch": epoch,

@@ -37,10 +37,10 @@ def reason(local: Column) -> Column:
     )
 
 
-def with_checks(lines: DataFrame) -> DataFrame:
-    """Raw lines with ``reason`` (null when valid) and the minute columns."""
+def with_checks(lines: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Raw lines with ``reason`` (null when valid) and the minute columns, instants being those of ``zone``."""
     staged = parsed_once(lines, "ts_text", LOCAL)
-    fields = minute_fields(LOCAL)
+    fields = minute_fields(LOCAL, zone)
     return staged.select(
         *lines.columns, reason(F.col(LOCAL)).alias("reason"), *[fields[c].alias(c) for c in MINUTE_COLUMNS]
     )

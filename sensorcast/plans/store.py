@@ -17,7 +17,7 @@ from sensorcast.functions.times import minute_fields, parsed_once
 from sensorcast.operators import dedup, profiles, replicate, scan, validation
 from sensorcast.session import work_dir
 from sensorcast.sources import files
-from sensorcast.sources.store import ReadingStore, first_bad_line, load_files, position_by
+from sensorcast.sources.store import ReadingTable, first_bad_line, load_files, load_whole, position_by
 from sensorcast.sources.tables import read_keyed_readings, read_readings, spread
 
 log = logging.getLogger(__name__)
@@ -43,15 +43,39 @@ def replicate_readings(spark: SparkSession, data_dir: str, copies: int = 12) ->
 
 
 def load_reading_store(
-    spark: SparkSession, data_dir: str, copies: int = 3, measures: int = 2, root: str | None = None
+    spark: SparkSession, data_dir: str, copies: int = 3, measures: int = 2, root: str | None = None,
+    zone: str = "UTC", strict: bool = False,
 ) -> DataFrame:
     """Validate every line, quarantine the invalid ones and replace the store with
-    the latest delivery per reading, ``copies`` row copies and ``measures`` value copies."""
-    store = ReadingStore(spark, root or work_dir(spark, "reading-store"), copies, measures)
-    store.replace(_lines(spark, data_dir), "full-load")
+    the latest delivery per reading, ``copies`` row copies and ``measures`` value copies.
+
+    With ``strict`` an invalid line fails the job instead, before the store is touched.
+    """
+    store = ReadingTable(spark, root or work_dir(spark, "reading-store"), copies, measures, zone)
+    lines = _lines(spark, data_dir)
+    store.replace(validation.require_valid(lines) if strict else lines, "full-load")
     return store.rows()
 
 
+def load_store_local_time(spark: SparkSession, data_dir: str, zone: str = "Europe/Paris", root: str | None = None) -> DataFrame:
+    """As :func:`load_reading_store`, with times read on the meters' own clocks, across clock changes too."""
+    return load_reading_store(spark, data_dir, root=root, zone=zone)
+
+
+def load_whole_deliveries(spark: SparkSession, lines: DataFrame, copies: int = 3, measures: int = 2, root: str | None = None) -> DataFrame:
+    """Load the deliveries (``source_file``) in ``lines`` all or nothing: one with an invalid line is refused as a whole.
+
+    Refused deliveries are logged and written, each with its first invalid line,
+    to ``refused_deliveries`` below ``root``.
+    """
+    root = root or work_dir(spark, "reading-store")
+    store = ReadingTable(spark, root, copies, measures)
+    refused = load_whole(store, lines.select(*LINE_COLUMNS))
+    refused.write.mode("overwrite").parquet(f"{root}/refused_deliveries")
+    log.warning("%s deliveries refused, see %s/refused_deliveries", refused.count(), root)
+    return store.rows().select(*STORE_COLUMNS)
+
+
 def load_delivery_files(
     spark: SparkSession, deliveries: str, copies: int = 3, measures: int = 2, root: str | None = None
 ) -> DataFrame:
@@ -64,7 +88,7 @@ def load_delivery_files(
     lines_path = work_dir(spark, "delivered-lines")
     files.read_reading_files(spark, deliveries).select(*LINE_COLUMNS).write.parquet(lines_path)
     lines = spark.read.parquet(lines_path)
-    ReadingStore(spark, root, copies, measures).replace(lines, "deliveries")
+    ReadingTable(spark, root, copies, measures).replace(lines, "deliveries")
     latest = dedup.latest_per_minute(validation.valid_readings(lines), extra=("source_file",))
     return latest.select("sensor", "ts", "ts_text", "value", "source_file")
 
@@ -79,7 +103,7 @@ def load_until_first_bad_line(
     if bad is not None:
         log.warning("load stopped at the first invalid line: %s", bad)
         lines = lines.where(F.col("reading_id") < bad.reading_id)
-    store = ReadingStore(spark, root or work_dir(spark, "reading-store"), copies, measures)
+    store = ReadingTable(spark, root or work_dir(spark, "reading-store"), copies, measures)
     store.replace(lines, "until-first-bad-line")
     return store.rows().select(*STORE_COLUMNS)
 
@@ -88,7 +112,7 @@ def merge_reading_batches(
     spark: SparkSession, data_dir: str, copies: int = 3, measures: int = 2, root: str | None = None
 ) -> DataFrame:
     """Load the first delivery file, then upsert each later file in arrival order."""
-    store = ReadingStore(spark, root or work_dir(spark, "reading-store"), copies, measures)
+    store = ReadingTable(spark, root or work_dir(spark, "reading-store"), copies, measures)
     load_files(store, _lines(spark, data_dir))
     return store.rows().select(*STORE_COLUMNS)
 
@@ -97,12 +121,12 @@ def resume_reading_load(
     spark: SparkSession, data_dir: str, copies: int = 3, measures: int = 2, root: str | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Load delivery files one by one, skipping files the store already committed.
+    """Load delivery files one by one, skipping those already loaded.
 
     Run it again on the same ``root`` after an interruption and it resumes after
     the last completed file.
     """
-    store = ReadingStore(spark, root or work_dir(spark, "reading-store"), copies, measures)
+    store = ReadingTable(spark, root or work_dir(spark, "reading-store"), copies, measures)
     load_files(store, _lines(spark, data_dir), stop_after=stop_after)
     return store.rows().select(*STORE_COLUMNS)
 

@@ -1,26 +1,20 @@
-"""The keyed reading store on Parquet.
-
-Layout below the store root::
-
-    data/generation=<g>/batch=<b>/attempt=<a>/replica=<r>/part-*.parquet
-    quarantine/generation=<g>/batch=<b>/attempt=<a>/part-*.parquet
-    _log/part-*.json      one line per committed batch
-
-A *generation* is one full load; replacing the store starts a new one.  A
-*batch* is one delivery (a source file) merged into the current generation.
-Every write goes to a fresh *attempt* folder and becomes visible only once a
-log line names it, so a batch that dies half-written is simply redone in a new
-attempt and never read twice.  Nothing is ever deleted or rewritten: merging
-appends a batch and the current view keeps, per row key, the row from the
-latest delivery (largest ``reading_id``), which is the store's
-last-write-wins rule.  Re-merging a batch already in the log is a no-op.
+"""The keyed reading store: a plain Parquet table with a partition for each delivery and replica.
+
+Layout below the table's folder::
+
+    readings/delivery=<name>/replica=<r>/part-*.parquet
+    refused/delivery=<name>/part-*.parquet       invalid lines with their reason
+    deliveries/delivery=<name>/part-*.parquet    line counts, written last
+
+A delivery is written by dynamic partition overwrite, so loading it again, after
+a failure or by mistake, replaces its own rows and nothing else.  A delivery
+listed in ``deliveries`` is complete.  Reading the table keeps, per row key, the
+row of the latest delivery (largest ``reading_id``): the last write wins
+whatever the order of loading.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,159 +22,88 @@ from pyspark.sql import functions as F
 
 from sensorcast.operators import dedup, replicate, validation
 from sensorcast.session import checkpoint_root, work_dir
-from sensorcast.sources.tables import spread
-
+from sensorcast.sources.tables import read_if_written, spread
 
 LINES_PER_BLOCK = 1 << 20
 
 
 @dataclass(frozen=True)
-class Commit:
-    generation: str
-    batch: str
-    attempt: str
-    seq: int
-
-
-class ReadingStore:
-    """A replicated, keyed store of the latest reading per sensor and minute."""
-
-    def __init__(self, spark: SparkSession, root: str, copies: int = 3, measures: int = 2):
-        replicate.check_copies(copies, measures)
-        self.spark, self.root = spark, root.rstrip("/")
-        self.copies, self.measures = copies, measures
-
-    # -- log ---------------------------------------------------------------
-    # One process writes a store at a time; its log is read once and then
-    # kept in memory alongside the lines this process appends.
-    @property
-    def _log_dir(self) -> str:
-        return f"{self.root}/_log"
-
-    def _entries(self) -> list:
-        if getattr(self, "_log_cache", None) is None:
-            try:
-                log = self.spark.read.schema(
-                    "generation string, batch string, attempt string, seq long, kind string"
-                ).json(self._log_dir)
-                self._log_cache = sorted((r.asDict() for r in log.collect()), key=lambda e: e["seq"])
-            except Exception as err:  # no log yet
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                self._log_cache = []
-        return self._log_cache
-
-    def generation(self) -> str | None:
-        starts = [e for e in self._entries() if e["kind"] == "start"]
-        return starts[-1]["generation"] if starts else None
-
-    def commits(self) -> list[Commit]:
-        """Committed batches of the current generation, in commit order."""
-        gen = self.generation()
-        return [Commit(e["generation"], e["batch"], e["attempt"], e["seq"]) for e in self._entries()
-                if e["kind"] == "batch" and e["generation"] == gen]
-
-    def loaded_batches(self) -> list[str]:
-        """Batch names in the current generation, including those a compaction folded in."""
-        gen = self.generation()
-        folded = [e["batch"] for e in self._entries() if e["kind"] == "merged" and e["generation"] == gen]
-        return folded + [c.batch for c in self.commits() if c.batch not in folded]
-
-    def _append_log(self, *entries: dict) -> None:
-        known = self._entries()  # load what is on storage before adding to it
-        base = time.time_ns()
-        stamped = [{**e, "seq": base + i} for i, e in enumerate(entries)]
-        lines = [json.dumps(e) for e in stamped]
-        self.spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("append").text(
-            self._log_dir
-        )
-        known.extend(stamped)
-
-    # -- writes ------------------------------------------------------------
-    def replace(self, lines: DataFrame, batch: str = "initial") -> DataFrame:
-        """Start a new generation holding only ``lines``; returns the quarantine.
-
-        Every line is checked before the new generation becomes current.
-        """
-        gen = uuid.uuid4().hex
-        quarantine, attempt = self._write_batch(gen, batch, lines)
-        self._append_log({"generation": gen, "batch": None, "attempt": None, "kind": "start"},
-                         {"generation": gen, "batch": batch, "attempt": attempt, "kind": "batch"})
-        return quarantine
-
-    def merge(self, lines: DataFrame, batch: str) -> DataFrame | None:
-        """Upsert one delivery; a batch already merged changes nothing (returns None)."""
-        gen = self.generation()
-        if gen is None:
-            return self.replace(lines, batch)
-        if batch in self.loaded_batches():
-            return None
-        quarantine, attempt = self._write_batch(gen, batch, lines)
-        self._append_log({"generation": gen, "batch": batch, "attempt": attempt, "kind": "batch"})
-        return quarantine
-
-    def compact(self, batch: str = "compacted") -> None:
-        """Rewrite the current rows as a new generation holding one batch.
-
-        After many merges, reads resolve the latest delivery across many
-        folders; a compacted generation is read directly.  Batch names already
-        merged stay recorded, so re-merging them is still a no-op.  Old
-        generations are left in place and are no longer read.
-        """
-        merged = self.loaded_batches()
-        if len(merged) <= 1:
-            return
-        gen, attempt = uuid.uuid4().hex, uuid.uuid4().hex
-        current = self.rows_with_delivery()
-        current.write.partitionBy("replica").parquet(self._batch_dir("data", gen, batch, attempt))
-        entries = [{"generation": gen, "batch": None, "attempt": None, "kind": "start"},
-                   {"generation": gen, "batch": batch, "attempt": attempt, "kind": "batch"}]
-        entries += [{"generation": gen, "batch": b, "attempt": None, "kind": "merged"} for b in merged]
-        self._append_log(*entries)
-
-    def _batch_dir(self, area: str, gen: str, batch: str, attempt: str) -> str:
-        safe = batch.replace("/", "_")
-        return f"{self.root}/{area}/generation={gen}/batch={safe}/attempt={attempt}"
-
-    def _write_batch(self, gen: str, batch: str, lines: DataFrame) -> tuple[DataFrame, str]:
-        attempt = uuid.uuid4().hex
-        checked = validation.with_checks(lines).persist()
-        qdir = self._batch_dir("quarantine", gen, batch, attempt)
-        checked.where(F.col("reason").isNotNull()).select(*lines.columns, "reason").write.parquet(qdir)
-        valid = checked.where(F.col("reason").isNull()).drop("reason")
-        rows = replicate.store_rows(dedup.latest_per_minute(valid), self.copies, self.measures)
-        rows.write.partitionBy("replica").parquet(self._batch_dir("data", gen, batch, attempt))
+class ReadingTable:
+    """The latest reading per sensor and minute as ``copies`` row copies with ``measures`` value copies.
+
+    Minutes are wall-clock times in ``zone``, which decides the instant and
+    with it the row key.
+    """
+
+    spark: SparkSession
+    root: str
+    copies: int = 3
+    measures: int = 2
+    zone: str = "UTC"
+
+    def __post_init__(self):
+        replicate.check_copies(self.copies, self.measures)
+
+    def replace(self, lines: DataFrame, delivery: str = "all") -> None:
+        """Let the table hold ``lines`` only.  All of them are checked before the first old row goes."""
+        self._load(lines, delivery, "static")
+
+    def merge(self, lines: DataFrame, delivery: str) -> None:
+        """Add one delivery, or replace it by itself.  Its name must always stand for the same lines."""
+        self._load(lines, delivery, "dynamic")
+
+    def _load(self, lines: DataFrame, delivery: str, overwrite: str) -> None:
+        def write(df: DataFrame, table: str, *partitions: str) -> None:
+            named = df.withColumn("delivery", F.lit(delivery))
+            named.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("delivery", *partitions).parquet(f"{self.root}/{table}")
+
+        checked = validation.with_checks(lines, self.zone).persist()
+        write(checked.where("reason is not null").select(*lines.columns, "reason"), "refused")
+        if overwrite == "static":
+            # Until the new rows are complete, no delivery counts as loaded.
+            write(checked.limit(0).select(F.lit(0).alias("lines"), F.lit(0).alias("refused")), "deliveries")
+        valid = checked.where("reason is null").drop("reason")
+        write(replicate.store_rows(dedup.latest_per_minute(valid), self.copies, self.measures), "readings", "replica")
+        write(checked.agg(F.count("*").alias("lines"), F.count("reason").alias("refused")), "deliveries")
         checked.unpersist()
-        return self.spark.read.parquet(qdir), attempt
 
-    # -- reads -------------------------------------------------------------
-    def rows_with_delivery(self) -> DataFrame:
-        """The current rows with the ``reading_id`` of the delivery each came from."""
-        commits = self.commits()
+    def deliveries(self) -> list[str]:
+        """Names of the deliveries loaded completely."""
+        loaded = read_if_written(self.spark, f"{self.root}/deliveries", "lines long, refused long, delivery string")
+        return sorted(r.delivery for r in loaded.select("delivery").collect())
+
+    def rows(self) -> DataFrame:
+        """The current store: per row key, the row of the latest delivery."""
         measures = [f"measure_{i}" for i in range(self.measures)]
-        cols = ["row_key", "replica", "tagged_sensor", "ts_text", "ts", *measures, "reading_id"]
-        if not commits:
-            schema = ", ".join(["row_key string", "replica int", "tagged_sensor string", "ts_text string",
-                                "ts timestamp"] + [f"{m} string" for m in measures] + ["reading_id long"])
-            return self.spark.createDataFrame([], schema)
-        paths = [self._batch_dir("data", c.generation, c.batch, c.attempt) for c in commits]
-        data = self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
-        if len(paths) == 1:
-            return data.select(*cols)
-        latest = data.groupBy("replica", "row_key").agg(F.max_by(F.struct(*cols), "reading_id").alias("w"))
+        columns = ["row_key", "replica", "tagged_sensor", "ts_text", "ts", *measures]
+        schema = ["row_key string", "tagged_sensor string", "ts_text string", "ts timestamp", *(f"{m} string" for m in measures),
+                  "reading_id long", "delivery string", "replica int"]
+        data = read_if_written(self.spark, f"{self.root}/readings", ", ".join(schema))
+        if len(self.deliveries()) == 1:
+            return data.select(*columns)
+        latest = data.groupBy("replica", "row_key").agg(F.max_by(F.struct(*columns), "reading_id").alias("w"))
         # The grouping keys come straight from the aggregate, so a filter on
         # ``replica`` still reaches the scan as a partition filter.
         keys = ("replica", "row_key")
-        return latest.select(*[F.col(c) if c in keys else F.col("w")[c].alias(c) for c in cols])
+        return latest.select(*[F.col(c) if c in keys else F.col("w")[c].alias(c) for c in columns])
+
+    def refused(self) -> DataFrame:
+        """Every invalid line with the ``reason`` it was refused for."""
+        return self.spark.read.parquet(f"{self.root}/refused").drop("delivery")
 
-    def rows(self) -> DataFrame:
-        """The current store: per row key, the row of the latest delivery."""
-        return self.rows_with_delivery().drop("reading_id")
 
-    def quarantine(self) -> DataFrame:
-        commits = self.commits()
-        paths = [self._batch_dir("quarantine", c.generation, c.batch, c.attempt) for c in commits]
-        return self.spark.read.parquet(*paths) if paths else None
+def load_whole(table: ReadingTable, lines: DataFrame) -> DataFrame:
+    """Replace the table by the deliveries (``source_file``) of ``lines`` that have no invalid line.
+
+    Returns ``source_file, reading_id, reason`` for each refused delivery: its
+    first invalid line.  Nothing is stored before all deliveries are checked.
+    """
+    checkpoint_root(table.spark)
+    refused = validation.invalid_readings(lines).groupBy("source_file").agg(
+        F.min("reading_id").alias("reading_id"), F.min_by("reason", "reading_id").alias("reason")).checkpoint()
+    same = lines["source_file"].eqNullSafe(refused["source_file"])
+    table.replace(lines.join(refused, same, "left_anti"), "whole-deliveries")
+    return refused
 
 
 def files_in_arrival_order(lines: DataFrame) -> list[str]:
@@ -189,21 +112,19 @@ def files_in_arrival_order(lines: DataFrame) -> list[str]:
     return [r.source_file for r in firsts.collect()]
 
 
-def load_files(store: ReadingStore, lines: DataFrame, stop_after: int | None = None) -> list[str]:
-    """Load delivery files one at a time, resuming after the last committed file.
+def load_files(table: ReadingTable, lines: DataFrame, stop_after: int | None = None) -> list[str]:
+    """Merge delivery files one at a time, going on after the last one that was loaded.
 
-    The first file replaces the store when nothing is loaded yet; later files
-    are merged.  ``stop_after`` ends the run after that many new files, which
-    is how an interrupted load looks from the outside.  Returns the files
-    loaded in this run.
+    ``stop_after`` ends the run after that many new files, which is how an
+    interrupted load looks from the outside.  Returns the files loaded in this run.
     """
-    done = set(store.loaded_batches())
+    done = set(table.deliveries())
     new = [name for name in files_in_arrival_order(lines) if name not in done][:stop_after]
     if not new:
         return []
     split = _split_by_file(lines.where(F.col("source_file").isin(new)))
     for name in new:
-        store.merge(spread(split.where(F.col("source_file") == name)), name)
+        table.merge(spread(split.where(F.col("source_file") == name)), name)
     return new
 
 
@@ -247,6 +168,3 @@ def position_by(df: DataFrame, order: str | list) -> DataFrame:
     out = tagged.join(F.broadcast(offsets), on="_pid")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return out.withColumn("position", (F.col("_off") + local).cast("long")).drop("_pid", "_mid", "_off")
-
-
-__all__ = ["ReadingStore", "Commit", "files_in_arrival_order", "load_files", "first_bad_line", "position_by"]

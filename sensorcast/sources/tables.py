@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 READINGS = "readings"
@@ -62,3 +63,22 @@ def read_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LABELLED_DAYS)
+
+
+def stream_readings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The reading lines as a stream of the table's files, all at once or ``files_per_batch`` at a time, oldest first."""
+    reader = spark.readStream.schema(read_readings(spark, data_dir).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, the path may also name a single file.
+    return reader.parquet(f"{data_dir}/readings.parque[t]")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -23,7 +23,7 @@ def test_later_deliveries_win_and_text_stays_exact(spark, scratch_dir):
         ("A", "2024-01-01 00:00", "new", "in/b.csv"), ("A", "2024-1-1 0:10", " 1,5", "in/a+1.csv"),
         ("B", "2024-01-01 00:00", "", "in/a+1.csv"), ("C", "2024-01-01 00:00", "1", "in/a+1.csv"),
         ("D", "2024-01-01 00:00", "two\nlines", "in/b.csv")}
-    bad = store.ReadingStore(spark, root).quarantine().select("source_file", "reason").collect()
+    bad = store.ReadingTable(spark, root).refused().select("source_file", "reason").collect()
     assert sorted(map(tuple, bad)) == [("in/a+1.csv", "too_few_fields"), ("in/b.csv", "bad_time")]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from helpers import complete_days
 from sensorcast.operators import scan
 from sensorcast.plans import readings
-from sensorcast.sources.store import ReadingStore
+from sensorcast.sources.store import ReadingTable
 
 
 def _plan(df) -> str:
@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 
 def test_replica_scan_prunes_partitions_and_columns(spark, scratch_dir):
-    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), copies=3, measures=2)
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=3, measures=2)
     store.replace(complete_days(spark))
     plan = _plan(scan.scan_replica(store.rows(), 1, 0))
     assert "PartitionFilters: [isnotnull(replica" in plan and "(replica#" in plan
@@ -53,10 +53,10 @@ def test_profiles_pre_aggregate_before_the_shuffle(spark):
 def test_replica_scan_prunes_after_merges(spark, scratch_dir):
     from helpers import reading_lines
 
-    store = ReadingStore(spark, os.path.join(scratch_dir, "merged"), copies=3, measures=2)
+    store = ReadingTable(spark, os.path.join(scratch_dir, "merged"), copies=3, measures=2)
     store.replace(complete_days(spark), "a")
     store.merge(reading_lines(spark, [("S001", "2024-01-01 00:00", "7")]).withColumn("reading_id", F.lit(999).cast("long")), "b")
-    assert store.loaded_batches() == ["a", "b"]
+    assert store.deliveries() == ["a", "b"]
     plan = _plan(scan.scan_replica(store.rows(), 1, 0))
     assert "PartitionFilters: [isnotnull(replica" in plan
     assert scan.scan_replica(store.rows(), 1, 0).where("ts_text = '2024-01-01 00:00' and sensor = 'S001'").first().value == "7"

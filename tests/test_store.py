@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from helpers import complete_days, reading_lines
 from sensorcast.operators import profiles, scan
-from sensorcast.sources.store import ReadingStore, load_files
+from sensorcast.sources.store import ReadingTable, load_files
 from sensorcast.functions.times import minute_fields, parsed_once
+from sensorcast.plans import store as store_jobs
 
 
 def _rows(store):
@@ -16,7 +17,7 @@ def _rows(store):
 
 
 def test_round_trip_keeps_value_text(spark, scratch_dir):
-    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), copies=3, measures=2)
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=3, measures=2)
     store.replace(complete_days(spark))
     rows = store.rows()
     assert rows.count() == 1296
@@ -35,7 +36,7 @@ def test_round_trip_keeps_value_text(spark, scratch_dir):
 
 
 def test_scan_rejects_bad_parameters(spark, scratch_dir):
-    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), copies=1, measures=1)
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=1, measures=1)
     store.replace(complete_days(spark))
     rows = store.rows()
     for replica, measure in ((-1, 0), (0, -1), (0, 1)):
@@ -43,11 +44,11 @@ def test_scan_rejects_bad_parameters(spark, scratch_dir):
             scan.scan_replica(rows, replica, measure)
     assert scan.scan_replica(rows, 5, 0).count() == 0
     with pytest.raises(ValueError):
-        ReadingStore(spark, os.path.join(scratch_dir, "other"), copies=0)
+        ReadingTable(spark, os.path.join(scratch_dir, "other"), copies=0)
 
 
 def test_prefix_scan_takes_replicas_sharing_digits(spark, scratch_dir):
-    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), copies=12, measures=1)
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=12, measures=1)
     store.replace(complete_days(spark))
     rows = store.rows()
     assert scan.scan_replica(rows, 1, 0).count() == 432
@@ -60,25 +61,25 @@ def test_merge_is_idempotent_and_order_free(spark, scratch_dir):
     a = reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("A", "2024-01-01 00:10", "2")], "a.csv")
     b = reading_lines(spark, [("A", "2024-01-01 00:00", "9"), ("B", "2024-01-01 00:00", "5")], "b.csv")
     b = b.withColumn("reading_id", F.col("reading_id") + 10)
-    one = ReadingStore(spark, os.path.join(scratch_dir, "one"), 2, 1)
+    one = ReadingTable(spark, os.path.join(scratch_dir, "one"), 2, 1)
     one.replace(a, "a")
     one.merge(b, "b")
     before = _rows(one)
-    assert one.merge(b, "b") is None
+    one.merge(b, "b")
     assert _rows(one) == before
-    two = ReadingStore(spark, os.path.join(scratch_dir, "two"), 2, 1)
+    two = ReadingTable(spark, os.path.join(scratch_dir, "two"), 2, 1)
     two.replace(b, "b")
     two.merge(a, "a")
     assert _rows(two) == before
-    single = ReadingStore(spark, os.path.join(scratch_dir, "single"), 2, 1)
+    single = ReadingTable(spark, os.path.join(scratch_dir, "single"), 2, 1)
     single.replace(a.unionByName(b))
     assert _rows(single) == before
     values = {r.row_key: r.measure_0 for r in one.rows().collect()}
     assert values["0-A1704067200"] == "9"
 
 
-def test_replace_starts_a_new_generation(spark, scratch_dir):
-    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), 1, 1)
+def test_replace_leaves_only_the_new_lines(spark, scratch_dir):
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), 1, 1)
     store.replace(reading_lines(spark, [("A", "2024-01-01 00:00", "1")]))
     store.replace(reading_lines(spark, [("B", "2024-01-01 00:00", "2")]))
     assert [r.tagged_sensor for r in store.rows().collect()] == ["0B"]
@@ -88,42 +89,80 @@ def test_resumed_load_equals_uninterrupted_load(spark, scratch_dir):
     rows = [("A", f"2024-01-0{d} 00:00", str(d)) for d in range(1, 7)] + [("A", "2024-01-01 00:00", "late")]
     lines = reading_lines(spark, rows).withColumn(
         "source_file", F.concat(F.lit("f"), (F.col("reading_id") / 3).cast("int").cast("string")))
-    full = ReadingStore(spark, os.path.join(scratch_dir, "full"), 2, 2)
+    full = ReadingTable(spark, os.path.join(scratch_dir, "full"), 2, 2)
     load_files(full, lines)
-    resumed = ReadingStore(spark, os.path.join(scratch_dir, "resumed"), 2, 2)
+    resumed = ReadingTable(spark, os.path.join(scratch_dir, "resumed"), 2, 2)
     assert len(load_files(resumed, lines, stop_after=1)) == 1
-    # A batch that died half-written leaves an attempt folder no commit names.
-    spark.createDataFrame([("junk",)], "row_key string").write.parquet(
-        os.path.join(scratch_dir, "resumed", "data", "generation=x", "batch=f1", "attempt=dead"))
+    # A delivery that died half-written has rows but no entry among the loaded ones.
+    full.spark.read.parquet(os.path.join(scratch_dir, "full", "readings", "delivery=f1")).withColumn("measure_0", F.lit("half")).write.partitionBy(
+        "replica").parquet(os.path.join(scratch_dir, "resumed", "readings", "delivery=f1"))
     assert len(load_files(resumed, lines, stop_after=1)) == 1
     load_files(resumed, lines)
     assert load_files(resumed, lines) == []
     assert _rows(resumed) == _rows(full)
-    assert resumed.loaded_batches() == ["f0", "f1", "f2"]
+    assert resumed.deliveries() == ["f0", "f1", "f2"]
 
 
 def test_quarantine_keeps_reasons(spark, scratch_dir):
-    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), 1, 1)
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), 1, 1)
     # Made-up lines: one valid, two deliberately invalid.
-    q = store.replace(reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("", "2024-01-01 00:00", "1"),
-                                            ("A", "bad", "1")]))
-    assert sorted(r.reason for r in q.collect()) == ["bad_time", "empty_sensor"]
+    store.replace(reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("", "2024-01-01 00:00", "1"),
+                                        ("A", "bad", "1")]))
+    assert sorted(r.reason for r in store.refused().collect()) == ["bad_time", "empty_sensor"]
     assert store.rows().count() == 1
 
 
-def test_compaction_keeps_rows_and_merge_history(spark, scratch_dir):
+def test_merged_deliveries_are_known_after_reopening(spark, scratch_dir):
     a = reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("A", "2024-01-01 00:10", "2")], "a.csv")
     b = reading_lines(spark, [("A", "2024-01-01 00:00", "9")], "b.csv").withColumn("reading_id", F.lit(50).cast("long"))
     c = reading_lines(spark, [("A", "2024-01-01 00:10", "8")], "c.csv").withColumn("reading_id", F.lit(60).cast("long"))
-    store = ReadingStore(spark, os.path.join(scratch_dir, "store"), 2, 1)
-    store.replace(a, "a")
-    store.merge(b, "b")
-    before = _rows(store)
-    store.compact()
-    assert len(store.commits()) == 1 and _rows(store) == before
-    assert store.merge(b, "b") is None and _rows(store) == before
-    store.merge(c, "c")
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), 2, 1)
+    for lines, name in ((a, "a"), (b, "2024-01-02"), (b, "2024-01-02"), (c, "c/d e")):
+        store.merge(lines, name)
     values = {r.row_key: r.measure_0 for r in store.rows().collect()}
     assert values == {"0-A1704067200": "9", "1-A1704067200": "9", "0-A1704067800": "8", "1-A1704067800": "8"}
-    reopened = ReadingStore(spark, os.path.join(scratch_dir, "store"), 2, 1)
-    assert reopened.loaded_batches() == ["a", "b", "compacted", "c"] and _rows(reopened) == _rows(store)
+    reopened = ReadingTable(spark, os.path.join(scratch_dir, "store"), 2, 1)
+    assert reopened.deliveries() == ["2024-01-02", "a", "c/d e"] and _rows(reopened) == _rows(store)
+
+
+def test_an_empty_store_and_one_without_valid_lines(spark, scratch_dir):
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), 2, 1)
+    assert store.deliveries() == [] and store.rows().count() == 0
+    store.merge(reading_lines(spark, [("", "x", "1")]), "a")
+    assert store.deliveries() == ["a"] and store.rows().count() == 0 and store.refused().count() == 1
+
+
+def test_a_strict_load_fails_and_leaves_the_store(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "store")
+    for name, rows in (("good", [("A", "2024-01-01 00:00", "1")]), ("bad", [("B", "2024-01-01 00:00", "1"), ("B", "2024-13-01 00:00", "1")])):
+        reading_lines(spark, rows).write.parquet(os.path.join(scratch_dir, name, "readings.parquet"))
+    before = store_jobs.load_reading_store(spark, os.path.join(scratch_dir, "good"), root=root, strict=True).collect()
+    with pytest.raises(Exception, match="invalid reading line 2: bad_time"):
+        store_jobs.load_reading_store(spark, os.path.join(scratch_dir, "bad"), root=root, strict=True)
+    assert _rows(ReadingTable(spark, root)) == sorted(map(tuple, before)) and len(before) == 3
+
+
+def test_local_times_across_clock_changes(spark, scratch_dir):
+    texts = ["2024-10-27 01:30", "2024-10-27 02:30", "2024-10-27 03:30", "2024-3-31 02:30", "2024-03-31 03:30", "2024-07-01 12:00"]
+    reading_lines(spark, [("A", t, str(i)) for i, t in enumerate(texts)]).write.parquet(os.path.join(scratch_dir, "readings.parquet"))
+    want = {"2024-10-27 01:30": 1729985400, "2024-10-27 02:30": 1729989000, "2024-10-27 03:30": 1729996200,
+            "2024-03-31 03:30": 1711848600, "2024-07-01 12:00": 1719828000}
+    for session_zone in ("UTC", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        try:
+            rows = store_jobs.load_store_local_time(spark, scratch_dir).where("replica = 1").selectExpr("ts_text", "row_key", "unix_seconds(ts) AS at").collect()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        # The skipped 02:30 is the same instant as 03:30, which arrived later.
+        assert {r.ts_text: r["at"] for r in rows} == want
+        assert all(r.row_key == f"1-A{r['at']}" for r in rows)
+
+
+def test_a_delivery_with_a_bad_line_is_refused_whole(spark, scratch_dir):
+    rows = [("a", "A", "2024-01-01 00:00", "1"), ("b", "A", "2024-01-01 00:00", "2"), ("b", "A", "oops", "3"), ("b", "", "oops", "4"),
+            ("c", "A", "2024-01-01 00:10", "5"), ("a", "B", "2024-01-01 00:10", "6"), (None, "C", "2024-01-01 00:10", None)]
+    lines = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "reading_id long, source_file string, sensor string, ts_text string, value string")
+    got = store_jobs.load_whole_deliveries(spark, lines, copies=1, root=scratch_dir).collect()
+    assert sorted((r.row_key, r.measure_1) for r in got) == [("0-A1704067200", "1"), ("0-A1704067800", "5"), ("0-B1704067800", "6")]
+    refused = spark.read.parquet(f"{scratch_dir}/refused_deliveries").collect()
+    assert {tuple(r) for r in refused} == {("b", 2, "bad_time"), (None, 6, "too_few_fields")}
