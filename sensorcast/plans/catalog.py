@@ -2,75 +2,19 @@
 
 from __future__ import annotations
 
+import inspect
 from importlib import resources
 
 from sensorcast.plans import forecast, profiles, readings, store, streams
 
-JOBS = {
-    "validate_readings": readings.validate_readings,
-    "reading_quality_by_file": readings.reading_quality_by_file,
-    "parse_reading_times": readings.parse_reading_times,
-    "dedup_readings": readings.dedup_readings,
-    "duplicate_conflicts": readings.duplicate_conflicts,
-    "late_readings": readings.late_readings,
-    "daily_profiles": readings.daily_profiles,
-    "daily_mean_next_day": readings.daily_mean_next_day,
-    "readings_to_profiles": readings.readings_to_profiles,
-    "closed_day_segments": readings.closed_day_segments,
-    "hot_sensor_day_profile": readings.hot_sensor_day_profile,
-    "day_coverage": readings.day_coverage,
-    "sensor_coverage": readings.sensor_coverage,
-    "approx_active_sensors_per_day": readings.approx_active_sensors_per_day,
-    "approx_value_quantiles": readings.approx_value_quantiles,
-    "meter_daily_energy": readings.meter_daily_energy,
-    "spike_readings": readings.spike_readings,
-    "reading_gaps": readings.reading_gaps,
-    "replicate_readings": store.replicate_readings,
-    "load_reading_store": store.load_reading_store,
-    "load_until_first_bad_line": store.load_until_first_bad_line,
-    "merge_reading_batches": store.merge_reading_batches,
-    "resume_reading_load": store.resume_reading_load,
-    "scan_replica": store.scan_replica,
-    "scan_replica_prefix": store.scan_replica_prefix,
-    "untag_sensors": store.untag_sensors,
-    "extract_daily_profiles": store.extract_daily_profiles,
-    "extract_closed_days": store.extract_closed_days,
-    "parse_profile_lines": profiles.parse_profile_lines,
-    "profile_line_quarantine": profiles.profile_line_quarantine,
-    "profile_means": profiles.profile_means,
-    "profile_width": profiles.profile_width,
-    "label_next_day": profiles.label_next_day,
-    "label_one_sensor": profiles.label_one_sensor,
-    "widen_profiles": profiles.widen_profiles,
-    "training_set_export": profiles.training_set_export,
-    "training_set_from_store": profiles.training_set_from_store,
-    "label_summary": forecast.label_summary,
-    "approx_label_summary": forecast.approx_label_summary,
-    "scale_label_by_max": forecast.scale_label_by_max,
-    "encode_date_factor": forecast.encode_date_factor,
-    "holdout_rows": forecast.holdout_rows,
-    "random_split": forecast.random_split,
-    "stratified_split": forecast.stratified_split,
-    "approx_stratified_split": forecast.approx_stratified_split,
-    "accuracy_metrics": forecast.accuracy_metrics,
-    "persistence_accuracy": forecast.persistence_accuracy,
-    "fit_forest": forecast.fit_forest,
-    "forest_forecast": forecast.forest_forecast,
-    "forecast_by_meter_error": forecast.forecast_by_meter_error,
-    "forecast_coming_day": forecast.forecast_coming_day,
-    "compare_forecasters": forecast.compare_forecasters,
-    "observed_vs_predicted": forecast.observed_vs_predicted,
-    "preview_predictions": forecast.preview_predictions,
-    "fit_network": forecast.fit_network,
-    "tune_network": forecast.tune_network,
-    "network_forecast": forecast.network_forecast,
-    "forecast_from_readings": forecast.forecast_from_readings,
-    "stream_quarantine": streams.stream_quarantine,
-    "stream_reading_store": streams.stream_reading_store,
-    "stream_daily_profiles": streams.stream_daily_profiles,
-    "stream_next_day_labels": streams.stream_next_day_labels,
-    "stream_closed_days": streams.stream_closed_days,
-}
+
+def _is_job(function, module) -> bool:
+    """Whether a module's own public function takes a session and a data folder."""
+    own = inspect.isfunction(function) and function.__module__ == module.__name__ and not function.__name__.startswith("_")
+    return own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+
+
+JOBS = {name: f for module in (readings, store, profiles, forecast, streams) for name, f in vars(module).items() if _is_job(f, module)}
 
 
 def reference_sql_names() -> set[str]:

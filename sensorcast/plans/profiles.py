@@ -56,9 +56,7 @@ def label_profile_files(spark: SparkSession, profiles: str, out: str) -> DataFra
     per sensor, newest day first, below ``out/training``.
     """
     split = labelling.split_data_lines(files.read_profile_files(spark, profiles))
-    labelling.quarantined_lines(split).write.parquet(f"{out}/quarantine")
-    _labelled(labelling.parse_lines(split)).write.parquet(f"{out}/days")
-    days = spark.read.parquet(f"{out}/days")
+    days = files.written(_labelled(labelling.parse_lines(_quarantined(split, out))), f"{out}/days")
     files.write_training_csv_per_sensor(days, f"{out}/training", _width(days))
     return days
 
@@ -75,34 +73,47 @@ def training_set_from_store(
     return label_profile_files(spark, f"{out}/profiles", out)
 
 
-def label_next_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def _quarantined(split: DataFrame, root: str) -> DataFrame:
+    """``split`` unchanged, after its lines with junk values were written to ``root/quarantine``."""
+    labelling.quarantined_lines(split).write.parquet(f"{root}/quarantine")
+    return split
+
+
+def label_next_day(spark: SparkSession, data_dir: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Every sensor's days labelled with the next available day's mean.
 
-    With ``out``, also writes one training CSV per sensor below ``out``
-    (``out/sensor=<id>``), newest day first, as wide as the longest profile.
+    One training CSV per sensor (``sensor=<id>``), newest day first and as wide
+    as the longest profile, is written below ``out`` (default: a new folder under
+    the checkpoint root), over existing ones only with ``mode="overwrite"``.
+    Lines with junk values go to a ``quarantine`` table under the checkpoint root.
     """
-    days = _labelled(_parsed(spark, data_dir))
-    if out is not None:
-        files.write_training_csv_per_sensor(days, out, _width(days))
+    root = work_dir(spark, "training-days")
+    days = files.written(_labelled(labelling.parse_lines(_quarantined(_split(spark, data_dir), root))), f"{root}/days")
+    files.write_training_csv_per_sensor(days, out or f"{root}/training", _width(days), mode)
     return days
 
 
 def label_one_sensor(
-    spark: SparkSession, data_dir: str, sensor: str | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, sensor: str | None = None, out: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
     """Labelled days of one meter (default: the one with the most data lines).
 
     Only that meter's lines are parsed, so junk in other meters' lines never
-    matters.  With ``out``, writes its training CSV newest day first.
+    matters.  Its training CSV, newest day first, is written to ``out`` (default:
+    a new folder under the checkpoint root), over an existing one only with
+    ``mode="overwrite"``.
     """
-    split = _split(spark, data_dir)
+    return _export_one_sensor(spark, data_dir, sensor, out, mode).select("date", "values", "average")
+
+
+def _export_one_sensor(spark: SparkSession, data_dir: str, sensor: str | None, out: str | None, mode: str) -> DataFrame:
+    """One meter's labelled days, after its training CSV was written."""
+    root, split = work_dir(spark, "training-set"), _split(spark, data_dir)
     if sensor is None:
         sensor = labelling.busiest_sensor(split)
-    mine = split.where(F.try_element_at("fields", F.lit(1)) == F.lit(sensor))
-    days = _labelled(labelling.parse_lines(mine)).select("date", "values", "average")
-    if out is not None:
-        width = _width(days)
-        files.write_training_csv(days, out, width)
+    mine = _quarantined(split.where(F.try_element_at("fields", F.lit(1)) == F.lit(sensor)), root)
+    days = files.written(_labelled(labelling.parse_lines(mine)), f"{root}/days")
+    files.write_training_csv(days, out or f"{root}/training", _width(days), mode)
     return days
 
 
@@ -117,17 +128,14 @@ def widen_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set_export(
-    spark: SparkSession, data_dir: str, sensor: str | None = None, out: str | None = None
+    spark: SparkSession, data_dir: str, sensor: str | None = None, out: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
-    """The busiest meter's training rows: position (0 = newest), date, padded values, label."""
-    split = _split(spark, data_dir)
-    if sensor is None:
-        sensor = labelling.busiest_sensor(split)
-    mine = split.where(F.try_element_at("fields", F.lit(1)) == F.lit(sensor))
-    days = _labelled(labelling.parse_lines(mine))
+    """The busiest meter's training rows: position (0 = newest), date, padded values, label.
+
+    Their CSV is written as by :func:`label_one_sensor`.
+    """
+    days = _export_one_sensor(spark, data_dir, sensor, out, mode)
     width = _width(days)
-    if out is not None:
-        files.write_training_csv(days, out, width)
     newest_first = Window.partitionBy("sensor").orderBy(F.desc("date"))
     return days.select(
         (F.row_number().over(newest_first) - 1).cast("int").alias("position"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorcast.functions.values import plain_number
 from sensorcast.operators import coverage, dedup, profiles, quantiles, validation
 from sensorcast.functions.times import SLOTS_PER_DAY, minute_fields, parsed_once
+from sensorcast.session import work_dir
 from sensorcast.sources import files
 from sensorcast.sources.tables import read_readings, spread
 
@@ -76,16 +77,23 @@ def daily_mean_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.with_next_day_mean(days)
 
 
-def readings_to_profiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Raw lines straight to one text profile per sensor and day.
+def _text_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One text profile per sensor and day from deduplicated readings."""
+    return profiles.text_day_profiles(_latest_by_day(spark, data_dir))
 
-    With ``out``, also writes the invalid lines to ``out/quarantine`` and the
-    wide CSV ``Sensor,Date,00:00,...,23:50`` to ``out/profiles``.
+
+def readings_to_profiles(spark: SparkSession, data_dir: str, out: str | None = None, mode: str = "errorifexists") -> DataFrame:
+    """Raw lines straight to one text profile per sensor and day, and to files.
+
+    Below ``out`` (default: a new folder under the checkpoint root) it writes the
+    invalid lines to ``quarantine`` and the wide CSV ``Sensor,Date,00:00,...,23:50``
+    to ``profiles``, over existing ones only with ``mode="overwrite"``.
     """
-    result = profiles.text_day_profiles(_latest_by_day(spark, data_dir))
-    if out is not None:
-        validate_readings(spark, data_dir).write.parquet(f"{out}/quarantine")
-        files.write_profiles_csv(result, f"{out}/profiles")
+    root = work_dir(spark, "reading-profiles")
+    out = out or root
+    result = files.written(_text_profiles(spark, data_dir), f"{root}/days")
+    validate_readings(spark, data_dir).write.mode(mode).parquet(f"{out}/quarantine")
+    files.write_profiles_csv(result, f"{out}/profiles", mode)
     return result
 
 

@@ -153,19 +153,21 @@ def _replica_rows(spark: SparkSession, data_dir: str, replica: int, measure: int
 
 
 def extract_daily_profiles(
-    spark: SparkSession, data_dir: str, replica: int = 1, measure: int = 0, out: str | None = None
+    spark: SparkSession, data_dir: str, replica: int = 1, measure: int = 0, out: str | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
     """One text profile of 144 slots per sensor and day from one replica and value copy.
 
-    With ``out``, also writes the wide CSV ``Sensor,Date,00:00,...,23:50``.
+    The wide CSV ``Sensor,Date,00:00,...,23:50`` is written to ``out`` (default:
+    a new folder under the checkpoint root), an existing one only with
+    ``mode="overwrite"``.
     """
     rows = parsed_once(_replica_rows(spark, data_dir, replica, measure), "ts_text", "_local")
     f = minute_fields("_local")
     slotted = rows.where(F.col("_local").isNotNull()).select("sensor", "value", f["date"].alias("date"),
                                                              f["slot"].alias("slot"))
-    result = profiles.text_day_profiles(slotted)
-    if out is not None:
-        files.write_profiles_csv(result, out)
+    root = work_dir(spark, "profile-export")
+    result = files.written(profiles.text_day_profiles(slotted), f"{root}/days")
+    files.write_profiles_csv(result, out or f"{root}/profiles", mode)
     return result
 
 

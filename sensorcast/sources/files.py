@@ -73,17 +73,25 @@ def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_profiles_csv(profiles: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write text profiles as ``Sensor,Date,00:00,...,23:50``, CRLF lines, ordered by sensor and date."""
+    """Write text profiles as ``Sensor,Date,00:00,...,23:50``, CRLF lines, ordered by sensor and date.
+
+    A field is quoted only if it holds a comma, a quote or a line break.  The
+    lines are put together here, since Spark's own writer changes line breaks
+    inside fields when lines end in CRLF.  Each file starts with the header.
+    """
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike('[",\\r\\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
     labels = slot_labels()
-    wide = profiles.selectExpr(
-        "sensor AS Sensor", "date_format(date, 'yyyy-MM-dd') AS Date",
-        *[f"values[{i}] AS `{label}`" for i, label in enumerate(labels)],
-    ).orderBy("Sensor", "Date")
-    wide.write.mode(mode).option("header", True).option("lineSep", "\r\n").option("encoding", "UTF-8").option(
-        "nullValue", ""
-    ).option("emptyValue", "").option("quote", "\u0000").option(
-        "ignoreLeadingWhiteSpace", False
-    ).option("ignoreTrailingWhiteSpace", False).csv(path)
+    slots = F.transform(F.sequence(F.lit(1), F.lit(len(labels))), lambda i: F.try_element_at("values", i))
+    fields = F.concat(F.array(F.col("sensor"), F.date_format("date", "yyyy-MM-dd")), slots)
+    line = F.array_join(F.transform(fields, field), ",")
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    header = ",".join(["Sensor", "Date", *labels]) + "\r\n"
+    ordered = profiles.select("sensor", "date", line.alias("line")).orderBy("sensor", "date")
+    ordered.select(F.when(first, F.concat(F.lit(header), "line")).otherwise(F.col("line")).alias("value")).write.mode(mode).option(
+        "lineSep", "\r\n").text(path)
 
 
 def write_training_csv(days: DataFrame, path: str, width: int, mode: str = "errorifexists") -> None:
@@ -97,6 +105,12 @@ def write_training_csv(days: DataFrame, path: str, width: int, mode: str = "erro
     wide.write.mode(mode).option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as written to ``path``, for a result that also goes into files and should be computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _training_fields(width: int) -> list[Column]:
     return [
         F.date_format("date", "yyyy-MM-dd").alias("Date"),

@@ -56,6 +56,6 @@ def test_errors_per_meter(spark):
 
 
 def test_day_profiles_shuffle_once(spark):
-    for job in (readings.daily_profiles, readings.readings_to_profiles):
+    for job in (readings.daily_profiles, readings._text_profiles):
         plan = job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1

@@ -1,6 +1,7 @@
 """Forest and network on a learnable fixture, the network's gradient and tuning."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -167,3 +168,21 @@ def test_a_network_with_dates_learns_what_all_meters_share(spark):
     errors = np.sqrt(np.mean((pairs[:, 0] - pairs[:, 1]) ** 2))
     assert errors < 0.5 * np.sqrt(np.mean((pairs[:, 0] - trained) ** 2))
     assert pairs[:, 1].min() >= 0 and pairs[:, 1].max() <= shared.max()
+
+
+def test_observed_and_predicted_days_are_ranked_by_error(spark):
+    days = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = forecast.observed_vs_predicted(spark, days).collect()
+    held_out = {(r.sensor, r.date): (r.label, r.prediction) for r in forecast.forest_forecast(spark, days).collect()}
+    assert {(r.sensor, r.date): (r.observed, r.prediction) for r in rows} == held_out
+    rows.sort(key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    order = [(-r.abs_error, r.sensor, r.date) for r in rows]
+    assert order == sorted(order) and all(r.abs_error == abs(r.observed - r.prediction) for r in rows)
+
+
+def test_forecasters_are_compared_on_the_same_days(learnable, scratch_dir):
+    learnable.write.parquet(os.path.join(scratch_dir, "labelled_days.parquet"))
+    rows = {r.model: r for r in forecast.compare_forecasters(learnable.sparkSession, scratch_dir, resamples=1).collect()}
+    assert set(rows) == {"forest", "network", "persistence"} and len({r.n for r in rows.values()}) == 1
+    assert all(r.mae <= r.rmse and r.r_squared > 0.5 for r in rows.values())

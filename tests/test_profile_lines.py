@@ -1,7 +1,11 @@
 """Wide profile lines: splitting, blanks, junk, labels and widening."""
 
+import csv
+import datetime as dt
+import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorcast.operators import labelling
@@ -50,7 +54,7 @@ def test_training_csv_prints_doubles_with_fraction(spark, scratch_dir):
     ).select(F.to_date("d").alias("date"), "values", "average")
     out = os.path.join(scratch_dir, "train")
     files.write_training_csv(days, out, 2)
-    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     lines = [x for x in text.splitlines() if x]
     assert lines[0] == "Date,V1,V2,Average"
     assert lines[1] == "2024-01-02,7.0,,0.0"
@@ -64,14 +68,14 @@ def test_profiles_csv_has_slot_header_and_crlf(spark, scratch_dir):
     prof = prof.select("sensor", F.to_date("d").alias("date"), "values")
     out = os.path.join(scratch_dir, "profiles")
     files.write_profiles_csv(prof, out)
-    raw = b"".join(open(os.path.join(out, f), "rb").read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    raw = b"".join(open(os.path.join(out, f), "rb").read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
     header, first = raw.split(b"\r\n")[:2]
     assert header.startswith(b"Sensor,Date,00:00,00:10") and header.endswith(b"23:50")
     assert first.startswith(b"S1,2024-01-01,1,")
 
 
 def _csv_lines(folder):
-    parts = sorted(f for f in os.listdir(folder) if f.endswith(".csv"))
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     text = "".join(open(os.path.join(folder, f), newline="").read() for f in parts)
     return text
 
@@ -98,3 +102,31 @@ def test_jobs_write_their_csv_files(spark, scratch_dir):
     assert rows[0].startswith("Sensor,Date,00:00,") and "\n" not in text.replace("\r\n", "")
     keys = [tuple(x.split(",")[:2]) for x in rows[1:]]
     assert keys == sorted(keys) and len(keys) > 0
+
+
+def test_fields_with_commas_quotes_and_line_breaks_come_back(spark, scratch_dir):
+    # Made-up values that a meter would not send.
+    odd = ["1,5", 'say "7"', "two\nlines", "three\r\nlines", " 41.2 ", "", None, "\r", '"'] + [None] * 135
+    rows = [(" A,1", dt.date(2024, 1, 2), odd), ("B", dt.date(2024, 1, 1), odd[::-1])]
+    out = os.path.join(scratch_dir, "profiles")
+    for _ in range(2):
+        files.write_profiles_csv(spark.createDataFrame(rows, "sensor string, date date, values array<string>"), out, mode="overwrite")
+    read = list(csv.reader(io.StringIO(_csv_lines(out), newline="")))
+    assert read[0][:3] == ["Sensor", "Date", "00:00"]
+    assert [r for r in read if r[0] != "Sensor"] == [[s, str(d), *(v or "" for v in values)] for s, d, values in rows]
+
+
+def test_exports_write_their_files_and_replace_them_on_request(spark, scratch_dir):
+    from sensorcast.plans import profiles as jobs
+    from sensorcast.plans import readings
+
+    d, out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), os.path.join(scratch_dir, "out")
+    for run in (jobs.training_set_export, jobs.label_one_sensor):
+        rows = run(spark, d, out=out, mode="overwrite").orderBy(F.desc("date")).collect()
+        text = _csv_lines(out).splitlines()
+        assert [x.split(",")[0] for x in text[1:]] == [str(r["date"]) for r in rows] and text[0].endswith(",Average")
+    with pytest.raises(Exception, match="already exists"):
+        jobs.training_set_export(spark, d, out=out)
+    readings.readings_to_profiles(spark, d, out=f"{out}-readings")
+    assert spark.read.parquet(f"{out}-readings/quarantine").count() == readings.validate_readings(spark, d).count()
+    assert _csv_lines(f"{out}-readings/profiles").startswith("Sensor,Date,00:00,")
