@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 # Phrases that name a license wherever their words stand together.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Mandatory wording, with [[optional]] and {{least-most}} replaceable words.
+# How the notices of the GNU licenses go on after their name.
+_PUBLISHED = "[[as published by the free software foundation]] [[either]] version"
+
+# Mandatory wording, with [[optional]] and {{least-most}} replaceable words; a license may have several texts.
 TEMPLATES = {
-    "mit": "released under the [[terms of the]] mit license",
-    "apache-2.0": "licensed under the [[terms of the]] apache license version 2 0",
-    "gpl-3.0": "licensed under the [[terms of the]] [[gnu]] general public license [[as published by the free software foundation]] version 3 [[0]]",
+    "mit": ("released under the [[terms of the]] mit license", "spdx license identifier mit"),
+    "apache-2.0": ("licensed under the [[terms of the]] apache license version 2 0", "spdx license identifier apache 2 0"),
+    "gpl-2.0": (f"[[licensed]] under the [[terms of the]] [[gnu]] general public license {_PUBLISHED} 2 [[0]]", "spdx license identifier gpl 2 0"),
+    "gpl-3.0": (f"[[licensed]] under the [[terms of the]] [[gnu]] general public license {_PUBLISHED} 3 [[0]]", "spdx license identifier gpl 3 0"),
+    "lgpl-2.1": (f"[[licensed]] under the [[terms of the]] [[gnu]] lesser general public license {_PUBLISHED} 2 1", "spdx license identifier lgpl 2 1"),
+    "lgpl-3.0": (f"[[licensed]] under the [[terms of the]] [[gnu]] lesser general public license {_PUBLISHED} 3 [[0]]", "spdx license identifier lgpl 3 0"),
+    "agpl-3.0": (f"[[licensed]] under the [[terms of the]] [[gnu]] affero general public license {_PUBLISHED} 3 [[0]]", "spdx license identifier agpl 3 0"),
+    "mpl-2.0": ("subject to the terms of the mozilla public license [[version]] [[v]] 2 0", "spdx license identifier mpl 2 0"),
+    "isc": (
+        "permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies", "spdx license identifier isc"),
     "cc-by-nc-4.0": "licensed under [[a]] [[the]] [[creative commons]] cc by nc 4 0 [[international]] [[license]]",
     "mit-text": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
@@ -120,7 +131,7 @@ class Matcher:
         return best
 
 
-def scan_text(text: bytes, phrases: dict[bytes, str], matchers: dict[str, Matcher]) -> tuple:
+def scan_text(text: bytes, phrases: dict[bytes, str], matchers: list[tuple[str, Matcher]]) -> tuple:
     """Word count, phrase places, and ``(label, first word, words)`` of every phrase and template found."""
     cleaned = text.translate(WORD_BYTES)
     words = cleaned.split()
@@ -137,7 +148,7 @@ def scan_text(text: bytes, phrases: dict[bytes, str], matchers: dict[str, Matche
             places.append(index)
             spans.append((label, index, phrase.count(b" ") + 1))
     base = {s[0] for s in spans}
-    for label, matcher in matchers.items():
+    for label, matcher in matchers:
         if matcher.needed not in cleaned:
             continue
         i, first = 0, matcher.first_words
@@ -162,7 +173,7 @@ RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word lo
           "spans array<struct<label: string, first_word: long, n_words: long>>")
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """License wording in every whole text of ``doc_id, text``.
 
     ``n_base`` counts the places of ``phrases``; ``spans`` lists them and every
@@ -177,7 +188,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sought = {" ".join(p.split()).encode(): label for p, label in phrases.items()}
-        matchers = {label: Matcher(markup) for label, markup in templates.items()}
+        matchers = [(label, Matcher(m)) for label, texts in templates.items() for m in ([texts] if isinstance(texts, str) else texts)]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

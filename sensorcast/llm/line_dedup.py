@@ -100,12 +100,13 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return fresh.groupBy(*DOC).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``docs`` with later copies of repeated passages cut from ``text``, and ``cut_lines`` added.
+def drop_repeated_lines(docs: DataFrame, min_words: int = 50, ranges: str | None = "cut_lines") -> DataFrame:
+    """``docs`` with later copies of repeated passages cut from ``text``, and the column ``ranges`` added.
 
     A passage is a run of whole lines with at least ``min_words`` words in all;
     it may repeat inside one text.  Its first copy stays, in order of
-    ``doc_id`` and line.  ``cut_lines`` lists the removed ranges (from, up to).
+    ``doc_id`` and line.  ``ranges`` lists the removed lines (from, up to); with
+    None there is no such column.
 
     Rows with a null id or text stay as they are, and their lines do not count.
     Rows with the same id and text are one document, and all get its cuts.
@@ -121,4 +122,4 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
             x, end(i) + 1, F.coalesce(F.get(cut, i)["start"], F.size(x)) - end(i)))
 
     text = F.when(cut.isNull(), docs["text"]).otherwise(F.array_join(F.flatten(let(lines, between)), "\n"))
-    return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "cut_lines"), cut.alias("cut_lines"))
+    return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != ranges), *([cut.alias(ranges)] if ranges else []))

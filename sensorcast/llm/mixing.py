@@ -68,12 +68,14 @@ def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict:
     return {r["source"]: max(1, r["n"]) ** power for r in sizes}
 
 
-def mix_sources(docs: DataFrame, weights: dict, block_chars: int = 100_000, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict, blocks: int = 1 << 16, seed: int = 17, block_chars: int | None = None) -> DataFrame:
     """``doc_id, source, block, slot, place``: read in order of ``slot, place``, the sources mix to ``weights``.
 
-    Documents of a source are shuffled by a seeded hash and cut into blocks of
-    about ``block_chars`` characters; the fair schedule gives each block its
-    slot.  Every document appears once.  When a source runs dry its slots stay
+    Documents of a source are shuffled by a seeded hash and cut into blocks, and
+    the fair schedule gives each block its slot.  The whole corpus makes about
+    ``blocks`` blocks, and one more for each source, whatever its size, so that
+    the schedule on the Spark driver takes a fraction of a second; or give a
+    block's size as ``block_chars``.  Every document appears once.  When a source runs dry its slots stay
     empty, and the others go on in their own ratio.
 
     A null text has no characters.  A null source is a source of its own.
@@ -82,9 +84,10 @@ def mix_sources(docs: DataFrame, weights: dict, block_chars: int = 100_000, seed
     """
     amount = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     rows = docs.select("doc_id", "source", amount.alias("chars"), F.xxhash64(F.lit(seed), "doc_id").alias("place"))
-    blocks = {r["source"]: r["n"] // block_chars + 1 for r in rows.groupBy("source").agg(F.sum("chars").alias("n")).collect()}
+    sizes = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.sum("chars").alias("n")).collect()}
+    block_chars = block_chars or 1 + sum(sizes.values()) // blocks
     least = min(weights.values(), default=1)
-    slots = _slot_table(docs.sparkSession, fair_slots({s: weights.get(s, least) for s in blocks}, blocks))
+    slots = _slot_table(docs.sparkSession, fair_slots({s: weights.get(s, least) for s in sizes}, {s: n // block_chars + 1 for s, n in sizes.items()}))
     placed = running_total(rows, "source", "chars", "place", "doc_id", "before")
     return (
         placed.withColumn("block", F.floor(F.col("before") / block_chars))
@@ -96,8 +99,9 @@ def mix_sources(docs: DataFrame, weights: dict, block_chars: int = 100_000, seed
 def in_mixed_order(docs: DataFrame, mixed: DataFrame, slot: str | None = None) -> DataFrame:
     """The rows of ``docs`` in the order of the mix: sorted across partitions and inside each.
 
-    With ``slot``, a column of that name keeps each row's slot for later steps.
+    With ``slot``, a column of that name keeps each row's slot for later steps;
+    it takes the place of one that ``docs`` may have.
     """
     order = mixed.select(F.col("doc_id").alias("_id"), F.col("slot").alias("_slot"), F.col("place").alias("_place")).dropDuplicates(["_id"])
-    ordered = docs.join(order, docs["doc_id"].eqNullSafe(order["_id"])).orderBy("_slot", "_place")
-    return ordered.select(*(docs[c] for c in docs.columns), *([order["_slot"].alias(slot)] if slot else []))
+    ordered = docs.join(order, docs["doc_id"].eqNullSafe(order["_id"])).orderBy(order["_slot"], order["_place"])
+    return ordered.select(*(docs[c] for c in docs.columns if c != slot), *([order["_slot"].alias(slot)] if slot else []))

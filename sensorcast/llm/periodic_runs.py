@@ -121,5 +121,5 @@ def report_runs(found: DataFrame) -> DataFrame:
     lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
     return found.withColumn("top", top).select(
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
-        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

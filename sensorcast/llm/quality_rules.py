@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from sensorcast.llm.common import let
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-PLACE_BITS = 28
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in a is that for it was on with be this are as by or "
@@ -47,12 +46,10 @@ def _in_repeated_windows(words: Column) -> Column:
         return F.slice(F.zip_with(pairs, later(2), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.size(hashes) - 2)
 
     def covered(hashes: Column) -> Column:
-        # Sorted numbers of 36 hash bits and the place put equal windows side by side.
-        place = F.lit((1 << PLACE_BITS) - 1)
-        ordered = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseOR(place).bitwiseXOR(place).bitwiseOR(i)))
-        both = lambda a, b: F.when(F.shiftright(a.bitwiseXOR(b), PLACE_BITS) == 0, F.array(a.bitwiseAND(place).cast("int"), b.bitwiseAND(place).cast("int")))
-        neighbours = let(ordered, lambda o: F.array_compact(F.zip_with(o, F.slice(o, F.lit(2), F.size(o)), both)))
-        equal = F.filter(neighbours, lambda n: F.get(hashes, n[0]) == F.get(hashes, n[1]))
+        # Sorted by hash, then place, equal windows stand side by side.
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+        both = lambda a, b: F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"]))
+        equal = let(ordered, lambda o: F.array_compact(F.zip_with(o, F.slice(o, F.lit(2), F.size(o)), both)))
         starts = F.sort_array(F.array_distinct(F.flatten(equal)))
         steps = let(starts, lambda s: F.transform(s, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(s, i + 1) - p, F.lit(3)))))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)

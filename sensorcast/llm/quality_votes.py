@@ -119,19 +119,23 @@ def _map_counts(rows: DataFrame, schema: str, finish) -> DataFrame:
 
 
 def train_voters(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, dimensions: int = 32, neighbours: int = 7) -> Voters:
-    """Fit on at most ``max_labelled`` labelled documents, picked by a hash of their id, none of them held out."""
+    """Fit on at most ``max_labelled`` labelled documents, picked by a hash of their id, none of them held out.
+
+    An id counts once: with one of its labels, if they differ, and the first of
+    its texts in sort order.  Without any label to learn from, every text scores 0.5.
+    """
     sample = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & learnable(F.col("doc_id"))).select(
-        F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("quality")).dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(max_labelled)
+        F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("quality")).groupBy("_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("_id"), "_id").limit(max_labelled)
     # The labelled side has at most ``max_labelled`` rows.
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "quality")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
+    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select("doc_id", "text", "quality")
 
     def finish(part: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
         rows = [c.astype("<u4").tobytes() for c in counts]
         return pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(rows, pa.binary())], ["doc_id", "quality", "counts"])
 
     rows = sorted((r["doc_id"], r["quality"], bytes(r["counts"])) for r in _map_counts(texts, "doc_id long, quality double, counts binary", finish).toLocalIterator())
-    if not rows:
-        raise ValueError("no labelled documents to learn from")
+    rows = rows or [(None, 0.5, bytes(4 * TERMS))]
     labels, counts = np.array([q for _, q, _ in rows]), np.empty((len(rows), TERMS), np.float32)
     while rows:  # frees each row as it is copied
         _, _, row = rows.pop()

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorcast.llm.common import cut_lineage
+from sensorcast.llm.common import cut_lineage, free_name, stored
 from sensorcast.llm.components import connected_components
 
 HASH_SEED = 42
@@ -49,23 +49,20 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _segment_counts(bits: Column) -> Column:
-    """The number of ones in each of the 16 four-bit segments, packed four bits each."""
-    odd, low = F.lit(0x5555555555555555), F.lit(0x3333333333333333)
-    shifted = F.shiftrightunsigned(bits, 1)
+    """The number of ones in each of the 32 two-bit segments, packed two bits each."""
+    odd, shifted = F.lit(0x5555555555555555), F.shiftrightunsigned(bits, 1)
     one, two = bits.bitwiseXOR(shifted).bitwiseAND(odd), bits.bitwiseAND(shifted).bitwiseAND(odd)
-    pairs = one.bitwiseOR(F.shiftleft(two, 1))
-    return pairs.bitwiseAND(low) + F.shiftrightunsigned(pairs, 2).bitwiseAND(low)
+    return one.bitwiseOR(F.shiftleft(two, 1))
 
 
 def _next_cells(cell: Column) -> Column:
-    """The cell itself and those one count away in one segment (counts are 0 to 4)."""
+    """The cell itself and those one count away in one segment (counts are 0, 1 and 2)."""
     def near(segment: Column) -> Column:
-        unit = F.call_function("shiftleft", F.lit(1).cast("long"), 4 * segment)
-        count = F.call_function("shiftrightunsigned", cell, 4 * segment).bitwiseAND(F.lit(15).cast("long"))
-        return F.array(F.when(count < 4, cell.bitwiseXOR(count * unit).bitwiseOR((count + 1) * unit)),
-                       F.when(count > 0, cell.bitwiseXOR(count * unit).bitwiseOR((count - 1) * unit)))
+        count = F.call_function("shiftrightunsigned", cell, 2 * segment).bitwiseAND(F.lit(3).cast("long"))
+        turned = lambda bits: cell.bitwiseXOR(F.call_function("shiftleft", F.lit(bits).cast("long"), 2 * segment))
+        return F.array(F.when(count < 2, turned(1)), F.when(count > 0, turned(3)))
 
-    return F.array_append(F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(15)), near))), cell)
+    return F.array_append(F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(31)), near))), cell)
 
 
 def linked_fingerprints(classes: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -110,6 +107,14 @@ def hex_digits(bits: Column) -> Column:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id names their group; rows without an id stay."""
-    others = simhash_groups(docs, shingle_words, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
-    return docs.join(others, docs["doc_id"] == others["_id"], "left_anti")
+    """The first row of each group of near duplicates, with all columns.
+
+    Rows are numbered and written once, and their numbers decide: repeated rows
+    lose all but one, different texts under one id are judged each by itself, and
+    rows without an id count like any other.
+    """
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_bits)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(row))
+    return rows.join(others, row, "left_anti").select(*docs.columns)

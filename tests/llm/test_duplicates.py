@@ -59,10 +59,18 @@ def test_grid_join_finds_every_pair_within_the_bit_distance(spark, max_bits):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     same = " ".join(made_up_words(1, 80))
-    docs = spark.createDataFrame([(3, same, "x"), (1, same, "y"), (2, "quite another", None), (None, same, "z")], TEXT + ", component_id string")
+    docs = spark.createDataFrame([(3, same, "x"), (1, same, "x"), (2, "quite another", None), (None, same, "x")], TEXT + ", component_id string")
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["component_id"] or "" for r in kept.collect()) == ["", "y", "z"]
+    assert sorted((r["text"], r["component_id"]) for r in kept.collect()) == sorted([(same, "x"), ("quite another", None)])
+
+
+def test_no_text_is_lost_to_shared_or_missing_ids(spark):
+    a, b, c = (" ".join(made_up_words(seed, 60)) for seed in (5, 6, 7))
+    rows = [(1, a, 0), (1, a, 0), (5, a, 0), (5, b, 0), (None, c, 0), (None, c, 0), (None, b, 0), (None, None, 0), (7, "", 0)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, TEXT + ", row int")).collect()
+    assert sorted(r["text"] or "" for r in kept) == sorted(["", a, b, c])
+    assert simhash.keep_one_of_each_group(spark.createDataFrame([], TEXT)).count() == 0
 
 
 @pytest.mark.parametrize("least", [1, 6, 15])
@@ -85,6 +93,8 @@ def test_line_dedup_leaves_odd_rows_and_other_columns(spark):
     want = [(1, passage, 5), (1, passage, 5), (2, "own start", 6), (None, passage, 7), (3, None, 8), (4, "", 9)]
     assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, want))
     assert line_dedup.drop_repeated_lines(spark.createDataFrame([], TEXT)).count() == 0
+    own = line_dedup.drop_repeated_lines(spark.createDataFrame([(1, passage, "mine")], TEXT + ", cut_lines string"), ranges=None)
+    assert own.first()["cut_lines"] == "mine"
 
 
 def test_repeated_rows_lose_a_passage_of_many_short_lines(spark):

@@ -44,6 +44,25 @@ def test_quality_votes_rank_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in empty)
 
 
+def test_without_labels_every_text_scores_one_half(spark):
+    docs = spark.createDataFrame([(1, "some text"), (1, "some other text"), (2, None)], TEXT)
+    none = quality_votes.train_voters(docs, spark.createDataFrame([(9, 1), (2, None)], "doc_id long, quality int"))
+    assert [r["score"] for r in quality_votes.score_quality(docs, none).collect()] == [0.5] * 3
+    repeated = spark.createDataFrame([(i % 3, f"text {i}") for i in range(30)], TEXT)
+    model = quality_votes.train_voters(repeated, spark.createDataFrame([(i, i % 2) for i in (0, 1, 2, 0)], "doc_id long, quality int"))
+    assert len(model.labels) <= 3
+
+
+def test_a_very_long_text_and_empty_tables(spark):
+    long = "over and over it goes the same way\n" * 30_000
+    docs = spark.createDataFrame([(1, long)], TEXT)
+    r = quality_rules.measure_quality(docs).first()
+    assert (r["n_words"], r["n_repeat_words"], r["n_dup_lines"]) == (240_000, 240_000, 29_999)
+    assert license_scan.scan_licenses(docs).first()["n_words"] == 240_000
+    empty = docs.limit(0)
+    assert quality_rules.measure_quality(empty).count() == license_scan.scan_licenses(empty).count() == 0
+
+
 @pytest.mark.parametrize(("text", "labels", "places"), [
     ("Released under the MIT License.", "mit", 1),
     ("x Licensed under the terms of the Apache License, Version 2.0!", "apache,apache-2.0", 1),
@@ -51,6 +70,14 @@ def test_quality_votes_rank_held_out_documents(spark):
     ("licensed under the GNU General Public License as published by the Free Software Foundation, version 3", "gpl,gpl-3.0", 1),
     ("licensed under the GNU General Public License as published by nobody, version 3", "gpl", 1),
     ("Licensed under CC BY-NC 4.0.", "cc-by-nc-4.0", 0),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, "
+     "either version 3 of the License, or (at your option) any later version.", "gpl,gpl-3.0", 1),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License", "gpl,gpl-2.0", 1),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1", "gpl,lgpl-2.1", 1),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0", 0),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "isc", 0),
+    ("# SPDX-License-Identifier: MIT", "mit", 0), ("// SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3.0", 0),
     ("mit licenses, permit license, MIT\nLICENSE mit license", "mit", 2),
     (None, "", 0), ("", "", 0),
 ])
