@@ -17,7 +17,7 @@ def filter_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without later copies of passages, and ``n_chars`` to match."""
-    cut = line_dedup.drop_repeated_lines(docs).drop("cut_lines")
+    cut = line_dedup.drop_repeated_lines(docs, ranges=None)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
