@@ -51,10 +51,38 @@ def numeric_day_profiles(latest: DataFrame) -> DataFrame:
     aggregate with map-side partial aggregation (each slot holds one row).
     """
     grid = latest.where(F.col("slot").isNotNull()).select("sensor", "date", "slot", plain_number("value").alias("x"))
+    return _pivot_slots(grid, F.count(F.lit(1)).cast("int").alias("n_slots"))
+
+
+def _pivot_slots(grid: DataFrame, *counts: Column) -> DataFrame:
+    """``sensor, date, values`` from rows of ``sensor, date, slot, x``, and further aggregates of a day's rows."""
     slots = [F.expr(f"max(CASE WHEN slot = {i} THEN x END) AS _s{i}") for i in range(SLOTS_PER_DAY)]
-    agg = grid.groupBy("sensor", "date").agg(F.count(F.lit(1)).cast("int").alias("n_slots"), *slots)
+    agg = grid.groupBy("sensor", "date").agg(*counts, *slots)
     values = F.expr("array(" + ", ".join(f"_s{i}" for i in range(SLOTS_PER_DAY)) + ")")
-    return agg.select("sensor", "date", values.alias("values"), "n_slots")
+    return agg.select("sensor", "date", values.alias("values"), *(c for c in agg.columns if c not in ("sensor", "date") and not c.startswith("_s")))
+
+
+def gap_filled_profiles(latest: DataFrame, longest: int = 6) -> DataFrame:
+    """``sensor, date, values array<double>, n_interpolated``: day profiles whose short gaps lie on a straight line.
+
+    A gap of at most ``longest`` slots between two numbers of a sensor is filled,
+    across midnight too; longer ones stay null.  A day needs a number of its own.
+    The window runs over a sensor's numbers on the 10-minute grid, whose count
+    is bounded by the span of days however often the sensor reports.
+    """
+    grid = latest.where(F.col("slot").isNotNull()).select(
+        "sensor", (F.unix_date("date").cast("long") * SLOTS_PER_DAY + F.col("slot")).alias("at"), plain_number("value").alias("x"))
+    after = Window.partitionBy("sensor").orderBy("at")
+    numbers = grid.where("x is not null").withColumns({"next_at": F.lead("at").over(after), "next_x": F.lead("x").over(after)})
+    gap = F.col("next_at") - F.col("at")
+    until = F.when(gap - 1 <= longest, F.col("next_at") - 1).otherwise(F.col("at"))
+    placed = numbers.select("sensor", "at", "x", "next_x", gap.alias("gap"), F.explode(F.sequence("at", F.coalesce(until, "at"))).alias("k"))
+    step = F.col("k") - F.col("at")
+    filled = placed.select(
+        "sensor", F.date_from_unix_date(F.floor(F.col("k") / SLOTS_PER_DAY).cast("int")).alias("date"), F.pmod("k", F.lit(SLOTS_PER_DAY)).cast("int").alias("slot"),
+        F.when(step == 0, F.col("x")).otherwise(F.col("x") + (F.col("next_x") - F.col("x")) * step / F.col("gap")).alias("x"), (step > 0).alias("made"))
+    days = _pivot_slots(filled, F.count_if("made").cast("int").alias("n_interpolated"), F.count_if(~F.col("made")).alias("n_own"))
+    return days.where("n_own > 0").drop("n_own")
 
 
 def text_day_profiles(latest: DataFrame) -> DataFrame:

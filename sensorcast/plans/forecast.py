@@ -6,8 +6,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.operators import features, metrics, network, quantiles, sampling
@@ -16,7 +19,7 @@ from sensorcast.plans.profiles import label_profile_files
 from sensorcast.session import checkpoint_root, work_dir
 from sensorcast.sources import files
 from sensorcast.sources.store import position_by
-from sensorcast.sources.tables import read_labelled_days, spread
+from sensorcast.sources.tables import read_if_written, read_labelled_days, spread
 
 log = logging.getLogger(__name__)
 
@@ -124,16 +127,58 @@ def forecast_by_meter_error(spark: SparkSession, data_dir: str, seed: int = 42)
     return metrics.accuracy(scored, pred="prediction", obs="label", with_count=True, keys=("sensor",))
 
 
+def _with_newest(days: DataFrame) -> DataFrame:
+    """The training frame with each sensor's ``newest`` date, whose label is a placeholder."""
+    return forest_ops.training_frame(days).join(days.groupBy("sensor").agg(F.max("date").alias("newest")), "sensor")
+
+
+def _fit_on_known(frame: DataFrame, seed: int):
+    known = frame.where(F.col("date") < F.col("newest")).drop("newest")
+    if known.isEmpty():
+        raise ValueError("no day has a known next day to learn from: every meter has a single day")
+    return forest_ops.fit_forest(forest_ops.canonical_order(known), seed)
+
+
+def fit_day_forecaster(spark: SparkSession, data_dir: str, path: str, seed: int = 42) -> None:
+    """Fit a forest on all labelled days whose next day is known and save it at ``path``, unless one is there."""
+    try:
+        RandomForestRegressionModel.load(path)
+    except (Py4JJavaError, AnalysisException):
+        _fit_on_known(_with_newest(_days(spark, data_dir)), seed).save(path)
+
+
 def forecast_coming_day(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Each meter's mean on the day after its newest one, by a forest fitted on all days whose next day is known."""
-    days = _days(spark, data_dir)
-    newest = days.groupBy("sensor").agg(F.max("date").alias("newest"))
-    frame = forest_ops.training_frame(days).join(newest, "sensor")
-    known = frame.where(F.col("date") < F.col("newest")).drop("newest")
-    model = forest_ops.fit_forest(forest_ops.canonical_order(known), seed)
+    frame = _with_newest(_days(spark, data_dir))
+    model = _fit_on_known(frame, seed)
     return model.transform(frame.where(F.col("date") == F.col("newest"))).select("sensor", "date", "prediction")
 
 
+def backtest_by_week(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each week's days forecast by a forest trained on the labels that were known before its Monday.
+
+    A label is known on the meter's next later day; newest days, whose labels are
+    placeholders, take no part.  Logs the error metrics of each week.
+    """
+    checkpoint_root(spark)
+    days = _days(spark, data_dir)
+    dates = days.select("sensor", "date").distinct()
+    known = dates.withColumn("known_on", F.lead("date").over(Window.partitionBy("sensor").orderBy("date"))).where("known_on is not null")
+    frame = forest_ops.training_frame(days).join(known, ["sensor", "date"]).withColumn("week", F.date_trunc("week", "date").cast("date")).checkpoint()
+    path, first_known = work_dir(spark, "backtest"), frame.agg(F.min("known_on")).first()[0]
+    # One forest for each week of the table's span.
+    for (week,) in frame.select("week").where(F.col("week") > F.lit(first_known)).distinct().orderBy("week").collect():
+        train = frame.where(F.col("known_on") < F.lit(week))
+        model = forest_ops.fit_forest(forest_ops.canonical_order(train.select("sensor", "date", "label", "features")), seed)
+        scored = model.transform(frame.where(F.col("week") == F.lit(week)))
+        scored.select("week", "sensor", "date", "label", "prediction", F.lit(train.count()).cast("long").alias("n_train")).write.mode("append").parquet(path)
+    tested = read_if_written(spark, path, "week date, sensor string, date date, label double, prediction double, n_train long")
+    if log.isEnabledFor(logging.INFO):
+        for row in metrics.accuracy(tested, pred="prediction", obs="label", with_count=True, keys=("week",)).orderBy("week").collect():
+            log.info("%s", row)
+    return tested
+
+
 def forecast_from_profile_files(spark: SparkSession, profiles: str, seed: int = 42, out: str | None = None) -> DataFrame:
     """From a folder of wide profile files to the forest's predictions on held-out days.
 

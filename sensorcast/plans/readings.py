@@ -111,6 +111,23 @@ def hot_sensor_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.slot_means(_latest_by_day(spark, data_dir))
 
 
+def total_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load of all meters together in each 10-minute interval, each meter counting with its mean reading there."""
+    loads = profiles.slot_means(_latest_by_day(spark, data_dir))
+    start = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400 + F.col("slot") * 600)
+    return loads.groupBy("date", "slot").agg(F.count("*").alias("meters"), F.sum("slot_mean").alias("total")).select(
+        start.alias("slot_start"), "meters", "total")
+
+
+def training_days_gap_filled(spark: SparkSession, data_dir: str, longest: int = 6) -> DataFrame:
+    """Day profiles with gaps of up to ``longest`` slots filled in, labelled with the next available day's mean reading."""
+    days = profiles.gap_filled_profiles(_latest(spark, data_dir), longest)
+    numbers = F.filter("values", lambda v: v.isNotNull())
+    mean = F.aggregate(numbers, F.lit(0.0), lambda total, v: total + v) / F.size(numbers)
+    return profiles.with_next_day_mean(days.withColumn("mean", mean), "mean").select(
+        "sensor", "date", "values", "n_interpolated", F.col("next_day_mean").alias("average"))
+
+
 def day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and day: grid slots present, off-grid minutes, complete, closed."""
     return coverage.day_coverage(_valid(spark, data_dir))
