@@ -18,6 +18,7 @@ SYMBOLS = 64
 REPEATS = SYMBOLS * SYMBOLS
 TERMS = REPEATS + 1
 MAX_LABELLED = 6_000
+PARTS = 64
 
 
 def _symbol_table() -> bytes:
@@ -128,7 +129,8 @@ def train_voters(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
         F.col("doc_id").alias("_id"), F.col("quality").cast("double").alias("quality")).groupBy("_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("_id"), "_id").limit(max_labelled)
     # The labelled side has at most ``max_labelled`` rows.
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
-    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select("doc_id", "text", "quality")
+    # In many partitions, since the Spark driver takes the counts of one partition at a time.
+    texts = texts.repartition(PARTS, "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select("doc_id", "text", "quality")
 
     def finish(part: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
         rows = [c.astype("<u4").tobytes() for c in counts]
