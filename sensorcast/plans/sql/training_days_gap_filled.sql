@@ -13,16 +13,16 @@ latest AS (
   FROM valid GROUP BY sensor, ts
 ),
 numbers AS (
-  SELECT sensor, CAST(epoch(ts) AS BIGINT) // 600 AS at, CASE WHEN regexp_full_match(trim(value, ' '||chr(9)||chr(10)||chr(13)), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  SELECT sensor, CAST(epoch(ts) AS BIGINT) // 600 AS tick, CASE WHEN regexp_full_match(trim(value, ' '||chr(9)||chr(10)||chr(13)), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
      THEN CAST(trim(value, ' '||chr(9)||chr(10)||chr(13)) AS DOUBLE) END AS x FROM latest WHERE minute(ts) % 10 = 0
 ),
 own AS (
-  SELECT *, lead(at) OVER w AS next_at, lead(x) OVER w AS next_x FROM numbers WHERE x IS NOT NULL WINDOW w AS (PARTITION BY sensor ORDER BY at)
+  SELECT *, lead(tick) OVER w AS next_at, lead(x) OVER w AS next_x FROM numbers WHERE x IS NOT NULL WINDOW w AS (PARTITION BY sensor ORDER BY tick)
 ),
 filled AS (
-  SELECT sensor, at AS k, x, 0 AS made FROM own
+  SELECT sensor, tick AS k, x, 0 AS made FROM own
   UNION ALL
-  SELECT sensor, at + i, x + (next_x - x) * i / (next_at - at), 1 FROM own CROSS JOIN range(1, 7) r(i) WHERE next_at - at <= 7 AND i < next_at - at
+  SELECT sensor, tick + i, x + (next_x - x) * i / (next_at - tick), 1 FROM own CROSS JOIN range(1, 7) r(i) WHERE next_at - tick <= 7 AND i < next_at - tick
 ),
 days AS (
   SELECT sensor, k // 144 AS day, map_from_entries(list((k % 144, x))) AS slots, CAST(sum(made) AS INTEGER) AS n_interpolated, avg(x) AS mean
