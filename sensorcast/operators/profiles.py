@@ -85,6 +85,26 @@ def gap_filled_profiles(latest: DataFrame, longest: int = 6) -> DataFrame:
     return days.where("n_own > 0").drop("n_own")
 
 
+def changed_days(valid: DataFrame) -> DataFrame:
+    """``sensor, date, n_slots, day_mean, next_day_mean, change`` of the days that new lines change.
+
+    ``valid`` holds valid lines, old and new, told apart by ``is_new``.  ``change``
+    is ``new`` for a day without old lines on the grid, ``changed`` if a slot was
+    filled or got another number, and ``label`` if only the next day's mean may
+    differ.  All other days keep both means.
+    """
+    old = ~F.col("is_new")
+    slots = valid.where(F.col("slot").isNotNull()).groupBy("sensor", "date", "slot").agg(
+        F.max_by("value", "reading_id").alias("now"), F.max_by("value", F.when(old, F.col("reading_id"))).alias("before"), F.bool_or(old).alias("had"))
+    number = lambda text: F.coalesce(plain_number(text), F.lit(0.0))
+    grid = slots.select("sensor", "date", "slot", number("now").alias("x"), "had", (~F.col("had") | (number("now") != number("before"))).alias("touched"))
+    days = _pivot_slots(grid, F.count("*").cast("int").alias("n_slots"), F.bool_or("had").alias("had"), F.bool_or("touched").alias("touched"))
+    labelled = with_next_day_mean(days.withColumn("day_mean", day_mean(F.col("values"))))
+    next_touched = F.lead("touched").over(Window.partitionBy("sensor").orderBy("date"))
+    change = F.when(~F.col("had"), "new").when(F.col("touched"), "changed").when(next_touched, "label")
+    return labelled.select("sensor", "date", "n_slots", "day_mean", "next_day_mean", change.alias("change")).where("change is not null")
+
+
 def text_day_profiles(latest: DataFrame) -> DataFrame:
     """``sensor, date, values array<string>, n_filled``: value text unchanged."""
     p = slot_profiles(latest, F.col("value"))

@@ -9,9 +9,9 @@ from sensorcast.plans import forecast, profiles, readings, store, streams
 
 
 def _is_job(function, module) -> bool:
-    """Whether a module's own public function takes a session and a data folder."""
+    """Whether a module's own public function needs a session and a data folder, and nothing else."""
     own = inspect.isfunction(function) and function.__module__ == module.__name__ and not function.__name__.startswith("_")
-    return own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    return own and [p.name for p in inspect.signature(function).parameters.values() if p.default is p.empty] == ["spark", "data_dir"]
 
 
 JOBS = {name: f for module in (readings, store, profiles, forecast, streams) for name, f in vars(module).items() if _is_job(f, module)}

@@ -128,6 +128,18 @@ def training_days_gap_filled(spark: SparkSession, data_dir: str, longest: int =
         "sensor", "date", "values", "n_interpolated", F.col("next_day_mean").alias("average"))
 
 
+def refresh_training_days(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """The days whose mean or label the new lines among ``lines`` (``is_new``) change, with their new values.
+
+    They are written by month below ``out`` (default: a new folder under the
+    checkpoint root), to be put over the same days of a stored training set.
+    """
+    out = out or f"{work_dir(spark, 'changed-days')}/days"
+    changed = profiles.changed_days(validation.valid_readings(lines.select("reading_id", "sensor", "ts_text", "value", "is_new")))
+    changed.withColumn("month", F.date_format("date", "yyyy-MM")).write.partitionBy("month").parquet(out)
+    return spark.read.schema(changed.schema).parquet(out)
+
+
 def day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and day: grid slots present, off-grid minutes, complete, closed."""
     return coverage.day_coverage(_valid(spark, data_dir))

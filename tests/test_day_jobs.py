@@ -32,6 +32,24 @@ def test_the_load_of_a_day_adds_up_to_its_energy(spark):
     assert curve == pytest.approx({d: t for d, t in total.items() if t is not None})
 
 
+def test_changed_days_over_the_old_ones_give_all_days(spark, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "readings.parquet"))
+    cut = lines.approxQuantile("reading_id", [0.9], 0.0)[0]
+    lines.where(F.col("reading_id") < cut).write.parquet(os.path.join(scratch_dir, "readings.parquet"))
+    rows = lambda df: {(r.sensor, r.date): (r.n_slots, r.day_mean, r.next_day_mean) for r in df.collect()}
+    old, new = rows(readings.daily_mean_next_day(spark, scratch_dir)), rows(readings.daily_mean_next_day(spark, sf_dir("sf0.01")))
+    changed = readings.refresh_training_days(spark, lines.withColumn("is_new", F.col("reading_id") >= cut))
+    assert {**old, **rows(changed)} == new and 0 < changed.count() < len(new)
+    assert {(r.sensor, r.date) for r in changed.where("change = 'new'").collect()} == set(new) - set(old)
+
+
+def test_a_repeated_number_changes_no_day(spark, scratch_dir):
+    rows = [("A", "2024-01-01 00:00", "1"), ("A", "2024-01-02 00:00", "2"), ("A", "2024-01-04 00:00", "3"),
+            ("A", "2024-01-04 00:00", "3.0"), ("A", "2024-01-02 00:00", "5"), ("B", "2024-01-01 00:00", "ERR")]
+    got = readings.refresh_training_days(spark, reading_lines(spark, rows).withColumn("is_new", F.col("reading_id") > 3)).collect()
+    assert {(r.sensor, r.date.day, r.change) for r in got} == {("A", 1, "label"), ("A", 2, "changed"), ("B", 1, "new")}
+
+
 def test_a_week_is_forecast_from_what_was_known_before(spark, scratch_dir):
     days = spark.read.parquet(os.path.join(sf_dir("sf0.01"), "labelled_days.parquet"))
     cut = dt.date(2024, 11, 1)
