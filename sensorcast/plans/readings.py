@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.values import plain_number
-from sensorcast.operators import coverage, dedup, profiles, quantiles, validation
+from sensorcast.operators import clusters, coverage, dedup, profiles, quantiles, validation
 from sensorcast.functions.times import SLOTS_PER_DAY, minute_fields, parsed_once
 from sensorcast.session import work_dir
 from sensorcast.sources import files
@@ -186,12 +186,15 @@ def spike_readings(spark: SparkSession, data_dir: str, factor: float = 10) -> Da
 
     Every delivery counts, so leaving out the listed ids cannot bring back an
     older spike.  The median is taken over counts of equal values, which keeps
-    a busy meter's share of the work small.
+    a busy meter's share of the work small.  They are written before the join,
+    and the spikes are shuffled after it, so that Spark can split the lines of a
+    busy meter over several tasks.
     """
     lines = _valid(spark, data_dir).select("sensor", "date", "reading_id", plain_number("value").alias("x")).where(F.col("x") > 0)
-    typical = lines.groupBy("sensor", "x").agg(F.count("*").alias("n")).groupBy("sensor").agg(
-        F.percentile("x", F.lit(0.5), F.col("n")).alias("typical"))
-    return lines.join(typical, "sensor").where(F.col("x") > factor * F.col("typical")).groupBy("sensor", "date").agg(
+    typical = files.written(lines.groupBy("sensor", "x").agg(F.count("*").alias("n")).groupBy("sensor").agg(
+        F.percentile("x", F.lit(0.5), F.col("n")).alias("typical")), work_dir(spark, "typical-readings"))
+    spikes = lines.join(typical, "sensor").where(F.col("x") > factor * F.col("typical"))
+    return spikes.repartition("sensor", "date").groupBy("sensor", "date").agg(
         F.first("typical").alias("typical"), F.count("*").alias("spikes"), F.max("x").alias("highest"),
         F.sort_array(F.collect_list("reading_id")).alias("reading_ids"))
 
@@ -203,3 +206,9 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.withColumn("next", following).where(F.col("next") > F.col("slot") + 1).select(
         "sensor", F.timestamp_seconds((F.col("slot") + 1) * 600).alias("gap_start"),
         F.timestamp_seconds(F.col("next") * 600).alias("gap_end"), (F.col("next") - F.col("slot") - 1).alias("missing_slots"))
+
+
+def group_meters_by_shape(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
+    """Per sensor, the shape of its typical day, whatever its level, and its group among ``k`` of like shape."""
+    shapes = clusters.typical_shapes(_latest_by_day(spark, data_dir))
+    return clusters.group_by_shape(files.written(shapes, work_dir(spark, "day-shapes")), k, seed)
