@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,17 @@ BLOCK_ROWS = 1_000
 FEW_ROWS = 32
 
 
+def tables_and_planes(rows: int, least_cosine: float, missed: float) -> tuple[int, int]:
+    """How many tables of how many hyperplanes find all but a share ``missed`` of the pairs at ``least_cosine``.
+
+    A table has more than twice as many codes as there are rows, so unrelated
+    vectors rarely meet, however many there are.
+    """
+    planes = max(rows, 1).bit_length() + 1
+    same_side = 1 - math.acos(min(least_cosine, 1 - 1e-12)) / math.pi
+    return math.ceil(math.log(missed) / math.log1p(-same_side ** planes)), planes
+
+
 def sign_codes(vectors: np.ndarray, tables: int, planes: int, seed: int) -> np.ndarray:
     """One code per vector and table: on which side of the table's random hyperplanes it lies."""
     normals = np.random.default_rng(seed).standard_normal((vectors.shape[1], tables * planes))
@@ -114,20 +126,22 @@ def _count_links(batches: Iterator[pd.DataFrame], least_cosine: float) -> Iterat
         yield from compare(rest, np.array([0, len(rest)]))
 
 
-def link_embeddings(vectors: DataFrame, least_cosine: float = 0.95, tables: int = 48, planes: int = 20, seed: int = 7) -> DataFrame:
+def link_embeddings(vectors: DataFrame, least_cosine: float = 0.95, missed: float = 0.002, seed: int = 7) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``.
 
     Equal vectors form one class first.  Classes whose codes agree in any of
     the tables meet in a bucket; buckets are cut into blocks of bounded size,
     and every pair of blocks is compared by exact cosines in double precision.
     A task reports link counts and one link per vector, never all pairs.
-    At a cosine of 0.95 a pair is missed with probability 0.002, closer pairs
-    far less often.  More rows call for more planes, and more tables with them.
+    A pair right at ``least_cosine`` is missed with probability ``missed``, closer
+    pairs far less often.  The numbers of hyperplanes and tables follow from that
+    and the number of rows, by one rule at every size.
 
     Vectors that are null, empty, zero or hold a null or non-finite component
     link with nothing, as do vectors of different lengths.  Repeated ids are
     separate rows of one node.
     """
+    tables, planes = tables_and_planes(vectors.count(), least_cosine, missed)
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", F.when(sound, numbers).alias("vector"))
@@ -135,7 +149,8 @@ def link_embeddings(vectors: DataFrame, least_cosine: float = 0.95, tables: int
         _coded(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
                .where("class_id is not null").select("class_id", "copies", "vector"), tables, planes, seed))
     members = classes.select("class_id", F.posexplode("codes").alias("table", "code"))
-    full = members.groupBy("table", "code").agg(F.count("*").alias("n")).where("n > 1")
+    # Written before the join, so that Spark can split a crowded bucket.
+    full = cut_lineage(members.groupBy("table", "code").agg(F.count("*").alias("n")).where("n > 1"))
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     met = members.join(full, ["table", "code"]).withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("class_id"), F.col("blocks")))
     pairs = met.select("class_id", "table", "code", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(

@@ -93,7 +93,8 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
         named = runs.withColumns({"head": F.lit(0).cast("long"), "tail": F.lit(0).cast("long")})
     named = cut_lineage(named)
     name, place = ["size", "head", "tail"], F.struct(*DOC, "start")
-    firsts = named.groupBy(*name).agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n")
+    # Written before the join, so that Spark can split the copies of a very common passage.
+    firsts = cut_lineage(named.groupBy(*name).agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"))
     later = named.join(firsts, name).where(place != F.col("kept")).select(*DOC, "start", (F.col("start") + F.col("size")).alias("end"))
     seen = Window.partitionBy(*DOC).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     fresh = later.withColumn("start", F.greatest("start", F.max("end").over(seen))).where("start < end")

@@ -124,3 +124,15 @@ def test_embedding_links_match_brute_force(spark, monkeypatch, block_rows, few_r
         assert got[i]["n_links"] == sum(near(i, j) for j in sound if j != i)
         assert (got[i]["component_id"], got[i]["kept"]) == (want[i], want[i] == i)
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in odd)
+
+
+@pytest.mark.parametrize("rows", [100, 50_000, 10**9])
+def test_pairs_at_the_least_cosine_meet_in_some_table(rows):
+    rng = np.random.default_rng(rows)
+    one, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 4_000, 64)))
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    near = 0.95 * one + np.sqrt(1 - 0.95**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    size = embedding_dedup.tables_and_planes(rows, 0.95, 0.002)
+    codes = [embedding_dedup.sign_codes(v, *size, seed=7) for v in (one, near)]
+    assert (codes[0] == codes[1]).any(axis=1).mean() > 0.99
+    assert (codes[0] == np.roll(codes[1], 1, axis=0)).mean() < 2 / rows + 1e-4
