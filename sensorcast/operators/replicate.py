@@ -41,15 +41,15 @@ def replicate_measures(df: DataFrame, measures: int, value: str = "value") -> Da
     return df.withColumns({f"measure_{i}": F.col(value) for i in range(measures)})
 
 
-def store_rows(latest: DataFrame, copies: int, measures: int) -> DataFrame:
+def store_rows(latest: DataFrame, copies: int, measures: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the keyed store built from deduplicated readings.
 
     Output: ``row_key, replica, tagged_sensor, ts_text, ts, measure_0 ..``, and
-    ``reading_id`` (the delivery each row came from, used to resolve merges).
+    ``reading_id`` (the delivery each row came from, used to resolve merges), then ``extra``.
     """
     check_copies(copies, measures)
     rows = replicate_measures(replicate_rows(latest, copies), measures)
     return rows.select(
         "row_key", "replica", "tagged_sensor", "ts_text", F.timestamp_seconds("epoch").alias("ts"),
-        *[f"measure_{i}" for i in range(measures)], "reading_id",
+        *[f"measure_{i}" for i in range(measures)], "reading_id", *extra,
     )

@@ -25,6 +25,10 @@ from sensorcast.session import checkpoint_root, work_dir
 from sensorcast.sources.tables import read_if_written, spread
 
 LINES_PER_BLOCK = 1 << 20
+# Lines of a delivery that are written by one task when several are merged together.
+LINES_PER_FILE = 1 << 18
+# Lines merged in one step by load_files: what an interrupted load may have to do again.
+LINES_PER_MERGE = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -46,26 +50,40 @@ class ReadingTable:
 
     def replace(self, lines: DataFrame, delivery: str = "all") -> None:
         """Let the table hold ``lines`` only.  All of them are checked before the first old row goes."""
-        self._load(lines, delivery, "static")
+        self._load(lines.withColumn("delivery", F.lit(delivery)), "static", delivery)
 
     def merge(self, lines: DataFrame, delivery: str) -> None:
         """Add one delivery, or replace it by itself.  Its name must always stand for the same lines."""
-        self._load(lines, delivery, "dynamic")
+        self._load(lines.withColumn("delivery", F.lit(delivery)), "dynamic", delivery)
 
-    def _load(self, lines: DataFrame, delivery: str, overwrite: str) -> None:
+    def merge_files(self, lines: DataFrame) -> None:
+        """Add several deliveries in one go, each named by its lines' ``source_file``, as :meth:`merge` does for one."""
+        self._load(lines.withColumn("delivery", F.col("source_file")), "dynamic")
+
+    def _load(self, lines: DataFrame, overwrite: str, delivery: str | None = None) -> None:
+        """Load ``lines`` with their ``delivery``, which is given if it is the same for all.
+
+        Each step reads the lines again: parsing them costs less than keeping them all.
+        """
         def write(df: DataFrame, table: str, *partitions: str) -> None:
-            named = df.withColumn("delivery", F.lit(delivery))
-            named.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("delivery", *partitions).parquet(f"{self.root}/{table}")
+            df.write.mode("overwrite").option("partitionOverwriteMode", overwrite).option("compression", "zstd").partitionBy(
+                "delivery", *partitions).parquet(f"{self.root}/{table}")
 
-        checked = validation.with_checks(lines, self.zone).persist()
+        checked = validation.with_checks(lines, self.zone)
         write(checked.where("reason is not null").select(*lines.columns, "reason"), "refused")
+        counts = [F.count("*").alias("lines"), F.count("reason").alias("refused")]
         if overwrite == "static":
             # Until the new rows are complete, no delivery counts as loaded.
-            write(checked.limit(0).select(F.lit(0).alias("lines"), F.lit(0).alias("refused")), "deliveries")
+            write(checked.limit(0).select(F.lit(0).alias("lines"), F.lit(0).alias("refused"), "delivery"), "deliveries")
         valid = checked.where("reason is null").drop("reason")
-        write(replicate.store_rows(dedup.latest_per_minute(valid), self.copies, self.measures), "readings", "replica")
-        write(checked.agg(F.count("*").alias("lines"), F.count("reason").alias("refused")), "deliveries")
-        checked.unpersist()
+        if delivery is None:
+            latest = dedup.latest_per_minute(_few_tasks_each(valid, lines), keys=("delivery", "_block"))
+            write(replicate.store_rows(latest, self.copies, self.measures, ("delivery",)), "readings", "replica")
+            write(checked.groupBy("delivery").agg(*counts), "deliveries")
+        else:
+            rows = replicate.store_rows(dedup.latest_per_minute(valid), self.copies, self.measures)
+            write(rows.withColumn("delivery", F.lit(delivery)), "readings", "replica")
+            write(checked.agg(*counts).withColumn("delivery", F.lit(delivery)), "deliveries")
 
     def deliveries(self) -> list[str]:
         """Names of the deliveries loaded completely."""
@@ -81,10 +99,10 @@ class ReadingTable:
         data = read_if_written(self.spark, f"{self.root}/readings", ", ".join(schema))
         if len(self.deliveries()) == 1:
             return data.select(*columns)
-        latest = data.groupBy("replica", "row_key").agg(F.max_by(F.struct(*columns), "reading_id").alias("w"))
         # The grouping keys come straight from the aggregate, so a filter on
         # ``replica`` still reaches the scan as a partition filter.
         keys = ("replica", "row_key")
+        latest = data.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in columns if c not in keys]), "reading_id").alias("w"))
         return latest.select(*[F.col(c) if c in keys else F.col("w")[c].alias(c) for c in columns])
 
     def refused(self) -> DataFrame:
@@ -92,6 +110,14 @@ class ReadingTable:
         return self.spark.read.parquet(f"{self.root}/refused").drop("delivery")
 
 
+def _few_tasks_each(valid: DataFrame, lines: DataFrame) -> DataFrame:
+    """Deal ``valid`` out by delivery, a large one in blocks of minutes, so that each delivery gets few files."""
+    blocks = lines.groupBy("delivery").agg((F.floor(F.count("*") / LINES_PER_FILE) + 1).alias("_blocks"))
+    tasks = blocks.agg(F.sum("_blocks")).first()[0] or 1
+    block = F.pmod(F.xxhash64("sensor", "epoch"), "_blocks").alias("_block")
+    return valid.join(blocks, "delivery").select(*valid.columns, block).repartition(tasks, "delivery", "_block")
+
+
 def load_whole(table: ReadingTable, lines: DataFrame) -> DataFrame:
     """Replace the table by the deliveries (``source_file``) of ``lines`` that have no invalid line.
 
@@ -102,32 +128,48 @@ def load_whole(table: ReadingTable, lines: DataFrame) -> DataFrame:
     refused = validation.invalid_readings(lines).groupBy("source_file").agg(
         F.min("reading_id").alias("reading_id"), F.min_by("reason", "reading_id").alias("reason")).checkpoint()
     same = lines["source_file"].eqNullSafe(refused["source_file"])
-    table.replace(lines.join(refused, same, "left_anti"), "whole-deliveries")
+    path = work_dir(table.spark, "whole-deliveries")
+    lines.join(refused, same, "left_anti").write.option("compression", "zstd").parquet(path)
+    table.replace(table.spark.read.schema(lines.schema).parquet(path), "whole-deliveries")
     return refused
 
 
-def files_in_arrival_order(lines: DataFrame) -> list[str]:
-    """Delivery files ordered by their first reading_id (one row per file)."""
-    firsts = lines.groupBy("source_file").agg(F.min("reading_id").alias("first")).orderBy("first")
-    return [r.source_file for r in firsts.collect()]
+def files_in_arrival_order(lines: DataFrame) -> dict[str, int]:
+    """Delivery files with their line counts, ordered by their first reading_id (one row per file)."""
+    firsts = lines.groupBy("source_file").agg(F.min("reading_id").alias("first"), F.count("*").alias("lines")).orderBy("first")
+    return {r.source_file: r.lines for r in firsts.collect()}
 
 
 def load_files(table: ReadingTable, lines: DataFrame, stop_after: int | None = None) -> list[str]:
-    """Merge delivery files one at a time, going on after the last one that was loaded.
+    """Merge delivery files in order of arrival, going on after the last one that was loaded.
 
+    Small files are merged together, up to ``LINES_PER_MERGE`` lines in one step.
     ``stop_after`` ends the run after that many new files, which is how an
     interrupted load looks from the outside.  Returns the files loaded in this run.
     """
     done = set(table.deliveries())
-    new = [name for name in files_in_arrival_order(lines) if name not in done][:stop_after]
+    sizes = files_in_arrival_order(lines)
+    new = [name for name in sizes if name not in done][:stop_after]
     if not new:
         return []
     split = _split_by_file(lines.where(F.col("source_file").isin(new)))
-    for name in new:
-        table.merge(spread(split.where(F.col("source_file") == name)), name)
+    for names in _steps(new, sizes):
+        table.merge_files(spread(split.where(F.col("source_file").isin(names))))
     return new
 
 
+def _steps(names: list[str], sizes: dict[str, int], most: int = LINES_PER_MERGE) -> list[list[str]]:
+    """``names`` cut, in order, into groups of at most ``most`` lines; a larger file is a group of its own."""
+    steps, held = [], 0
+    for name in names:
+        if not steps or held + sizes[name] > most:
+            steps.append([])
+            held = 0
+        steps[-1].append(name)
+        held += sizes[name]
+    return steps
+
+
 def _split_by_file(lines: DataFrame) -> DataFrame:
     """``lines`` written once, partitioned by delivery file, so that each merge reads only its own.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import complete_days, reading_lines
 from sensorcast.operators import profiles, scan
-from sensorcast.sources.store import ReadingTable, load_files
+from sensorcast.sources.store import ReadingTable, _steps, load_files
 from sensorcast.functions.times import minute_fields, parsed_once
 from sensorcast.plans import store as store_jobs
 
@@ -166,3 +166,15 @@ def test_a_delivery_with_a_bad_line_is_refused_whole(spark, scratch_dir):
     assert sorted((r.row_key, r.measure_1) for r in got) == [("0-A1704067200", "1"), ("0-A1704067800", "5"), ("0-B1704067800", "6")]
     refused = spark.read.parquet(f"{scratch_dir}/refused_deliveries").collect()
     assert {tuple(r) for r in refused} == {("b", 2, "bad_time"), (None, 6, "too_few_fields")}
+
+
+def test_small_files_are_merged_in_few_steps(spark, scratch_dir, monkeypatch):
+    rows = [("A", f"2024-01-0{d} 00:00", str(d)) for d in range(1, 9)] + [("A", "2024-01-01 00:00", "late")]
+    lines = reading_lines(spark, rows).withColumn("source_file", F.concat(F.lit("f"), F.col("reading_id").cast("string")))
+    merged, merge = [], ReadingTable.merge_files
+    monkeypatch.setattr(ReadingTable, "merge_files", lambda table, part: (merged.append(part.count()), merge(table, part)))
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), 1, 1)
+    assert load_files(store, lines) == [f"f{i}" for i in range(1, 10)] == store.deliveries()
+    assert merged == [9]
+    assert sorted(r.measure_0 for r in store.rows().collect()) == ["2", "3", "4", "5", "6", "7", "8", "late"]
+    assert _steps(["a", "b", "c", "d"], {"a": 2, "b": 3, "c": 9, "d": 1}, most=5) == [["a", "b"], ["c"], ["d"]]
