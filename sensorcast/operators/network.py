@@ -270,7 +270,7 @@ def poisson_weights(seed: int, resamples: int, keys=("sensor", "date")) -> Colum
     return F.expr("array(" + ", ".join(draws) + ")")
 
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 8_192
 
 
 def sized_for_passes(data: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

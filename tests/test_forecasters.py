@@ -186,3 +186,10 @@ def test_forecasters_are_compared_on_the_same_days(learnable, scratch_dir):
     rows = {r.model: r for r in forecast.compare_forecasters(learnable.sparkSession, scratch_dir, resamples=1).collect()}
     assert set(rows) == {"forest", "network", "persistence"} and len({r.n for r in rows.values()}) == 1
     assert all(r.mae <= r.rmse and r.r_squared > 0.5 for r in rows.values())
+
+
+def test_large_training_sets_are_spread_over_tasks(spark):
+    days = spark.range(40_000).select(F.array(F.col("id").cast("double")).alias("x"), F.lit(0.5).alias("y"))
+    rows = network.sized_for_passes(days)
+    assert rows.rdd.getNumPartitions() >= 4 and rows.count() == 40_000
+    rows.unpersist()
