@@ -15,6 +15,8 @@ whatever the order of loading.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +38,7 @@ class ReadingTable:
     """The latest reading per sensor and minute as ``copies`` row copies with ``measures`` value copies.
 
     Minutes are wall-clock times in ``zone``, which decides the instant and
-    with it the row key.
+    with it the row key.  Rows also keep the columns ``kept`` of their lines.
     """
 
     spark: SparkSession
@@ -44,6 +46,7 @@ class ReadingTable:
     copies: int = 3
     measures: int = 2
     zone: str = "UTC"
+    kept: tuple[str, ...] = ()
 
     def __post_init__(self):
         replicate.check_copies(self.copies, self.measures)
@@ -77,13 +80,16 @@ class ReadingTable:
             write(checked.limit(0).select(F.lit(0).alias("lines"), F.lit(0).alias("refused"), "delivery"), "deliveries")
         valid = checked.where("reason is null").drop("reason")
         if delivery is None:
-            latest = dedup.latest_per_minute(_few_tasks_each(valid, lines), keys=("delivery", "_block"))
-            write(replicate.store_rows(latest, self.copies, self.measures, ("delivery",)), "readings", "replica")
-            write(checked.groupBy("delivery").agg(*counts), "deliveries")
+            latest = dedup.latest_per_minute(_few_tasks_each(valid, lines), self.kept, keys=("delivery", "_block"))
+            rows = replicate.store_rows(latest, self.copies, self.measures, (*self.kept, "delivery"))
+            loaded = checked.groupBy("delivery").agg(*counts)
         else:
-            rows = replicate.store_rows(dedup.latest_per_minute(valid), self.copies, self.measures)
-            write(rows.withColumn("delivery", F.lit(delivery)), "readings", "replica")
-            write(checked.agg(*counts).withColumn("delivery", F.lit(delivery)), "deliveries")
+            rows = replicate.store_rows(dedup.latest_per_minute(valid, self.kept), self.copies, self.measures, self.kept)
+            rows = rows.withColumn("delivery", F.lit(delivery))
+            loaded = checked.agg(*counts).withColumn("delivery", F.lit(delivery))
+        with _files_open_together(rows.sparkSession, 4 * self.copies):
+            write(rows, "readings", "replica")
+        write(loaded, "deliveries")
 
     def deliveries(self) -> list[str]:
         """Names of the deliveries loaded completely."""
@@ -93,8 +99,8 @@ class ReadingTable:
     def rows(self) -> DataFrame:
         """The current store: per row key, the row of the latest delivery."""
         measures = [f"measure_{i}" for i in range(self.measures)]
-        columns = ["row_key", "replica", "tagged_sensor", "ts_text", "ts", *measures]
-        schema = ["row_key string", "tagged_sensor string", "ts_text string", "ts timestamp", *(f"{m} string" for m in measures),
+        columns = ["row_key", "replica", "tagged_sensor", "ts_text", "ts", *measures, *self.kept]
+        schema = ["row_key string", "tagged_sensor string", "ts_text string", "ts timestamp", *(f"{m} string" for m in (*measures, *self.kept)),
                   "reading_id long", "delivery string", "replica int"]
         data = read_if_written(self.spark, f"{self.root}/readings", ", ".join(schema))
         if len(self.deliveries()) == 1:
@@ -110,6 +116,22 @@ class ReadingTable:
         return self.spark.read.parquet(f"{self.root}/refused").drop("delivery")
 
 
+@contextmanager
+def _files_open_together(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let a task write up to ``most`` partitions side by side.
+
+    Otherwise Spark first sorts a task's rows by partition, and all row copies
+    of a large load don't fit into memory for that.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _few_tasks_each(valid: DataFrame, lines: DataFrame) -> DataFrame:
     """Deal ``valid`` out by delivery, a large one in blocks of minutes, so that each delivery gets few files."""
     blocks = lines.groupBy("delivery").agg((F.floor(F.count("*") / LINES_PER_FILE) + 1).alias("_blocks"))

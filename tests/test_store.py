@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from helpers import complete_days, reading_lines
@@ -178,3 +179,14 @@ def test_small_files_are_merged_in_few_steps(spark, scratch_dir, monkeypatch):
     assert merged == [9]
     assert sorted(r.measure_0 for r in store.rows().collect()) == ["2", "3", "4", "5", "6", "7", "8", "late"]
     assert _steps(["a", "b", "c", "d"], {"a": 2, "b": 3, "c": 9, "d": 1}, most=5) == [["a", "b"], ["c"], ["d"]]
+
+
+def test_row_copies_are_written_without_sorting_them_first(spark, scratch_dir, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, {}
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path, *a, **k: (
+        open_files.update({os.path.basename(path): int(spark.conf.get(setting))}), write(w, path, *a, **k))[1])
+    before = spark.conf.get(setting)
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), 3, 1)
+    store.replace(reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("B", "2024-01-01 00:00", "2")]))
+    assert open_files["readings"] >= 3 and spark.conf.get(setting) == before
+    assert sorted(r.row_key[:3] for r in store.rows().collect()) == ["0-A", "0-B", "1-A", "1-B", "2-A", "2-B"]
