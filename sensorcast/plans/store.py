@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorcast.functions.keys import untag_exact
 from sensorcast.functions.times import minute_fields, parsed_once
 from sensorcast.operators import dedup, profiles, replicate, scan, validation
 from sensorcast.session import work_dir
@@ -86,11 +87,11 @@ def load_delivery_files(
     """
     root = root or work_dir(spark, "reading-store")
     lines_path = work_dir(spark, "delivered-lines")
-    files.read_reading_files(spark, deliveries).select(*LINE_COLUMNS).write.parquet(lines_path)
-    lines = spark.read.parquet(lines_path)
-    ReadingTable(spark, root, copies, measures).replace(lines, "deliveries")
-    latest = dedup.latest_per_minute(validation.valid_readings(lines), extra=("source_file",))
-    return latest.select("sensor", "ts", "ts_text", "value", "source_file")
+    files.read_reading_files(spark, deliveries).select(*LINE_COLUMNS).write.option("compression", "zstd").parquet(lines_path)
+    store = ReadingTable(spark, root, copies, measures, kept=("source_file",))
+    store.replace(spark.read.parquet(lines_path), "deliveries")
+    return store.rows().where("replica = 0").select(
+        untag_exact("tagged_sensor", F.lit(0)).alias("sensor"), "ts", "ts_text", F.col("measure_0").alias("value"), "source_file")
 
 
 def load_until_first_bad_line(

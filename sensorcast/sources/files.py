@@ -9,7 +9,7 @@ Writers refuse an existing path unless the caller passes ``mode="overwrite"``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorcast.functions.times import slot_labels
@@ -17,6 +17,8 @@ from sensorcast.functions.times import slot_labels
 
 # Two separators outside quotes: the line has a third field, even if it is empty.
 THIRD_FIELD = r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*+),){2}'
+# Row numbers of monotonically_increasing_id within a task stay below this.
+LINES_PER_TASK = 1 << 33
 DELIVERY_FIELDS = "sensor string, ts_text string, value string, extra string, _line string"
 
 
@@ -53,11 +55,15 @@ def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
     # Lines with other than four fields come with their text, which tells an empty value from a missing one.
     has_value = F.col("_line").isNull() | F.col("_line").rlike(THIRD_FIELD)
     read = lines.select(
-        _file_name("source_file").alias("source_file"), F.col("_metadata.file_block_start").alias("_block"), "sensor", "ts_text",
-        F.coalesce("value", F.when(has_value, F.lit(""))).alias("value"), "extra",
+        F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().bitwiseAND(LINES_PER_TASK - 1).alias("_row"),
+        "sensor", "ts_text", F.coalesce("value", F.when(has_value, F.lit(""))).alias("value"), "extra",
     )
-    return _numbered(read, "source_file", "reading_id").select(
-        "reading_id", "source_file", "sensor", "ts_text", "value", "extra")
+    # Only the names of the files are read here.
+    names = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select(
+        F.col("_metadata.file_path").alias("_path"), _file_name("source_file").alias("source_file"))
+    numbered = names.withColumn("_file", F.row_number().over(Window.orderBy("source_file", "_path")) - 1)
+    return read.join(F.broadcast(numbered), "_path").select(
+        (F.col("_file") * LINES_PER_TASK + F.col("_row")).alias("reading_id"), "source_file", "sensor", "ts_text", "value", "extra")
 
 
 def read_profile_files(spark: SparkSession, path: str) -> DataFrame:

@@ -53,6 +53,13 @@ def test_delivery_ids_follow_the_file_name_not_its_size(spark, scratch_dir):
     assert [(r["value"], r["sensor"]) for r in rows] == [(f, f"M{i}") for f, n in (("a.csv", 2), ("b.csv", 5_000), ("c.csv", 1)) for i in range(n)]
 
 
+def test_delivered_lines_are_numbered_without_sorting_them(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "a.csv"), "w") as out:
+        out.write("M1,2024-01-01 00:00,1\n")
+    plan = files.read_reading_files(spark, scratch_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and not any(line.lstrip(" :+-").startswith("Sort ") and "_row" in line for line in plan.splitlines())
+
+
 def test_network_fit_does_not_depend_on_partitions(spark):
     rng = np.random.default_rng(0)
     rows = [(x.tolist(), float(1 / (1 + np.exp(-x.sum())))) for x in rng.standard_normal((120, 3))]
