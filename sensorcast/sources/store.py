@@ -26,7 +26,6 @@ from sensorcast.operators import dedup, replicate, validation
 from sensorcast.session import checkpoint_root, work_dir
 from sensorcast.sources.tables import read_if_written, spread
 
-LINES_PER_BLOCK = 1 << 20
 # Lines of a delivery that are written by one task when several are merged together.
 LINES_PER_FILE = 1 << 18
 # Lines merged in one step by load_files: what an interrupted load may have to do again.
@@ -137,7 +136,7 @@ def _few_tasks_each(valid: DataFrame, lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("delivery").agg((F.floor(F.count("*") / LINES_PER_FILE) + 1).alias("_blocks"))
     tasks = blocks.agg(F.sum("_blocks")).first()[0] or 1
     block = F.pmod(F.xxhash64("sensor", "epoch"), "_blocks").alias("_block")
-    return valid.join(blocks, "delivery").select(*valid.columns, block).repartition(tasks, "delivery", "_block")
+    return valid.join(F.broadcast(blocks), "delivery").select(*valid.columns, block).repartition(tasks, "delivery", "_block")
 
 
 def load_whole(table: ReadingTable, lines: DataFrame) -> DataFrame:
@@ -174,9 +173,9 @@ def load_files(table: ReadingTable, lines: DataFrame, stop_after: int | None = N
     new = [name for name in sizes if name not in done][:stop_after]
     if not new:
         return []
-    split = _split_by_file(lines.where(F.col("source_file").isin(new)))
-    for names in _steps(new, sizes):
-        table.merge_files(spread(split.where(F.col("source_file").isin(names))))
+    steps, lines = _steps(new, sizes), lines.where(F.col("source_file").isin(new))
+    for part in [lines] if len(steps) == 1 else _split(lines, steps):
+        table.merge_files(part)
     return new
 
 
@@ -192,15 +191,13 @@ def _steps(names: list[str], sizes: dict[str, int], most: int = LINES_PER_MERGE)
     return steps
 
 
-def _split_by_file(lines: DataFrame) -> DataFrame:
-    """``lines`` written once, partitioned by delivery file, so that each merge reads only its own.
-
-    Blocks of reading ids keep the lines of a large file in many tasks.
-    """
+def _split(lines: DataFrame, steps: list[list[str]]) -> list[DataFrame]:
+    """The lines of each step's delivery files, written once so that each merge reads only its own."""
     path = work_dir(lines.sparkSession, "deliveries")
-    block = F.floor(F.col("reading_id") / LINES_PER_BLOCK)
-    lines.repartition("source_file", block).write.partitionBy("source_file").parquet(path)
-    return lines.sparkSession.read.schema(lines.schema).parquet(path)
+    step = F.coalesce(*[F.when(F.col("source_file").isin(names), F.lit(i)) for i, names in enumerate(steps)])
+    with _files_open_together(lines.sparkSession, 16):
+        lines.withColumn("_step", step).write.option("compression", "zstd").partitionBy("_step").parquet(path)
+    return [spread(lines.sparkSession.read.schema(lines.schema).parquet(f"{path}/_step={i}")) for i in range(len(steps))]
 
 
 def first_bad_line(lines: DataFrame):

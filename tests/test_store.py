@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import complete_days, reading_lines
 from sensorcast.operators import profiles, scan
+from sensorcast.sources import store as store_source
 from sensorcast.sources.store import ReadingTable, _steps, load_files
 from sensorcast.functions.times import minute_fields, parsed_once
 from sensorcast.plans import store as store_jobs
@@ -190,3 +191,18 @@ def test_row_copies_are_written_without_sorting_them_first(spark, scratch_dir, m
     store.replace(reading_lines(spark, [("A", "2024-01-01 00:00", "1"), ("B", "2024-01-01 00:00", "2")]))
     assert open_files["readings"] >= 3 and spark.conf.get(setting) == before
     assert sorted(r.row_key[:3] for r in store.rows().collect()) == ["0-A", "0-B", "1-A", "1-B", "2-A", "2-B"]
+
+
+def test_files_are_copied_only_for_a_merge_in_several_steps(spark, scratch_dir, monkeypatch):
+    rows = [("A", f"2024-01-0{d} 00:00", str(d)) for d in range(1, 7)] + [("A", "2024-01-02 00:00", "late"), ("", "2024-01-02 00:00", "1")]
+    lines = reading_lines(spark, rows).withColumn("source_file", F.concat(F.lit("f"), F.col("reading_id").cast("string")))
+    copied, split = [], store_source._split
+    monkeypatch.setattr(store_source, "_split", lambda part, steps: (copied.append(len(steps)), split(part, steps))[1])
+    stores = []
+    for most in (100, 3):
+        monkeypatch.setattr(_steps, "__defaults__", (most,))
+        stores.append(ReadingTable(spark, os.path.join(scratch_dir, f"store-{most}"), 2, 1))
+        load_files(stores[-1], lines)
+    assert copied == [3]
+    one, three = (sorted(map(tuple, s.rows().collect())) for s in stores)
+    assert one == three and len(one) == 12 and [s.refused().count() for s in stores] == [1, 1]
