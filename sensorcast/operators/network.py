@@ -86,7 +86,11 @@ def unpack(theta: np.ndarray, d: int, h: int):
 
 
 def _sigmoid(z):
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
+    out = 0.5 * z
+    np.tanh(out, out=out)
+    out += 1.0
+    out *= 0.5
+    return out
 
 
 def forward(x: np.ndarray, theta: np.ndarray, h: int, level: np.ndarray | None = None, levels: int = 0) -> np.ndarray:
@@ -120,7 +124,8 @@ def data_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, theta: np.ndarra
     return loss, np.concatenate([g_w1.ravel(), g_b1, g_w2, [g_b2]])
 
 
-ROW_CHUNK = 4096
+# Few enough rows for the intermediate results of all models to stay in a core's cache.
+ROW_CHUNK = 512
 
 
 def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndarray, h: int,
@@ -150,16 +155,20 @@ def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndar
         if levels:
             at = level[start: start + ROW_CHUNK]
             z += by_level[at]
-        hidden = _sigmoid(z.reshape(-1, k_models, h) + b1[None, :, :])
-        out = _sigmoid(np.einsum("nkh,kh->nk", hidden, w2) + b2[None, :])
+        z += b1.ravel()
+        hidden = _sigmoid(z)
+        out = _sigmoid(np.einsum("nkh,kh->nk", hidden.reshape(-1, k_models, h), w2) + b2[None, :])
         r = yc[:, None] - out
         loss += np.sum(cc * r * r, axis=0)
         d_out = -2.0 * cc * r * out * (1.0 - out)
-        g_w2 += np.einsum("nkh,nk->kh", hidden, d_out)
         g_b2 += d_out.sum(axis=0)
-        d_hidden = d_out[:, :, None] * w2[None, :, :] * hidden * (1.0 - hidden)
-        g_b1 += d_hidden.sum(axis=0)
-        d_hidden = d_hidden.reshape(-1, k_models * h)
+        # One column for each hidden unit of each model, as in ``hidden``.
+        d_hidden = np.repeat(d_out, h, axis=1)
+        d_hidden *= hidden
+        g_w2 += d_hidden.sum(axis=0).reshape(k_models, h)
+        d_hidden *= 1.0 - hidden
+        d_hidden *= w2.ravel()
+        g_b1 += d_hidden.sum(axis=0).reshape(k_models, h)
         g_w1[: x.shape[1]] += xc.T @ d_hidden
         if levels:
             order = np.argsort(at, kind="stable")
@@ -176,6 +185,15 @@ def _batches_to_arrays(batches, d: int, n_weights: int):
     for b in batches:
         if b.num_rows == 0:
             continue
+        if b.schema.names == ["block"]:
+            for blob in b.column(0):
+                block = from_blob(blob.as_py())
+                xs.append(block[:, :d])
+                ys.append(block[:, d])
+                ws.append(block[:, d + 1: d + 1 + n_weights])
+                if block.shape[1] > d + 1 + n_weights:
+                    levels.append(block[:, -1].astype(np.int64))
+            continue
         x = b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
         xs.append(x)
         ys.append(b.column("y").to_numpy(zero_copy_only=False))
@@ -320,9 +338,25 @@ def standardizer(data: DataFrame, d: int) -> tuple[np.ndarray, np.ndarray]:
     return mean, np.where(sd > 0, sd, 1.0)
 
 
+def _packed(data: DataFrame, d: int, n_weights: int) -> DataFrame:
+    """Each partition's rows as number matrices (``block binary``: features, label, weights, level), in the same order.
+
+    Every pass hands all rows to Python; as arrays in columns that takes longer than the networks themselves.
+    """
+    def run(batches):
+        for b in batches:
+            arrays = _batches_to_arrays([b], d, n_weights)
+            if arrays is not None:
+                x, y, w, level = arrays
+                columns = [x, y, *([w] if n_weights else []), *([level] if level is not None else [])]
+                yield pa.RecordBatch.from_arrays([pa.array([to_blob(np.column_stack(columns))], pa.binary())], ["block"])
+
+    return data.mapInArrow(run, "block binary")
+
+
 @dataclass
 class TrainingRows:
-    """Rows laid out for repeated passes, with the scaling of their features."""
+    """Rows packed for repeated passes, with the scaling of their features."""
 
     data: DataFrame
     d: int
@@ -340,7 +374,11 @@ def training_rows(data: DataFrame) -> TrainingRows:
     first = data.first()
     d, n_weights = len(first.x), len(first.w) if "w" in data.columns else 0
     data = sized_for_passes(data.select("x", "y", *(c for c in ("w", "level") if c in data.columns)))
-    return TrainingRows(data, d, n_weights, *standardizer(data, d))
+    mu, sd = standardizer(data, d)
+    packed = _packed(data, d, n_weights).persist()
+    packed.count()
+    data.unpersist()
+    return TrainingRows(packed, d, n_weights, mu, sd)
 
 
 def fit_networks(

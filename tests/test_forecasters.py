@@ -146,6 +146,18 @@ def test_tuning_does_not_depend_on_partitions(learnable, monkeypatch, rows_per_t
         assert all(a == pytest.approx(b, abs=1e-6) for a, b in zip(tables[0], other))
 
 
+def test_packed_rows_give_the_same_gradients(spark):
+    rng = np.random.default_rng(8)
+    rows = [(rng.normal(size=5).tolist(), float(rng.uniform()), rng.poisson(1, 2).astype(float).tolist(), int(rng.integers(0, 4))) for _ in range(50)]
+    data = spark.createDataFrame(rows, "x array<double>, y double, w array<double>, level int")
+    specs = [network.NetworkSpec(2, 0.0, 1), network.NetworkSpec(1, 0.1, 0)]
+    thetas = [rng.uniform(-0.7, 0.7, network.n_params(5 + 3, s.size)) for s in specs]
+    packed = network.training_rows(data)
+    assert packed.data.columns == ["block"]
+    got, want = (network._Pass(d, 5, 2, packed.mu, packed.sd, 3)(specs, thetas) for d in (packed.data, data))
+    assert np.allclose(got[0], want[0]) and all(np.allclose(g, w) for g, w in zip(got[1], want[1]))
+
+
 def test_gradients_arrive_as_one_array_however_many_tasks_there_are(learnable, monkeypatch):
     frame = _frame(learnable, features.label_scale(learnable)).select("x", "y").repartition(40).persist()
     evaluate = network._Pass(frame, 144, 0, np.zeros(144), np.full(144, 50.0))
