@@ -125,7 +125,7 @@ def data_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, theta: np.ndarra
 
 
 # Few enough rows for the intermediate results of all models to stay in a core's cache.
-ROW_CHUNK = 512
+ROW_CHUNK = 1024
 
 
 def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndarray, h: int,
@@ -161,13 +161,13 @@ def group_loss_grad(x: np.ndarray, y: np.ndarray, c: np.ndarray, thetas: np.ndar
         r = yc[:, None] - out
         loss += np.sum(cc * r * r, axis=0)
         d_out = -2.0 * cc * r * out * (1.0 - out)
+        g_w2 += np.einsum("nkh,nk->kh", hidden.reshape(-1, k_models, h), d_out)
         g_b2 += d_out.sum(axis=0)
         # One column for each hidden unit of each model, as in ``hidden``.
         d_hidden = np.repeat(d_out, h, axis=1)
+        d_hidden *= w2.ravel()
         d_hidden *= hidden
-        g_w2 += d_hidden.sum(axis=0).reshape(k_models, h)
         d_hidden *= 1.0 - hidden
-        d_hidden *= w2.ravel()
         g_b1 += d_hidden.sum(axis=0).reshape(k_models, h)
         g_w1[: x.shape[1]] += xc.T @ d_hidden
         if levels:
