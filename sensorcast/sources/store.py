@@ -83,7 +83,10 @@ class ReadingTable:
             rows = replicate.store_rows(latest, self.copies, self.measures, (*self.kept, "delivery"))
             loaded = checked.groupBy("delivery").agg(*counts)
         else:
-            rows = replicate.store_rows(dedup.latest_per_minute(valid, self.kept), self.copies, self.measures, self.kept)
+            # Days of the instants: where clocks skip a day, its minutes are those of the next.
+            days = valid.withColumn("date", dedup.minute_columns()["date"])
+            # Dealt out by day, lines are sorted only after the shuffle, in small tasks, and stored in order of time.
+            rows = replicate.store_rows(dedup.latest_per_minute(days, self.kept, by_day=True), self.copies, self.measures, self.kept)
             rows = rows.withColumn("delivery", F.lit(delivery))
             loaded = checked.agg(*counts).withColumn("delivery", F.lit(delivery))
         with _files_open_together(rows.sparkSession, 4 * self.copies):

@@ -37,6 +37,21 @@ def test_round_trip_keeps_value_text(spark, scratch_dir):
     assert only[0][2][0] == "10" and only[0][2][1] == "10.25"
 
 
+def test_day_of_a_meter_is_stored_together(spark, scratch_dir):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=2, measures=1).replace(complete_days(spark))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    stored = spark.read.parquet(os.path.join(scratch_dir, "store", "readings")).withColumn("file", F.input_file_name())
+    files = stored.groupBy("tagged_sensor", F.to_date("ts")).agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows"))
+    assert [(r.files, r.rows) for r in files.collect()] == [(1, 144)] * 6
+
+
 def test_scan_rejects_bad_parameters(spark, scratch_dir):
     store = ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=1, measures=1)
     store.replace(complete_days(spark))
