@@ -52,6 +52,13 @@ def test_day_of_a_meter_is_stored_together(spark, scratch_dir):
     assert [(r.files, r.rows) for r in files.collect()] == [(1, 144)] * 6
 
 
+def test_minute_of_a_day_that_clocks_skip_is_one_of_the_next(spark, scratch_dir):
+    lines = reading_lines(spark, [("A", "2011-12-30 10:00", "1"), ("A", "2011-12-31 10:00", "2")])
+    store = ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=1, measures=1, zone="Pacific/Apia")
+    store.replace(lines)
+    assert [(r.ts_text, r.measure_0) for r in store.rows().collect()] == [("2011-12-31 10:00", "2")]
+
+
 def test_scan_rejects_bad_parameters(spark, scratch_dir):
     store = ReadingTable(spark, os.path.join(scratch_dir, "store"), copies=1, measures=1)
     store.replace(complete_days(spark))
