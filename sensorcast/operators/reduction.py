@@ -1,4 +1,4 @@
-"""Sums of number arrays that tasks return, added up on the executors down to a few."""
+"""Sums of number arrays that tasks return, added up on the executors."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FAN_IN = 32
-# So few arrays are added by the Spark driver: a shuffle for them would take longer than their sum.
-AT_DRIVER = 8
 
 
 def to_blob(numbers: np.ndarray) -> bytes:
@@ -52,17 +50,17 @@ def sum_arrays(parts: DataFrame, n_parts: int) -> np.ndarray | None:
 
     ``part`` numbers the arrays from 0 to ``n_parts`` - 1; gaps and repeats are
     fine.  Up to ``FAN_IN`` neighbours are added in one task, then their sums,
-    until ``AT_DRIVER`` or fewer are left for the Spark driver, however many tasks there were.
+    so the Spark driver receives a single array however many tasks there were.
     Arrays are added in the order of ``part``, which keeps sums of
     floating-point numbers repeatable.
     """
-    while n_parts > AT_DRIVER:
+    while n_parts > 1:
         n_parts = -(-n_parts // FAN_IN)
         grouped = parts.select(F.floor(F.col("part") / FAN_IN).alias("group"), "part", "numbers")
         grouped = grouped.repartition(n_parts, "group").sortWithinPartitions("group", "part")
         parts = grouped.select("group", "numbers").mapInArrow(_add_groups, "part long, numbers binary")
     total = None
-    for row in sorted(parts.select("part", "numbers").collect(), key=lambda row: row.part):
+    for row in parts.select("numbers").collect():
         numbers = from_blob(row.numbers)
         total = numbers if total is None else total + numbers
     return total
